@@ -1,0 +1,57 @@
+"""Idempotent upserts of streaming aggregates into a keyed table of files.
+
+A stateful aggregation in ``update`` mode emits, per micro-batch, the full
+current value of every key that changed. Each micro-batch is written to its
+own ``batch_id=N`` folder with overwrite, so a batch replayed after a restart
+rewrites the same folder instead of adding to it. The current table is, per
+key, the row of the highest batch id. ``compact`` folds the versions into one
+snapshot when the log grows long.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+
+def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's changed rows as one version."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    return write
+
+
+def read_current(spark: SparkSession, table_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest version of every key in an upsert table (empty if nothing was written)."""
+    try:
+        versions = spark.read.parquet(table_dir)
+    except AnalysisException:
+        # The folder does not exist until the first batch with changes is written.
+        return spark.createDataFrame([], schema)
+    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def run_available(stream: DataFrame, table_dir: str, checkpoint_dir: str,
+                  query_name: str | None = None) -> StreamingQuery:
+    """Process every file available now, then stop; progress lives in ``checkpoint_dir``,
+    so the next run resumes after the last committed batch."""
+    writer = (stream.writeStream.outputMode("update")
+                    .foreachBatch(batch_writer(table_dir))
+                    .option("checkpointLocation", checkpoint_dir)
+                    .trigger(availableNow=True))
+    if query_name:
+        writer = writer.queryName(query_name)
+    query = writer.start()
+    query.awaitTermination()
+    return query
+
+
+def compact(spark: SparkSession, table_dir: str, keys: list[str], schema: str, out_dir: str) -> None:
+    """Write the current rows of an upsert table as a single snapshot."""
+    read_current(spark, table_dir, keys, schema).write.mode("errorifexists").parquet(out_dir)
