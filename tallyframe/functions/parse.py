@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-UNSIGNED_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+UNSIGNED_TEXT = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Four groups of one to three digits joined by dots, not touching a word
 # character on either side; octets above 255 are accepted on purpose.
