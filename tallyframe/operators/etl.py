@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.parse import INTEGER_TEXT
+
 ACTIVATION_SCHEMA = ("_timestamp string, _type string, `account-number` string, "
                      "`device-id` string, model string, `phone-number` string")
 
@@ -71,7 +73,7 @@ def activation_records(files: DataFrame, content_col: str = "content") -> DataFr
                                                  "rowTag": "activation"}).alias("a"))
     return parsed.select(
         "file",
-        F.when(F.col("a._timestamp").rlike(r"^[+-]?[0-9]+$"),
+        F.when(F.col("a._timestamp").rlike(INTEGER_TEXT),
                F.timestamp_seconds(F.col("a._timestamp").try_cast("bigint"))).alias("activated_at"),
         F.col("a._type").alias("type"),
         F.col("a.`account-number`").alias("account_number"),

@@ -100,7 +100,7 @@ def parse_rating_blocks(blocks: DataFrame) -> Parsed:
     rows keep ``file, line_no, line`` and a reason."""
     rows = _with_block_item(blocks)
     fields = F.split(F.col("line"), ",")
-    rating = F.when(F.get(fields, 1).rlike(r"^[0-9]+$"), F.get(fields, 1).try_cast("int"))
+    rating = strict_unsigned(F.get(fields, 1), "int")
     parsed = rows.where(F.col("header").isNull()).select(
         "file", "line_no", "line", "item_id",
         (F.size(fields) == 3).alias("__three"),
