@@ -19,6 +19,15 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 IPV4_PATTERN = r"(?<![A-Za-z0-9_])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?![A-Za-z0-9_])"
 
 
+# The characters Java's \s matches: outer white space.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
+def strip_chars(c: Column, leading: str, trailing: str) -> Column:
+    """Remove any of ``leading`` from the start and any of ``trailing`` from the end."""
+    return F.rtrim(F.ltrim(c, F.lit(leading)), F.lit(trailing))
+
+
 def strict_int(c: Column, type_name: str = "int") -> Column:
     """An optionally signed decimal integer with no blanks, else NULL."""
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast(type_name))

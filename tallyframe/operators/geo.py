@@ -148,11 +148,7 @@ def kmeans_sweep(points: DataFrame, ks: list[int], measure: str = "great_circle"
         for _ in range(max_iter):
             if not active:
                 break
-            model = F.create_map(*[x for k in sorted(active)
-                                   for x in (F.lit(k), centroid_array(fits[k].centroids))])
-            per_k = pts.select("lat", "lon", F.explode(F.array(*[F.lit(k) for k in sorted(active)])).alias("k"))
-            best = nearest_of(F.element_at(model, F.col("k")), F.col("lat"), F.col("lon"), measure)
-            assigned = per_k.withColumn("cluster_id", best["cluster_id"])
+            assigned = _assign(pts, [fits[k] for k in sorted(active)], measure)
             sums = spherical_centroids(assigned, ("k", "cluster_id")).collect()
             moved: dict[int, dict[int, tuple[float, float]]] = {}
             for r in sums:
@@ -175,14 +171,25 @@ def kmeans_sweep(points: DataFrame, ks: list[int], measure: str = "great_circle"
         pts.unpersist()
 
 
-def _cluster_report(pts: DataFrame, fits: list[KMeansFit], measure: str) -> DataFrame:
+def _assign(pts: DataFrame, fits: list[KMeansFit], measure: str) -> DataFrame:
+    """Points paired with every fit's centroids, with ``cluster_id`` and ``distance``.
+
+    The models (at most a few thousand centroids) travel inside the task as a
+    literal map from k to its centroid array, so no broadcast job or shuffle
+    of points is needed."""
+    if sum(len(f.centroids) for f in fits) > MAX_CENTROIDS:
+        raise ValueError(f"at most {MAX_CENTROIDS} centroids can be carried into tasks")
     model = F.create_map(*[x for f in fits for x in (F.lit(f.k), centroid_array(f.centroids))])
     per_k = pts.select("lat", "lon", F.explode(F.array(*[F.lit(f.k) for f in fits])).alias("k"))
     best = nearest_of(F.element_at(model, F.col("k")), F.col("lat"), F.col("lon"), measure)
-    maps = per_k.withColumn("b", best).select(
-        F.col("k").cast("int").alias("k"), F.lit("map").alias("kind"),
-        F.col("b.cluster_id").cast("int").alias("cluster_id"), "lat", "lon",
+    return per_k.withColumn("b", best).select(
+        "k", "lat", "lon", F.col("b.cluster_id").cast("int").alias("cluster_id"),
         F.col("b.distance").alias("distance"))
+
+
+def _cluster_report(pts: DataFrame, fits: list[KMeansFit], measure: str) -> DataFrame:
+    maps = _assign(pts, fits, measure).select(
+        F.col("k").cast("int").alias("k"), F.lit("map").alias("kind"), "cluster_id", "lat", "lon", "distance")
     rows = [(f.k, "centroid", int(i), float(la), float(lo), 0.0) for f in fits for i, la, lo in f.centroids]
     cents = pts.sparkSession.createDataFrame(
         rows, "k int, kind string, cluster_id int, lat double, lon double, distance double")

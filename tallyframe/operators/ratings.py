@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parse import strict_date, strict_decimal, strict_int, strict_unsigned
+from ..functions.parse import WHITESPACE, strict_date, strict_decimal, strict_int, strict_unsigned, strip_chars
 from ..session import bounded_broadcast
 
 CATALOG_MAX_ROWS = 5_000_000
@@ -30,12 +30,13 @@ def parse_flat_ratings(lines: DataFrame, line_col: str = "line") -> Parsed:
 
     Outer white space and trailing commas are removed; exactly three fields
     must remain; the rating is a finite decimal truncated toward zero."""
-    cleaned = F.regexp_replace(F.regexp_replace(F.col(line_col), r"^\s+", ""), r"[\s,]+$", "")
-    fields = F.split(cleaned, ",")
+    cleaned = strip_chars(F.col(line_col), WHITESPACE, WHITESPACE + ",")
+    split = lines.select("*", F.split(cleaned, ",").alias("__f"))
+    fields = F.col("__f")
     item = strict_int(F.get(fields, 0), "bigint")
     user = strict_int(F.get(fields, 1), "bigint")
     rating = strict_decimal(F.get(fields, 2)).try_cast("int")
-    parsed = lines.select("*", item.alias("item_id"), user.alias("user_id"), rating.alias("rating"),
+    parsed = split.select(*lines.columns, item.alias("item_id"), user.alias("user_id"), rating.alias("rating"),
                           (F.size(fields) == 3).alias("__three"))
     ok = F.col("__three") & F.col("item_id").isNotNull() & F.col("user_id").isNotNull() \
         & F.col("rating").isNotNull()
@@ -51,9 +52,10 @@ def parse_titles(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Titles holding a comma split into more than three fields and are dropped.
     An id on several lines keeps the greatest title, then the greatest year."""
-    cleaned = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
-    fields = F.split(cleaned, ",")
-    rows = (lines.select(F.size(fields).alias("n"),
+    cleaned = strip_chars(F.col(line_col), WHITESPACE, WHITESPACE)
+    fields = F.col("__f")
+    rows = (lines.select(F.split(cleaned, ",").alias("__f"))
+                 .select(F.size(fields).alias("n"),
                          strict_int(F.get(fields, 0), "bigint").alias("item_id"),
                          strict_int(F.get(fields, 1), "int").alias("year"),
                          F.get(fields, 2).alias("title"))
