@@ -340,3 +340,12 @@ def test_sample_exact_is_exact_and_reproducible(spark):
     assert len(first) == 50 and len(set(first)) == 50
     assert first == sorted(r["id"] for r in relational.sample_exact(df, 50, 3).collect())
     assert relational.sample_exact(df.limit(10), 50, 3).count() == 10
+
+
+def test_hot_key_split_gives_the_same_pairs(spark):
+    r = spark.createDataFrame(SIMILARITY_RATINGS + [(1, 4, 5), (1, 6, 1), (2, 6, 2)],
+                              "user_id long, item_id long, rating int")
+    r = similarity.one_rating_per_pair(r)
+    whole = sorted(tuple(x) for x in similarity.co_rated_pairs(r, "item", chunk=1000).collect())
+    split = sorted(tuple(x) for x in similarity.co_rated_pairs(r, "item", chunk=1).collect())
+    assert whole == split and len(whole) == 10 + 6 + 1
