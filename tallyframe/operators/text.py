@@ -189,15 +189,21 @@ def inverted_index_long(keyed: DataFrame) -> DataFrame:
     return occ.groupBy("word", "file", "line_key").agg(F.count(F.lit(1)).alias("n"))
 
 
-def inverted_index(keyed: DataFrame) -> DataFrame:
+def inverted_index(keyed: DataFrame, prefix_len: int = 3) -> DataFrame:
     """``word, postings``: every ``file@line_key`` occurrence, sorted bytewise, comma-joined.
 
-    Built from the long form, so repeated occurrences are combined before the
-    per-word shuffle; the per-word row still holds all of a word's postings."""
-    long = inverted_index_long(keyed)
-    posting = F.array_repeat(F.concat_ws("@", "file", "line_key"), F.col("n").cast("int"))
-    return long.groupBy("word").agg(
-        F.array_join(F.sort_array(F.flatten(F.collect_list(posting))), ",").alias("postings"))
+    Built from the long form, so repeated occurrences are combined before any
+    per-word shuffle. A common word's postings are sorted in pieces, one per
+    posting prefix of ``prefix_len`` characters (prefix order agrees with
+    bytewise order), and the sorted pieces are then joined in prefix order; the
+    final row per word still holds all of that word's postings."""
+    long = inverted_index_long(keyed).withColumn("posting", F.concat_ws("@", "file", "line_key"))
+    expanded = F.array_repeat(F.col("posting"), F.col("n").cast("int"))
+    pieces = (long.groupBy("word", F.substring("posting", 1, prefix_len).alias("prefix"))
+                  .agg(F.array_join(F.sort_array(F.flatten(F.collect_list(expanded))), ",").alias("piece")))
+    ordered = F.sort_array(F.collect_list(F.struct("prefix", "piece")))
+    return pieces.groupBy("word").agg(F.array_join(F.transform(ordered, lambda x: x["piece"]), ",")
+                                      .alias("postings"))
 
 
 def remove_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
