@@ -52,6 +52,24 @@ def nearest_centroid(points: DataFrame, centroids: list[tuple[int, float, float]
         F.col("__best.distance").alias("distance")).drop("__best")
 
 
+POINT_LAYOUTS = {"comma": (",", 6), "tab": ("\t", 3), "space": (" ", None)}
+
+
+def parse_points(lines: DataFrame, layout: str = "comma", line_col: str = "line") -> DataFrame:
+    """``lat, lon`` from fields 0 and 1 of point lines.
+
+    Layouts: ``comma`` needs exactly 6 comma-separated fields, ``tab`` exactly
+    3 tab-separated fields, ``space`` any number of space-separated fields.
+    Lines whose coordinates do not parse are dropped."""
+    if layout not in POINT_LAYOUTS:
+        raise ValueError(f"unknown point layout {layout!r}; use one of {sorted(POINT_LAYOUTS)}")
+    sep, n = POINT_LAYOUTS[layout]
+    f = F.split(F.col(line_col), "\\Q" + sep + "\\E")
+    rows = lines if n is None else lines.where(F.size(f) == n)
+    pts = rows.select(F.get(f, 0).try_cast("double").alias("lat"), F.get(f, 1).try_cast("double").alias("lon"))
+    return pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
 def distances_to_site(points: DataFrame, lat: float, lon: float) -> DataFrame:
     """Adds the three distances from a fixed site."""
     la, lo = F.lit(float(lat)), F.lit(float(lon))

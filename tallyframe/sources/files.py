@@ -41,6 +41,17 @@ def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
 
 
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, line_no, line)`` with ``line_no`` counted from 1 within each file.
+
+    Each file is read whole, so this suits layouts of many modest files (one
+    block of records per file); a trailing newline does not add a line."""
+    whole = scan_whole_files(spark, path)
+    content = F.regexp_replace(F.col("content"), r"\r?\n\z", "")
+    return whole.select("file", F.posexplode(F.split(content, r"\r?\n")).alias("pos", "line")) \
+                .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def scan_xml_records(spark: SparkSession, path: str, row_tag: str, schema: StructType | str) -> DataFrame:
     """One row per ``row_tag`` element at any depth of the XML files under ``path``."""
     return (spark.read.schema(schema)

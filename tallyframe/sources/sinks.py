@@ -39,10 +39,9 @@ def read_key_value_text(spark: SparkSession, path: str, key: str, value: str,
                         value_type: str = "string") -> DataFrame:
     """Read back ``key<TAB>value`` lines; the key may itself hold tabs."""
     lines = spark.read.text(path)
-    return lines.select(
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias(key),
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2).cast(value_type).alias(value),
-    )
+    raw = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2)
+    typed = raw if value_type == "string" else F.when(raw != "", raw.try_cast(value_type))
+    return lines.select(F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias(key), typed.alias(value))
 
 
 def sink_cluster_results(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
