@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import ratings as rt
 from ..operators import similarity as sim
 from ..operators.relational import top_n
-from ..session import fresh_path
+from ..session import ensure_checkpoint_dir, fresh_path
 from ..sources import sinks
 from .common import table
 
@@ -141,10 +141,15 @@ def probe_pairs_missing_from_training(spark: SparkSession, base_dir: str) -> Dat
 
 
 def _probe_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Probe targets, training without them, and the held-out ratings of the targets."""
+    """Probe targets, training without them, and the held-out ratings of the targets.
+
+    The parsed blocks and targets are written once to the shared checkpoint
+    folder: the model reads them many times, and the lineage stays short."""
+    ensure_checkpoint_dir(spark)
     targets = (rt.parse_probe_targets(table(spark, base_dir, "probe_lines"))
-                 .where(F.col("kind") == "probe").select("item_id", "user_id").distinct())
-    valid = training_blocks(spark, base_dir).valid
+                 .where(F.col("kind") == "probe").select("item_id", "user_id").distinct()
+                 .checkpoint(eager=True))
+    valid = training_blocks(spark, base_dir).valid.checkpoint(eager=True)
     training = valid.join(targets, ["item_id", "user_id"], "left_anti")
     held_out = valid.join(targets, ["item_id", "user_id"], "left_semi")
     return targets, training, held_out
@@ -171,9 +176,10 @@ def probe_rmse_knn(spark: SparkSession, base_dir: str) -> DataFrame:
 def qualifying_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions for every qualifying line, in file and line order, from a
     model trained on all valid training blocks."""
+    ensure_checkpoint_dir(spark)
     targets = (rt.parse_probe_targets(table(spark, base_dir, "probe_lines"))
-                 .where(F.col("kind") == "qualifying"))
-    training = training_blocks(spark, base_dir).valid
+                 .where(F.col("kind") == "qualifying").checkpoint(eager=True))
+    training = training_blocks(spark, base_dir).valid.checkpoint(eager=True)
     pred = sim.predict_ratings(training, targets.select("item_id", "user_id"))
     return (targets.join(pred, ["item_id", "user_id"], "left")
                    .select("file", "line_no", "item_id", "user_id", "rated_on", "prediction")
