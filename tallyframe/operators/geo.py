@@ -189,6 +189,14 @@ def kmeans_sweep(points: DataFrame, ks: list[int], measure: str = "great_circle"
         pts.unpersist()
 
 
+def geo_kmeans(points: DataFrame, k: int, measure: str = "great_circle", tol: float = 0.1,
+               max_iter: int = 100, init: list[tuple[float, float]] | None = None,
+               seed: int = 0) -> tuple[DataFrame, KMeansFit]:
+    """Lloyd's algorithm for one ``k``; see ``kmeans_sweep``."""
+    report, fits = kmeans_sweep(points, [k], measure, tol, max_iter, seed, None if init is None else {k: init})
+    return report, fits[0]
+
+
 def _assign(pts: DataFrame, fits: list[KMeansFit], measure: str) -> DataFrame:
     """Points paired with every fit's centroids, with ``cluster_id`` and ``distance``.
 

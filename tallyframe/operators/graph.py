@@ -59,9 +59,16 @@ def _weighted_links(edges: DataFrame) -> DataFrame:
     return m.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _received(links: DataFrame, ranks: DataFrame) -> DataFrame:
+def rank_contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, dst, contribution``: each ranked source sends rank / out-degree
+    to every destination (``links`` holds ``src, dst, w = 1 / out-degree``)."""
     sent = links.join(ranks.withColumnRenamed("node", "src"), "src")
-    return sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("got"))
+    return sent.select("src", "dst", (F.col("rank") * F.col("w")).alias("contribution"))
+
+
+def _received(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    sent = rank_contributions(links, ranks)
+    return sent.groupBy(F.col("dst").alias("node")).agg(F.sum("contribution").alias("got"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,

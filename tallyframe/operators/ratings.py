@@ -47,14 +47,16 @@ def parse_flat_ratings(lines: DataFrame, line_col: str = "line") -> Parsed:
     return Parsed(valid, rejected)
 
 
-def parse_titles(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_titles(lines: DataFrame, line_col: str = "line", allow_commas: bool = False) -> DataFrame:
     """``item,year,title`` lines to one row ``item_id, year, title`` per item id.
 
-    Titles holding a comma split into more than three fields and are dropped.
-    An id on several lines keeps the greatest title, then the greatest year."""
+    By default titles holding a comma split into more than three fields and
+    are dropped; ``allow_commas`` keeps everything after the second comma as
+    the title. An id on several lines keeps the greatest title, then the
+    greatest year."""
     cleaned = strip_chars(F.col(line_col), WHITESPACE, WHITESPACE)
     fields = F.col("__f")
-    rows = (lines.select(F.split(cleaned, ",").alias("__f"))
+    rows = (lines.select(F.split(cleaned, ",", 3 if allow_commas else -1).alias("__f"))
                  .select(F.size(fields).alias("n"),
                          strict_int(F.get(fields, 0), "bigint").alias("item_id"),
                          strict_int(F.get(fields, 1), "int").alias("year"),
@@ -64,6 +66,13 @@ def parse_titles(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return best.select("item_id", F.col("best.year").alias("year"), F.col("best.title").alias("title"))
 
 
+def lookup_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Ratings with their ``title``; ratings whose item has no title are dropped
+    (``unmatched_items`` reports them). The catalog is broadcast after a size check."""
+    catalog = bounded_broadcast(titles.select("item_id", "title"), CATALOG_MAX_ROWS)
+    return ratings.join(catalog, "item_id", "inner")
+
+
 def rating_totals(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """``title, total``: 64-bit sum of ratings per title; ids sharing a title merge."""
     per_item = ratings.groupBy("item_id").agg(F.sum(F.col("rating").cast("bigint")).alias("total"))

@@ -349,3 +349,25 @@ def test_hot_key_split_gives_the_same_pairs(spark):
     whole = sorted(tuple(x) for x in similarity.co_rated_pairs(r, "item", chunk=1000).collect())
     split = sorted(tuple(x) for x in similarity.co_rated_pairs(r, "item", chunk=1).collect())
     assert whole == split and len(whole) == 10 + 6 + 1
+
+
+def test_titles_with_commas_can_be_kept(spark):
+    titles = ratings.parse_titles(lines(spark, ["2,1999,Me, Too", "3,NULL,Alpha"]), allow_commas=True)
+    assert sorted(tuple(r) for r in titles.collect()) == [(2, 1999, "Me, Too"), (3, None, "Alpha")]
+
+
+def test_lookup_and_contributions(spark):
+    r = spark.createDataFrame([(1, 10, 5), (3, 11, 1)], "item_id long, user_id long, rating int")
+    t = spark.createDataFrame([(1, "One")], "item_id long, title string")
+    assert [tuple(x) for x in ratings.lookup_titles(r, t).select("title", "rating").collect()] == [("One", 5)]
+    links = spark.createDataFrame([("a", "b", 0.5), ("a", "c", 0.5)], "src string, dst string, w double")
+    ranks = spark.createDataFrame([("a", 2.0)], "node string, rank double")
+    got = sorted(tuple(x) for x in graph.rank_contributions(links, ranks).collect())
+    assert got == [("a", "b", 1.0), ("a", "c", 1.0)]
+
+
+def test_single_k_kmeans(spark):
+    pts = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (10.0, 10.0), (10.0, 11.0)], "lat double, lon double")
+    report, fit = geo.geo_kmeans(pts, 2, "planar", tol=1e-9, init=[(0.0, 0.0), (10.0, 10.0)])
+    cents = sorted((r["lat"], r["lon"]) for r in report.where("kind = 'centroid'").collect())
+    assert fit.converged and cents[0][0] == pytest.approx(0.0, abs=0.01) and cents[1][0] == pytest.approx(10.0, abs=0.01)
