@@ -50,3 +50,17 @@ def high_cost_keywords(ads: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` keywords with the highest total cost over all rows."""
     totals = cost_by(ads, "keyword")
     return top_n(totals, [F.col("total_cost").desc_nulls_last(), F.col("keyword").asc_nulls_first()], n)
+
+
+def click_through_rate(ads: DataFrame) -> DataFrame:
+    """Per keyword as written: ``impressions`` (rows with a 0/1 click flag),
+    ``clicks``, ``ctr = clicks / impressions`` (NULL without impressions) and
+    ``unreadable_flags`` (rows whose click flag is missing or not 0/1)."""
+    flag = F.col("was_clicked")
+    agg = ads.groupBy("keyword").agg(
+        F.count_if(flag.isin(0, 1)).alias("impressions"),
+        F.count_if(flag == 1).alias("clicks"),
+        F.count_if(~F.coalesce(flag.isin(0, 1), F.lit(False))).alias("unreadable_flags"))
+    return agg.select("keyword", "impressions", "clicks",
+                      F.try_divide(F.col("clicks").cast("double"), F.col("impressions").cast("double")).alias("ctr"),
+                      "unreadable_flags")

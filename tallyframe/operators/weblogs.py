@@ -87,3 +87,11 @@ def approx_distinct(log: DataFrame, col: str = "ip", lg_k: int = HLL_LG_K) -> Da
     large counts is about 0.8 %. Sketches merge map-side, so only one small
     sketch per partition is shuffled."""
     return log.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias(f"n_{col}s_approx"))
+
+
+def hits_per_ip_by_day(log: DataFrame) -> DataFrame:
+    """``ip, day, hits``: lines per address and UTC day of the request time
+    (``day`` is NULL for lines whose time does not parse)."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    return (log.where(F.col("ip").isNotNull())
+               .groupBy("ip", day.alias("day")).agg(F.count(F.lit(1)).alias("hits")))

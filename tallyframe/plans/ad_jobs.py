@@ -22,3 +22,8 @@ def low_cost_sites(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
 def high_cost_keywords(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """The keywords with the highest total cost, clicked or not."""
     return ads.high_cost_keywords(parse_ad_lines(spark, base_dir), n)
+
+
+def ad_click_through_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions, clicks and click-through rate per keyword."""
+    return ads.click_through_rate(parse_ad_lines(spark, base_dir))

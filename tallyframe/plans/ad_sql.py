@@ -22,3 +22,15 @@ WITH ads AS ({PARSE_AD_LINES})
 SELECT keyword, CAST(sum(cpc) AS BIGINT) AS total_cost FROM ads
 GROUP BY keyword ORDER BY total_cost DESC NULLS LAST, keyword ASC NULLS FIRST LIMIT 3
 """
+
+AD_CLICK_THROUGH_RATE = f"""
+WITH ads AS ({PARSE_AD_LINES}),
+c AS (
+  SELECT keyword, count(*) FILTER (WHERE was_clicked IN (0, 1)) AS impressions,
+         count(*) FILTER (WHERE was_clicked = 1) AS clicks,
+         count(*) FILTER (WHERE was_clicked IS NULL OR was_clicked NOT IN (0, 1)) AS unreadable_flags
+  FROM ads GROUP BY keyword)
+SELECT keyword, impressions, clicks, CASE WHEN impressions > 0 THEN clicks / impressions END AS ctr,
+       unreadable_flags
+FROM c
+"""

@@ -70,3 +70,8 @@ def sample_log_fraction(spark: SparkSession, base_dir: str, fraction: float = 0.
                         seed: int = SAMPLE_SEED) -> DataFrame:
     """A seeded, independent one-percent choice of log lines."""
     return sample_fraction(logs(spark, base_dir).select("file", "line"), fraction, seed)
+
+
+def hits_per_ip_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per client address and UTC day of the request time."""
+    return weblogs.hits_per_ip_by_day(parse_access_log(spark, base_dir))

@@ -57,3 +57,8 @@ SELECT ip, f[1] AS host, f[3] AS user_id, ts, f[7] AS path,
        CASE WHEN regexp_full_match(size_text, '[+-]?[0-9]+') THEN TRY_CAST(size_text AS BIGINT) END AS size
 FROM parts
 """
+
+HITS_PER_IP_BY_DAY = f"""
+WITH req AS ({PARSE_ACCESS_LOG})
+SELECT ip, CAST(ts AS DATE) AS day, count(*) AS hits FROM req WHERE ip IS NOT NULL GROUP BY 1, 2
+"""

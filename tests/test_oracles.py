@@ -65,6 +65,8 @@ CASES = {
     "html_request_counts": (weblog_jobs.html_request_counts, weblog_sql.HTML_REQUEST_COUNTS, False),
     "html_visitor_keys_job": (weblog_jobs.html_visitor_keys_job, weblog_sql.HTML_VISITOR_KEYS, False),
     "log_summary": (weblog_jobs.log_summary, weblog_sql.LOG_SUMMARY, False),
+    "hits_per_ip_by_day": (weblog_jobs.hits_per_ip_by_day, weblog_sql.HITS_PER_IP_BY_DAY, False),
+    "ad_click_through_rate": (ad_jobs.ad_click_through_rate, ad_sql.AD_CLICK_THROUGH_RATE, False),
 }
 
 
