@@ -10,8 +10,20 @@ from ..sources import sinks
 from ..sources.files import read_table
 
 
+# Declared schemas of the raw tables: every job reads them explicitly, so no
+# schema is inferred from file footers and a drifting file fails fast.
+LINES = "file string, line string"
+NUMBERED_LINES = "file string, line_no bigint, line string"
+RAW_SCHEMAS = {
+    "weblog_lines": LINES, "ad_lines": LINES, "title_lines": LINES, "rating_lines": LINES,
+    "link_lines": LINES, "device_lines": LINES, "hail_lines": LINES, "corpus_lines": LINES,
+    "lexicon_lines": LINES, "rating_blocks": NUMBERED_LINES, "probe_lines": NUMBERED_LINES,
+    "activation_xml": "file string, content string",
+}
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return read_table(spark, base_dir, name)
+    return read_table(spark, base_dir, name, RAW_SCHEMAS.get(name))
 
 
 def write_key_value(spark: SparkSession, df: DataFrame, job: str, key: str, value: str,

@@ -29,8 +29,11 @@ def titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_flat_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid ``item,user,rating`` lines; the dropped lines are in ``flat_ratings().rejected``."""
-    return flat_ratings(spark, base_dir).valid
+    """Valid ``item,user,rating`` lines; the dropped lines are kept aside, with
+    the reason, as a Parquet table in a fresh folder under the shared folder."""
+    parsed = flat_ratings(spark, base_dir)
+    parsed.rejected.write.mode("errorifexists").parquet(fresh_path(spark, "rating_lines_rejected"))
+    return parsed.valid
 
 
 def parse_titles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from ..functions.parse import base_name
 from ..functions.text import line_key, line_text
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``{base_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """A Parquet table stored as ``{base_dir}/{name}.parquet``, read with ``schema`` when given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
