@@ -371,3 +371,25 @@ def test_single_k_kmeans(spark):
     report, fit = geo.geo_kmeans(pts, 2, "planar", tol=1e-9, init=[(0.0, 0.0), (10.0, 10.0)])
     cents = sorted((r["lat"], r["lon"]) for r in report.where("kind = 'centroid'").collect())
     assert fit.converged and cents[0][0] == pytest.approx(0.0, abs=0.01) and cents[1][0] == pytest.approx(10.0, abs=0.01)
+
+
+def test_neighbourhood_model_beats_item_mean_when_tastes_exist(spark):
+    # Made-up ratings: each user loves one group of items and dislikes the other,
+    # so item means are uninformative but a user's other ratings are not.
+    import random
+    rnd = random.Random(5)
+    rows, held = [], []
+    for u in range(150):
+        likes_a = rnd.random() < 0.5
+        items = list(range(16))
+        rnd.shuffle(items)
+        for n, i in enumerate(items[:12]):
+            in_a = i < 8
+            rating = 5 if in_a == likes_a else 1
+            (held if n == 0 else rows).append((i, u, rating))
+    train = spark.createDataFrame(rows, "item_id long, user_id long, rating int")
+    truth = spark.createDataFrame(held, "item_id long, user_id long, rating int")
+    targets = truth.select("item_id", "user_id")
+    knn = similarity.prediction_rmse(similarity.predict_ratings(train, targets), truth).first()["rmse"]
+    base = similarity.prediction_rmse(similarity.item_mean_baseline(train, targets), truth).first()["rmse"]
+    assert knn < 0.5 * base
