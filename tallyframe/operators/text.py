@@ -16,7 +16,6 @@ from ..functions.text import line_key, line_text, pair_pieces, shifted_pairs, to
 from ..session import bounded_broadcast
 
 POSITIVE, NEGATIVE, NEUTRAL = 0, 1, 2
-CLASS_NAMES = {POSITIVE: "positive", NEGATIVE: "negative", NEUTRAL: "neutral"}
 LEXICON_MAX_ROWS = 5_000_000
 
 
