@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import fresh_path
 from ..sources import sinks
@@ -35,7 +34,10 @@ def write_key_value(spark: SparkSession, df: DataFrame, job: str, key: str, valu
 
 
 def write_lines(spark: SparkSession, df: DataFrame, job: str, column: str) -> DataFrame:
-    """Write one string column as text lines and return them read back."""
+    """Write one string column as text lines and return the rows themselves.
+
+    Values may hold line breaks (XML text keeps its white space), which a text
+    file cannot round-trip, so the result is the rows, not the file re-split."""
     path = fresh_path(spark, job)
     sinks.sink_lines(df, path, column)
-    return spark.read.text(path).select(F.col("value").alias(column))
+    return df.select(column)

@@ -78,3 +78,43 @@ SELECT CAST(cluster_id AS INTEGER) AS cluster_id, n, degrees(atan2(z, sqrt(x * x
        degrees(atan2(y, x)) AS sph_lon, planar_lat, planar_lon
 FROM sums
 """
+
+
+def _child(name: str) -> str:
+    """Text of child ``name`` with the predefined entities decoded, NULL when absent."""
+    raw = f"regexp_extract(e, '(?s)<{name}>(.*?)</{name}>', 1)"
+    decoded = raw
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        decoded = f"replace({decoded}, '{entity}', '{char}')"
+    return f"CASE WHEN regexp_matches(e, '<{name}>') THEN {decoded} END"
+
+
+ACTIVATIONS_CTE = rf"""
+elements AS (
+  SELECT file, unnest(regexp_extract_all(content,
+           '(?s)<activation(?:\s[^>]*)?(?:/>|>.*?</activation\s*>)')) AS e
+  FROM activation_xml),
+records AS (
+  SELECT file,
+         CASE WHEN regexp_full_match(regexp_extract(e, '^<activation[^>]*\stimestamp="([^"]*)"', 1), '[+-]?[0-9]+')
+              THEN timezone('UTC', to_timestamp(CAST(regexp_extract(e, '^<activation[^>]*\stimestamp="([^"]*)"', 1)
+                                                 AS BIGINT))) END AS activated_at,
+         CASE WHEN regexp_matches(e, '^<activation[^>]*\stype="') THEN
+              regexp_extract(e, '^<activation[^>]*\stype="([^"]*)"', 1) END AS type,
+         {_child('account-number')} AS account_number,
+         {_child('device-id')} AS device_id,
+         {_child('model')} AS model,
+         {_child('phone-number')} AS phone_number
+  FROM elements)
+"""
+
+PARSE_ACTIVATIONS = f"""
+WITH {ACTIVATIONS_CTE}
+SELECT file, activated_at, type, account_number, device_id, model, phone_number FROM records
+"""
+
+ACCOUNT_MODELS = f"""
+WITH {ACTIVATIONS_CTE}
+SELECT account_number || ':' || model AS account_model FROM records
+WHERE account_number IS NOT NULL AND model IS NOT NULL
+"""

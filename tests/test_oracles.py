@@ -13,6 +13,8 @@ CASES = {
     "high_cost_keywords": (ad_jobs.high_cost_keywords, ad_sql.HIGH_COST_KEYWORDS, True),
     "device_status_etl_job": (etl_jobs.device_status_etl_job, etl_sql.DEVICE_STATUS, False),
     "hail_severe_points": (etl_jobs.hail_severe_points, etl_sql.HAIL_SEVERE_POINTS, False),
+    "account_models_job": (etl_jobs.account_models_job, etl_sql.ACCOUNT_MODELS, False),
+    "parse_activations": (etl_jobs.parse_activations, etl_sql.PARSE_ACTIVATIONS, False),
     "nearest_centroid": (geo_jobs.nearest_centroid, etl_sql.NEAREST_CENTROID, False),
     "cluster_radius": (geo_jobs.cluster_radius, etl_sql.CLUSTER_RADIUS, False),
     "one_round_centroids": (geo_jobs.one_round_centroids, etl_sql.ONE_ROUND_CENTROIDS, False),
