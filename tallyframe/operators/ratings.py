@@ -155,3 +155,13 @@ def probe_pairs_missing(targets: DataFrame, training: DataFrame) -> DataFrame:
                     .groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("n_probe")))
     trained = training.select("item_id", "user_id").distinct()
     return probe.join(trained, ["item_id", "user_id"], "left_anti")
+
+
+def totals_by_year(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """``year, n_titles, total``: rating totals per release year of the catalog
+    (NULL year for titles without one); sums run per item before the lookup."""
+    per_item = ratings.groupBy("item_id").agg(F.sum(F.col("rating").cast("bigint")).alias("total"))
+    catalog = bounded_broadcast(titles.select("item_id", "year", "title"), CATALOG_MAX_ROWS)
+    return (per_item.join(catalog, "item_id", "inner")
+                    .groupBy("year").agg(F.count_distinct("title").alias("n_titles"),
+                                         F.sum("total").alias("total")))

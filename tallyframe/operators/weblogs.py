@@ -95,3 +95,10 @@ def hits_per_ip_by_day(log: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
     return (log.where(F.col("ip").isNotNull())
                .groupBy("ip", day.alias("day")).agg(F.count(F.lit(1)).alias("hits")))
+
+
+def repeated_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``file, line, n``: lines that occur more than once in the same file, with
+    how often, for duplicate-delivery checks. Counts combine map-side."""
+    counts = lines.groupBy("file", line_col).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > 1)

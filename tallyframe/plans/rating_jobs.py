@@ -188,3 +188,8 @@ def qualifying_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
                    .select("file", "line_no", "item_id", "user_id", "rated_on", "prediction")
                    .orderBy("file", "line_no"))
 
+
+
+def title_totals_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating totals and rated titles per release year."""
+    return rt.totals_by_year(flat_ratings(spark, base_dir).valid, titles(spark, base_dir))

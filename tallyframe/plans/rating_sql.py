@@ -189,3 +189,9 @@ SELECT count(*) AS n,
        sqrt(avg(power(coalesce(means.m, (SELECT avg(rating) FROM fit)) - held.rating, 2))) AS rmse
 FROM held LEFT JOIN means ON means.item_id = held.item_id
 """
+
+TITLE_TOTALS_BY_YEAR = f"""
+WITH {VALID_RATINGS}, {VALID_TITLES}
+SELECT t.year, count(DISTINCT t.title) AS n_titles, CAST(sum(r.rating) AS BIGINT) AS total
+FROM ratings r JOIN titles t ON r.item_id = t.item_id GROUP BY t.year
+"""

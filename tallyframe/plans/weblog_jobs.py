@@ -75,3 +75,8 @@ def sample_log_fraction(spark: SparkSession, base_dir: str, fraction: float = 0.
 def hits_per_ip_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines per client address and UTC day of the request time."""
     return weblogs.hits_per_ip_by_day(parse_access_log(spark, base_dir))
+
+
+def duplicate_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines repeated within one file, with their counts."""
+    return weblogs.repeated_lines(logs(spark, base_dir))

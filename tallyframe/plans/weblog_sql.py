@@ -62,3 +62,7 @@ HITS_PER_IP_BY_DAY = f"""
 WITH req AS ({PARSE_ACCESS_LOG})
 SELECT ip, CAST(ts AS DATE) AS day, count(*) AS hits FROM req WHERE ip IS NOT NULL GROUP BY 1, 2
 """
+
+DUPLICATE_LOG_LINES = """
+SELECT file, line, count(*) AS n FROM weblog_lines GROUP BY file, line HAVING count(*) > 1
+"""

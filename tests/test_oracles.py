@@ -69,6 +69,8 @@ CASES = {
     "log_summary": (weblog_jobs.log_summary, weblog_sql.LOG_SUMMARY, False),
     "hits_per_ip_by_day": (weblog_jobs.hits_per_ip_by_day, weblog_sql.HITS_PER_IP_BY_DAY, False),
     "ad_click_through_rate": (ad_jobs.ad_click_through_rate, ad_sql.AD_CLICK_THROUGH_RATE, False),
+    "duplicate_log_lines": (weblog_jobs.duplicate_log_lines, weblog_sql.DUPLICATE_LOG_LINES, False),
+    "title_totals_by_year": (rating_jobs.title_totals_by_year, rating_sql.TITLE_TOTALS_BY_YEAR, False),
 }
 
 
