@@ -102,3 +102,31 @@ def repeated_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     how often, for duplicate-delivery checks. Counts combine map-side."""
     counts = lines.groupBy("file", line_col).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") > 1)
+
+
+FILE_DAY_PATTERN = r"access-([0-9]{2})-([0-9]{2})\.log$"
+
+
+def late_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``file, line, request_day, file_day, days_late`` for lines that arrived in
+    the file of a later day than the day written in their own time stamp.
+
+    The request day is the date part of ``[DD/Mon/YYYY:...]`` as written (the
+    server's local day). The file day comes from ``access-MM-DD.log`` with the
+    request's year, moved to the next year when that would put the file more
+    than half a year before the request. Lines without a readable stamp or
+    file day are left out. A narrow scan: no shuffle."""
+    stamp = F.regexp_extract(F.col(line_col), r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):", 1)
+    request_day = F.try_to_date(stamp, "dd/MMM/yyyy")
+    month = F.regexp_extract("file", FILE_DAY_PATTERN, 1)
+    day = F.regexp_extract("file", FILE_DAY_PATTERN, 2)
+    dated = lines.select("file", F.col(line_col).alias("line"), request_day.alias("request_day"),
+                         month.alias("__m"), day.alias("__d"))
+    same_year = F.try_make_timestamp(F.year("request_day"), F.col("__m").try_cast("int"),
+                                     F.col("__d").try_cast("int"), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    file_day = F.when(F.datediff(same_year, F.col("request_day")) < -183, F.add_months(same_year, 12)) \
+                .otherwise(same_year)
+    out = dated.withColumn("file_day", file_day).select(
+        "file", "line", "request_day", "file_day",
+        F.datediff("file_day", "request_day").alias("days_late"))
+    return out.where(F.col("days_late") > 0)

@@ -80,3 +80,8 @@ def hits_per_ip_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log lines repeated within one file, with their counts."""
     return weblogs.repeated_lines(logs(spark, base_dir))
+
+
+def late_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that arrived in a later day's file than their own request day."""
+    return weblogs.late_lines(logs(spark, base_dir))

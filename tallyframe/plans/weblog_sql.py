@@ -66,3 +66,24 @@ SELECT ip, CAST(ts AS DATE) AS day, count(*) AS hits FROM req WHERE ip IS NOT NU
 DUPLICATE_LOG_LINES = """
 SELECT file, line, count(*) AS n FROM weblog_lines GROUP BY file, line HAVING count(*) > 1
 """
+
+LATE_LOG_LINES = r"""
+WITH d AS (
+  SELECT file, line,
+         CAST(try_strptime(regexp_extract(line, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):', 1), '%d/%b/%Y') AS DATE)
+           AS request_day,
+         TRY_CAST(regexp_extract(file, 'access-([0-9]{2})-([0-9]{2})\.log$', 1) AS INTEGER) AS m,
+         TRY_CAST(regexp_extract(file, 'access-([0-9]{2})-([0-9]{2})\.log$', 2) AS INTEGER) AS dd
+  FROM weblog_lines),
+f AS (
+  SELECT *, CAST(try_strptime(CAST(year(request_day) AS VARCHAR) || '-' || lpad(CAST(m AS VARCHAR), 2, '0')
+                              || '-' || lpad(CAST(dd AS VARCHAR), 2, '0'), '%Y-%m-%d') AS DATE) AS same_year
+  FROM d),
+g AS (
+  SELECT file, line, request_day,
+         CASE WHEN date_diff('day', request_day, same_year) < -183 THEN CAST(same_year + INTERVAL 1 YEAR AS DATE)
+              ELSE same_year END AS file_day
+  FROM f)
+SELECT file, line, request_day, file_day, date_diff('day', request_day, file_day) AS days_late
+FROM g WHERE date_diff('day', request_day, file_day) > 0
+"""

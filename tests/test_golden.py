@@ -393,3 +393,15 @@ def test_neighbourhood_model_beats_item_mean_when_tastes_exist(spark):
     knn = similarity.prediction_rmse(similarity.predict_ratings(train, targets), truth).first()["rmse"]
     base = similarity.prediction_rmse(similarity.item_mean_baseline(train, targets), truth).first()["rmse"]
     assert knn < 0.5 * base
+
+
+def test_late_lines_use_written_day_and_file_day(spark):
+    # Made-up log lines: on time, two days late, across a year end, and unreadable.
+    rows = [("weblogs/web0/access-03-02.log", 'h - u [02/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 1'),
+            ("weblogs/web0/access-03-04.log", 'h - u [02/Mar/2024:23:59:59 -0700] "GET /b HTTP/1.1" 200 1'),
+            ("weblogs/web0/access-01-01.log", 'h - u [31/Dec/2023:23:30:00 +0100] "GET /c HTTP/1.1" 200 1'),
+            ("weblogs/web0/access-03-05.log", "cut to thirty characters....")]
+    late = weblogs.late_lines(spark.createDataFrame(rows, "file string, line string"))
+    got = sorted((r["file"], str(r["request_day"]), str(r["file_day"]), r["days_late"]) for r in late.collect())
+    assert got == [("weblogs/web0/access-01-01.log", "2023-12-31", "2024-01-01", 1),
+                   ("weblogs/web0/access-03-04.log", "2024-03-02", "2024-03-04", 2)]

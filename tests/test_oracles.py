@@ -70,6 +70,7 @@ CASES = {
     "hits_per_ip_by_day": (weblog_jobs.hits_per_ip_by_day, weblog_sql.HITS_PER_IP_BY_DAY, False),
     "ad_click_through_rate": (ad_jobs.ad_click_through_rate, ad_sql.AD_CLICK_THROUGH_RATE, False),
     "duplicate_log_lines": (weblog_jobs.duplicate_log_lines, weblog_sql.DUPLICATE_LOG_LINES, False),
+    "late_log_lines": (weblog_jobs.late_log_lines, weblog_sql.LATE_LOG_LINES, False),
     "title_totals_by_year": (rating_jobs.title_totals_by_year, rating_sql.TITLE_TOTALS_BY_YEAR, False),
 }
 
