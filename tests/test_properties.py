@@ -66,3 +66,45 @@ def test_flat_rating_rule_matches_python(spark, values):
     got = sorted(tuple(r) for r in ratings.parse_flat_ratings(lines).valid.collect())
     want = sorted(x for x in map(rule, values) if x is not None)
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(TEXT, min_size=1, max_size=30))
+def test_pair_pieces_match_python(spark, values):
+    from tallyframe.functions.text import pair_pieces, shifted_pairs
+    rows = frame(spark, values).select(shifted_pairs(pair_pieces(F.col("line")), 1).alias("p")).collect()
+    got = [[(x["word1"], x["word2"]) for x in r["p"]] for r in rows]
+
+    def rule(text):
+        pieces = [p.lower() for p in re.split(r"[^A-Za-z0-9_]+", re.sub(r"[^A-Za-z0-9_]+\Z", "", text))]
+        return list(zip(pieces, pieces[1:]))
+    assert got == [rule(v) for v in values]
+
+
+DEVICE_FIELD = st.sampled_from(["1.5", "0", "x", "a b", "", "-7.25", "Acme Note 3"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([",", "|", "/"]), st.lists(DEVICE_FIELD, min_size=12, max_size=15)),
+                min_size=1, max_size=20))
+def test_device_split_matches_python(spark, records):
+    from tallyframe.operators import etl
+    lines = [("d", "2024-03-01:00:00:00" + sep + sep.join(fields)) for sep, fields in records]
+    got = sorted(tuple(r) for r in etl.device_status_etl(
+        spark.createDataFrame(lines, "file string, line string")).collect())
+
+    def rule(line):
+        if len(line) < 20:
+            return None
+        f = line.split(line[19])
+        if len(f) != 14:
+            return None
+        try:
+            lat, lon = float(f[12]), float(f[13])
+        except ValueError:
+            return None
+        if lat == 0 or lon == 0:
+            return None
+        name = f[1].split(" ")
+        return (lat, lon, f[0], name[0], name[1] if len(name) > 1 else "", f[3])
+    assert got == sorted(x for x in (rule(v) for _, v in lines) if x is not None)
