@@ -71,6 +71,13 @@ def _received(links: DataFrame, ranks: DataFrame) -> DataFrame:
     return sent.groupBy(F.col("dst").alias("node")).agg(F.sum("contribution").alias("got"))
 
 
+def _without_in_links(links: DataFrame) -> DataFrame:
+    """Pages that appear only as sources: their rank is the same every round."""
+    return (links.select(F.col("src").alias("node")).distinct()
+                 .join(links.select(F.col("dst").alias("node")), "node", "left_anti")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
              keep_all_nodes: bool = False) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds, starting at 1.0, unnormalised.
@@ -79,48 +86,51 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     destination and a page's new rank is ``(1 - damping) + damping · received``.
     By default only pages that received something keep a rank, so pages
     without in-links drop out after one round. ``keep_all_nodes`` keeps every
-    page, one that receives nothing staying at ``1 - damping``."""
+    page, one that receives nothing staying at ``1 - damping``: every page with
+    in-links receives something each round, so a round is the received sums
+    plus a fixed table of the pages without in-links, and no round joins the
+    whole page table."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     links = _weighted_links(edges)
+    idle = _without_in_links(links) if keep_all_nodes else None
     if keep_all_nodes:
-        nodes = all_nodes(links).persist(StorageLevel.MEMORY_AND_DISK)
-        ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+        ranks = all_nodes(links).select("node", F.lit(1.0).alias("rank"))
     else:
-        nodes = None
         ranks = links.select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))
     for _ in range(iterations):
         got = _received(links, ranks)
-        if keep_all_nodes:
-            ranks = nodes.join(got, "node", "left").select(
-                "node", (F.lit(1 - damping) + damping * F.coalesce(F.col("got"), F.lit(0.0))).alias("rank"))
-        else:
-            ranks = got.select("node", (F.lit(1 - damping) + damping * F.col("got")).alias("rank"))
+        ranks = got.select("node", (F.lit(1 - damping) + damping * F.col("got")).alias("rank"))
+        if idle is not None:
+            ranks = ranks.unionByName(idle.select("node", F.lit(1 - damping).alias("rank")))
         ranks = ranks.checkpoint(eager=True)
     links.unpersist()
-    if nodes is not None:
-        nodes.unpersist()
+    if idle is not None:
+        idle.unpersist()
     return ranks
 
 
 def pagerank_stochastic(edges: DataFrame, beta: float = 0.8, iterations: int = 10) -> DataFrame:
     """``iteration, node, rank`` for rounds 1..iterations of ``v ← β·Mv + (1−β)/n``,
-    starting from ``1/n``; rank held by pages without out-links leaks away."""
+    starting from ``1/n``; rank held by pages without out-links leaks away.
+    Pages without in-links hold ``(1−β)/n`` from round 1 on and are added as a
+    fixed table, so no round joins the whole page table."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     links = _weighted_links(edges)
-    nodes = all_nodes(links).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = all_nodes(links)
     n = nodes.count()
+    idle = _without_in_links(links)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     rounds = []
     for t in range(1, iterations + 1):
         got = _received(links, ranks)
-        ranks = nodes.join(got, "node", "left").select(
-            "node", (beta * F.coalesce(F.col("got"), F.lit(0.0)) + F.lit((1 - beta) / n)).alias("rank"))
+        ranks = (got.select("node", (beta * F.col("got") + F.lit((1 - beta) / n)).alias("rank"))
+                    .unionByName(idle.select("node", F.lit((1 - beta) / n).alias("rank"))))
         ranks = ranks.checkpoint(eager=True)
         rounds.append(ranks.select(F.lit(t).alias("iteration"), "node", "rank"))
     links.unpersist()
-    nodes.unpersist()
+    idle.unpersist()
     out = rounds[0]
     for r in rounds[1:]:
         out = out.unionByName(r)
