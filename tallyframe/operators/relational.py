@@ -28,6 +28,18 @@ def top_n_collapsed(df: DataFrame, score: str, key: str, n: int) -> DataFrame:
     return top_n(collapsed, [F.col(score).desc(), F.col(key)], n).select(score, key)
 
 
+def top_n_by(df: DataFrame, score: str, key: str, n: int, ties: str = "keep") -> DataFrame:
+    """``score, key`` of the ``n`` highest scores, score descending then key.
+
+    ``ties='keep'`` keeps every row (equal scores ordered by key);
+    ``ties='collapse'`` keeps one row per score, the one with the greatest key."""
+    if ties == "keep":
+        return top_n(df, [F.col(score).desc(), F.col(key)], n).select(score, key)
+    if ties == "collapse":
+        return top_n_collapsed(df, score, key, n)
+    raise ValueError("ties must be 'keep' or 'collapse'")
+
+
 def sort_by_key(df: DataFrame, *keys: str, ascending: bool = True) -> DataFrame:
     """Total, range-partitioned order; strings compare bytewise."""
     return df.orderBy(*[F.col(k).asc() if ascending else F.col(k).desc() for k in keys])

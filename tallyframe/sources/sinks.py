@@ -44,6 +44,15 @@ def read_key_value_text(spark: SparkSession, path: str, key: str, value: str,
     return lines.select(F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias(key), typed.alias(value))
 
 
-def sink_cluster_results(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Cluster report as CSV, one folder per measure and k."""
-    report.write.mode(mode).partitionBy("measure", "k").option("header", "true").csv(path)
+def sink_cluster_results(report: DataFrame, path: str, combined: bool = True,
+                         mode: str = "errorifexists") -> None:
+    """Cluster report as CSV, one folder per measure and k.
+
+    ``combined`` keeps centroid and point rows together; otherwise they go to
+    ``centroids/`` and ``points/`` beside each other."""
+    if combined:
+        report.write.mode(mode).partitionBy("measure", "k").option("header", "true").csv(path)
+        return
+    for kind, folder in (("centroid", "centroids"), ("map", "points")):
+        (report.where(F.col("kind") == kind).drop("kind").write.mode(mode)
+               .partitionBy("measure", "k").option("header", "true").csv(f"{path}/{folder}"))

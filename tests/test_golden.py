@@ -405,3 +405,19 @@ def test_late_lines_use_written_day_and_file_day(spark):
     got = sorted((r["file"], str(r["request_day"]), str(r["file_day"]), r["days_late"]) for r in late.collect())
     assert got == [("weblogs/web0/access-01-01.log", "2023-12-31", "2024-01-01", 1),
                    ("weblogs/web0/access-03-04.log", "2024-03-02", "2024-03-04", 2)]
+
+
+def test_top_n_by_tie_rules(spark):
+    df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 4)], "key string, score int")
+    assert [r["key"] for r in relational.top_n_by(df, "score", "key", 2).collect()] == ["a", "b"]
+    assert [r["key"] for r in relational.top_n_by(df, "score", "key", 2, "collapse").collect()] == ["b", "c"]
+
+
+def test_cluster_results_written_apart(spark, tmp_path):
+    from tallyframe.sources import sinks
+    report = spark.createDataFrame([(1, "centroid", 0, 1.0, 2.0, 0.0), (1, "map", 0, 1.5, 2.5, 3.0)],
+                                   "k int, kind string, cluster_id int, lat double, lon double, distance double")
+    sinks.sink_cluster_results(report.withColumn("measure", F.lit("planar")), str(tmp_path / "r"), combined=False)
+    cents = spark.read.option("header", "true").csv(str(tmp_path / "r" / "centroids")).collect()
+    points = spark.read.option("header", "true").csv(str(tmp_path / "r" / "points")).collect()
+    assert len(cents) == 1 and len(points) == 1 and cents[0]["measure"] == "planar"
