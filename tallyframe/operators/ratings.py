@@ -73,19 +73,36 @@ def lookup_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     return ratings.join(catalog, "item_id", "inner")
 
 
-def rating_totals(ratings: DataFrame, titles: DataFrame) -> DataFrame:
-    """``title, total``: 64-bit sum of ratings per title; ids sharing a title merge."""
-    per_item = ratings.groupBy("item_id").agg(F.sum(F.col("rating").cast("bigint")).alias("total"))
+def item_sums(ratings: DataFrame) -> DataFrame:
+    """``item_id, total, n_lines``: 64-bit rating sum and line count per item.
+
+    One row per item, so both the per-title totals and the unmatched report can
+    be built from it without reading the ratings again."""
+    return ratings.groupBy("item_id").agg(F.sum(F.col("rating").cast("bigint")).alias("total"),
+                                          F.count(F.lit(1)).alias("n_lines"))
+
+
+def totals_from_items(per_item: DataFrame, titles: DataFrame) -> DataFrame:
+    """``title, total`` from per-item sums; ids sharing a title merge."""
     catalog = bounded_broadcast(titles.select("item_id", "title"), CATALOG_MAX_ROWS)
     return (per_item.join(catalog, "item_id", "inner")
                     .groupBy("title").agg(F.sum("total").alias("total")))
 
 
+def unmatched_from_items(per_item: DataFrame, titles: DataFrame) -> DataFrame:
+    """``item_id, n_lines`` of the items that have no title."""
+    catalog = bounded_broadcast(titles.select("item_id"), CATALOG_MAX_ROWS)
+    return per_item.join(catalog, "item_id", "left_anti").select("item_id", "n_lines")
+
+
+def rating_totals(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """``title, total``: 64-bit sum of ratings per title; ids sharing a title merge."""
+    return totals_from_items(item_sums(ratings).drop("n_lines"), titles)
+
+
 def unmatched_items(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """``item_id, n_lines``: rating lines whose item has no title."""
-    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    catalog = bounded_broadcast(titles.select("item_id"), CATALOG_MAX_ROWS)
-    return per_item.join(catalog, "item_id", "left_anti")
+    return unmatched_from_items(item_sums(ratings).drop("total"), titles)
 
 
 def _header_item(line_col: str = "line"):

@@ -48,12 +48,14 @@ def unmatched_rating_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _write_totals(spark: SparkSession, base_dir: str) -> str:
     """First stage: per-title totals as ``title<TAB>total`` (and the unmatched
-    report beside them); fails if the folder exists."""
-    valid = flat_ratings(spark, base_dir).valid
+    report beside them); fails if the folder exists. The ratings are read and
+    summed per item once; both outputs come from that small per-item table."""
+    ensure_checkpoint_dir(spark)
+    per_item = rt.item_sums(flat_ratings(spark, base_dir).valid).checkpoint(eager=True)
     catalog = titles(spark, base_dir)
     path = fresh_path(spark, "rating_totals")
-    sinks.sink_key_value_text(rt.rating_totals(valid, catalog), f"{path}/totals", "title", "total")
-    rt.unmatched_items(valid, catalog).write.mode("errorifexists").parquet(f"{path}/unmatched_items")
+    sinks.sink_key_value_text(rt.totals_from_items(per_item, catalog), f"{path}/totals", "title", "total")
+    rt.unmatched_from_items(per_item, catalog).write.mode("errorifexists").parquet(f"{path}/unmatched_items")
     return path
 
 
