@@ -1,0 +1,40 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.session import ensure_checkpoint_dir
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Hang every neighbour of a node, and the node itself, on the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    hung = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return hung.unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node with an edge; a component is named by its smallest node.
+
+    ``edges`` has the columns a and b, of one type, in any direction. Two steps alternate until nothing
+    changes: nodes hang their larger neighbours on their smallest one, then all of
+    their smaller ones. The number of rounds grows with the logarithm of the size.
+    Each round is checkpointed, so a lost executor costs one round at most.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.checkpoint()
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = _stars(large.distinct()).checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
+        if state == before:
+            break
+        before = state
+    roots = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
