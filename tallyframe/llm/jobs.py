@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import fresh_path
 
-from . import decontamination, personal_data, sharding, token_counts, token_files, weighted_minhash
+from . import (decontamination, language_model, lattice_neighbours, packing, personal_data, sharding,
+               token_counts, token_files, toxicity, weighted_minhash)
 
 TOKEN_LIMIT = 1024
 SHARDS = 40
@@ -75,3 +76,35 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its group of near duplicates, one of which is kept."""
     return weighted_minhash.duplicate_groups(read(spark, base_dir, "documents"))
+
+
+def _remainder() -> Column:
+    """A document's remainder modulo 5, which fixes the held-out rows; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labelled documents that are not held out."""
+    docs = read(spark, base_dir, "documents")
+    labels = read(spark, base_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(_remainder() != 0).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", (_remainder() == 0).alias("held_out"),
+                         toxicity.toxicity(F.col("text"), model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the documents that are not held out."""
+    scored = language_model.score_texts(read(spark, base_dir, "documents"), _remainder() != 1)
+    return scored.withColumn("held_out", _remainder() == 1)
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates of the same label, and its group."""
+    return lattice_neighbours.near_vectors(read(spark, base_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of up to 4096 tokens, related ones together."""
+    pieces = packing.pack_documents(read(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

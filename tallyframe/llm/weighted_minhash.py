@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), "text")
-    buckets = _band_rows(texts).select("key", F.explode("bands").alias("band")).distinct()
+    buckets = _band_rows(texts).select("key", F.explode("bands").alias("band")).distinct().checkpoint()
     least = buckets.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
     crowded = buckets.join(least, "band").select("band", "key", "least").checkpoint()
     tried = crowded.where("key > least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
