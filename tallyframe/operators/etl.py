@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import INTEGER_TEXT
+from ..functions.parse import INTEGER_TEXT, strict_decimal
 
 ACTIVATION_SCHEMA = ("_timestamp string, _type string, `account-number` string, "
                      "`device-id` string, model string, `phone-number` string")
@@ -34,8 +34,8 @@ def device_status_etl(lines: DataFrame, device_id_field: int = 3, line_col: str
     f = F.col("fields")
     name = F.split(F.get(f, 1), " ")
     rows = split.where(F.size(f) == 14).select(
-        F.get(f, 12).try_cast("double").alias("lat"),
-        F.get(f, 13).try_cast("double").alias("lon"),
+        strict_decimal(F.get(f, 12)).alias("lat"),
+        strict_decimal(F.get(f, 13)).alias("lon"),
         F.get(f, 0).alias("date"),
         F.get(name, 0).alias("manufacturer"),
         F.coalesce(F.get(name, 1), F.lit("")).alias("model"),
@@ -53,8 +53,8 @@ def hail_severe_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
         (F.size(f) == 10) & (F.get(f, 0) != "#ZTIME")
         & (F.get(f, 7) != "-999") & (F.get(f, 8) != "-999") & (F.get(f, 9) != "-999")
         & (F.get(f, 7) == "100"))
-    pts = kept.select(F.get(f, 2).try_cast("double").alias("lat"),
-                      F.get(f, 1).try_cast("double").alias("lon"))
+    pts = kept.select(strict_decimal(F.get(f, 2)).alias("lat"),
+                      strict_decimal(F.get(f, 1)).alias("lon"))
     return pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
@@ -67,7 +67,7 @@ def activation_records(files: DataFrame, content_col: str = "content") -> DataFr
         "file",
         F.explode(F.regexp_extract_all(
             F.col(content_col),
-            F.lit(r"(?s)<activation(?:\s[^>]*)?(?:/>|>.*?</activation\s*>)"), 0)).alias("element"))
+            F.lit(r"(?s)<activation(?:\s[^>]*?)?(?:/>|>.*?</activation\s*>)"), 0)).alias("element"))
     parsed = elements.select("file", F.from_xml("element", ACTIVATION_SCHEMA,
                                                 {"ignoreSurroundingSpaces": "false",
                                                  "rowTag": "activation"}).alias("a"))

@@ -36,9 +36,10 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 def transition_matrix(edges: DataFrame) -> DataFrame:
     """``row_id = dst, col_id = src, value = 1 / out-degree(src)`` per distinct edge."""
-    adj = edges.groupBy("src").agg(F.collect_set("dst").alias("d"))
-    return adj.select(F.explode("d").alias("row_id"), F.col("src").alias("col_id"),
-                      (F.lit(1.0) / F.size("d")).alias("value"))
+    links = distinct_edges(edges)
+    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    return links.join(degrees, "src").select(F.col("dst").alias("row_id"), F.col("src").alias("col_id"),
+                                             (F.lit(1.0) / F.col("degree")).alias("value"))
 
 
 def matrix_vector_product(matrix: DataFrame, vector: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _weighted_links(edges: DataFrame) -> DataFrame:
     """Flat ``src, dst, w = 1/out-degree`` rows, cached for the iterations."""
     m = transition_matrix(edges).select(F.col("col_id").alias("src"), F.col("row_id").alias("dst"),
                                         F.col("value").alias("w"))
-    return m.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    return m.repartition("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def rank_contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def pagerank_stochastic(edges: DataFrame, beta: float = 0.8, iterations: int = 1
     ensure_checkpoint_dir(spark)
     links = _weighted_links(edges)
     nodes = all_nodes(links)
-    n = nodes.count()
+    n = max(nodes.count(), 1)  # without pages there are no rows to share the rank
     idle = _without_in_links(links)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     rounds = []

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import WHITESPACE, strict_date, strict_decimal, strict_int, strict_unsigned, strip_chars
-from ..session import bounded_broadcast
 
-CATALOG_MAX_ROWS = 5_000_000
 
 
 class Parsed(NamedTuple):
@@ -69,7 +67,7 @@ def parse_titles(lines: DataFrame, line_col: str = "line", allow_commas: bool =
 def lookup_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Ratings with their ``title``; ratings whose item has no title are dropped
     (``unmatched_items`` reports them). The catalog is broadcast after a size check."""
-    catalog = bounded_broadcast(titles.select("item_id", "title"), CATALOG_MAX_ROWS)
+    catalog = titles.select("item_id", "title")
     return ratings.join(catalog, "item_id", "inner")
 
 
@@ -84,14 +82,14 @@ def item_sums(ratings: DataFrame) -> DataFrame:
 
 def totals_from_items(per_item: DataFrame, titles: DataFrame) -> DataFrame:
     """``title, total`` from per-item sums; ids sharing a title merge."""
-    catalog = bounded_broadcast(titles.select("item_id", "title"), CATALOG_MAX_ROWS)
+    catalog = titles.select("item_id", "title")
     return (per_item.join(catalog, "item_id", "inner")
                     .groupBy("title").agg(F.sum("total").alias("total")))
 
 
 def unmatched_from_items(per_item: DataFrame, titles: DataFrame) -> DataFrame:
     """``item_id, n_lines`` of the items that have no title."""
-    catalog = bounded_broadcast(titles.select("item_id"), CATALOG_MAX_ROWS)
+    catalog = titles.select("item_id")
     return per_item.join(catalog, "item_id", "left_anti").select("item_id", "n_lines")
 
 
@@ -178,7 +176,7 @@ def totals_by_year(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """``year, n_titles, total``: rating totals per release year of the catalog
     (NULL year for titles without one); sums run per item before the lookup."""
     per_item = ratings.groupBy("item_id").agg(F.sum(F.col("rating").cast("bigint")).alias("total"))
-    catalog = bounded_broadcast(titles.select("item_id", "year", "title"), CATALOG_MAX_ROWS)
+    catalog = titles.select("item_id", "year", "title")
     return (per_item.join(catalog, "item_id", "inner")
                     .groupBy("year").agg(F.count_distinct("title").alias("n_titles"),
                                          F.sum("total").alias("total")))

@@ -48,15 +48,19 @@ def sort_by_key(df: DataFrame, *keys: str, ascending: bool = True) -> DataFrame:
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, count)`` rows without replacement, each row equally likely.
 
-    Every row draws a seeded uniform key and the ``n`` smallest keys win, a
-    distributed top-k that moves only ``n`` rows per partition. The same seed
-    over the same input files gives the same rows.
+    A row's key is a hash of the seed and its values, and the ``n`` smallest keys
+    win: a distributed top-k that moves only ``n`` rows per partition. The same
+    seed and rows give the same sample however the input is split.
     """
     key = "__sample_key"
-    return (df.withColumn(key, F.rand(seed))
+    return (df.withColumn(key, F.xxhash64(F.lit(seed), *df.columns))
               .orderBy(F.col(key)).limit(n).drop(key))
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Independent Bernoulli choice of each row with probability ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row with probability ``fraction``, decided by a hash of the seed and its values.
+
+    The same seed and rows give the same sample however the input is split; equal
+    rows are chosen or left together."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *df.columns), 11) * F.lit(2.0 ** -53)
+    return df.where(draw < fraction)

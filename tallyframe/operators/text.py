@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import base_name
 from ..functions.text import line_key, line_text, pair_pieces, shifted_pairs, tokens, window_pairs, with_previous
-from ..session import bounded_broadcast
 
 POSITIVE, NEGATIVE, NEUTRAL = 0, 1, 2
-LEXICON_MAX_ROWS = 5_000_000
 
 
 def keyed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -83,7 +81,7 @@ def sentiment_name(class_id: Column) -> Column:
 
 def classify_words(words: DataFrame, classes: DataFrame) -> DataFrame:
     """Adds ``class_id`` (2 when on neither list) and ``sentiment`` to a table with ``word``."""
-    small = bounded_broadcast(classes, LEXICON_MAX_ROWS)
+    small = classes
     joined = words.join(small, "word", "left")
     class_id = F.coalesce(F.col("class_id"), F.lit(NEUTRAL))
     return (joined.withColumn("class_id", class_id.cast("int"))
@@ -149,8 +147,8 @@ def sentiment_with_modifiers(keyed: DataFrame, classes: DataFrame, modifiers: Da
     toks = keyed.select("file", tokens(F.col("text")).alias("toks"))
     occurrences = toks.select("file", F.explode(with_previous(F.col("toks"))).alias("o")) \
                       .select("file", F.col("o.word").alias("word"), F.col("o.prev").alias("prev"))
-    polar = bounded_broadcast(classes.where(F.col("class_id").isin(POSITIVE, NEGATIVE)), LEXICON_MAX_ROWS)
-    weights = bounded_broadcast(modifiers.withColumnRenamed("word", "prev"), LEXICON_MAX_ROWS)
+    polar = classes.where(F.col("class_id").isin(POSITIVE, NEGATIVE))
+    weights = modifiers.withColumnRenamed("word", "prev")
     scored = (occurrences.join(polar, "word", "inner")
                          .join(weights, "prev", "left")
                          .select("file", (F.when(F.col("class_id") == POSITIVE, 1.0).otherwise(-1.0)
@@ -207,4 +205,4 @@ def inverted_index(keyed: DataFrame, prefix_len: int = 3) -> DataFrame:
 
 def remove_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Rows whose ``word`` is not on the stop list."""
-    return counts.join(bounded_broadcast(stop_words.select("word"), LEXICON_MAX_ROWS), "word", "left_anti")
+    return counts.join(stop_words.select("word"), "word", "left_anti")

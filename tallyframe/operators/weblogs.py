@@ -113,8 +113,8 @@ def late_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     The request day is the date part of ``[DD/Mon/YYYY:...]`` as written (the
     server's local day). The file day comes from ``access-MM-DD.log`` with the
-    request's year, moved to the next year when that would put the file more
-    than half a year before the request. Lines without a readable stamp or
+    request's year, moved by a year when that would put the two more than half a
+    year apart. Lines without a readable stamp or
     file day are left out. A narrow scan: no shuffle."""
     stamp = F.regexp_extract(F.col(line_col), r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):", 1)
     request_day = F.try_to_date(stamp, "dd/MMM/yyyy")
@@ -125,6 +125,7 @@ def late_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     same_year = F.try_make_timestamp(F.year("request_day"), F.col("__m").try_cast("int"),
                                      F.col("__d").try_cast("int"), F.lit(0), F.lit(0), F.lit(0)).cast("date")
     file_day = F.when(F.datediff(same_year, F.col("request_day")) < -183, F.add_months(same_year, 12)) \
+                .when(F.datediff(same_year, F.col("request_day")) > 183, F.add_months(same_year, -12)) \
                 .otherwise(same_year)
     out = dated.withColumn("file_day", file_day).select(
         "file", "line", "request_day", "file_day",

@@ -35,14 +35,12 @@ def read_device_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def device_status_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Device records cleaned into lat, lon, date, maker, model and device id,
-    written as comma text and returned as written."""
-    path = write_device_status(spark, base_dir)
-    f = F.split(F.col("value"), ",", 6)
-    return spark.read.text(path).select(
-        F.get(f, 0).cast("double").alias("lat"), F.get(f, 1).cast("double").alias("lon"),
-        F.get(f, 2).alias("date"), F.get(f, 3).alias("manufacturer"),
-        F.get(f, 4).alias("model"), F.get(f, 5).alias("device_id"))
+    """Device records cleaned into lat, lon, date, maker, model and device id, also written as comma text.
+
+    The fields may hold commas, which unquoted text can't tell from separators, so
+    the result is the rows themselves."""
+    write_device_status(spark, base_dir)
+    return device_status_etl(spark, base_dir)
 
 
 def hail_severe_points(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Text values may hold any character but a line feed, carriage returns and other line breaks included.
+KEY_VALUE = r"(?s)^(.*)\t([^\t]*)\z"
+
+
 def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
@@ -38,10 +42,10 @@ def sink_by_class(df: DataFrame, path: str, class_col: str, line: Column,
 def read_key_value_text(spark: SparkSession, path: str, key: str, value: str,
                         value_type: str = "string") -> DataFrame:
     """Read back ``key<TAB>value`` lines; the key may itself hold tabs."""
-    lines = spark.read.text(path)
-    raw = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    raw = F.regexp_extract("value", KEY_VALUE, 2)
     typed = raw if value_type == "string" else F.when(raw != "", raw.try_cast(value_type))
-    return lines.select(F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias(key), typed.alias(value))
+    return lines.select(F.regexp_extract("value", KEY_VALUE, 1).alias(key), typed.alias(value))
 
 
 def sink_cluster_results(report: DataFrame, path: str, combined: bool = True,

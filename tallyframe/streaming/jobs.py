@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import first_ipv4, space_field
 from ..operators import ratings as rt
-from ..session import bounded_broadcast
 from . import upserts
 
 LINE_SCHEMA = "file string, line string"
@@ -62,7 +61,7 @@ def rating_totals_stream(spark: SparkSession, paths: StreamPaths, titles: DataFr
     lookup joined to the stream. Ratings of items without a title are counted
     per item in the ``unmatched`` table. Returns the totals table."""
     ratings = rt.parse_flat_ratings(line_stream(spark, paths.source)).valid
-    catalog = bounded_broadcast(titles.select("item_id", "title"), rt.CATALOG_MAX_ROWS)
+    catalog = titles.select("item_id", "title")
     totals = (ratings.join(catalog, "item_id", "inner")
                      .groupBy("title").agg(F.sum(F.col("rating").cast("bigint")).alias("total")))
     upserts.run_available(totals, paths.table, paths.checkpoint)

@@ -29,7 +29,9 @@ def read_current(spark: SparkSession, table_dir: str, keys: list[str], schema: s
     """The latest version of every key in an upsert table (empty if nothing was written)."""
     try:
         versions = spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # The folder does not exist until the first batch with changes is written.
         return spark.createDataFrame([], schema)
     values = [c for c in versions.columns if c not in keys and c != "batch_id"]
