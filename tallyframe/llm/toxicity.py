@@ -5,8 +5,8 @@ and a linear softmax reads the class off that average; embeddings and softmax ar
 trained together. A misspelt insult the training never saw still shares most of its
 n-grams with the insult, and so its vectors.
 
-Embeddings live in a fixed number of hashed rows. Before averaging, a row counts by
-how rare it is in the training sample, so that everyday words don't drown the rest.
+Embeddings live in a fixed number of hashed rows. In the average, a row counts by how
+differently often the two classes hold it, so that everyday words don't drown the rest.
 After training, a row's effect on the decision is one number; only those are sent to
 the executors.
 """
@@ -31,6 +31,8 @@ SAMPLE_ROWS = 6000
 SAMPLE_TEXT_BYTES = 65_536
 #: Share of the sampled documents that must hold a feature for it to count.
 MIN_SHARE = 0.015
+#: Added to a feature's share of each class, so that rare ones don't look telling by chance.
+SMOOTH = 0.02
 FALSE_ALARM = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,18 +98,22 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, ba
         documents.append(np.unique(bucket, return_counts=True))
     seen = np.bincount(np.concatenate([b for b, _ in documents] or [np.zeros(0, int)]), minlength=BUCKETS)
     share_seen = seen / max(len(texts), 1)
-    rarity = np.where(share_seen >= MIN_SHARE, 1 / (1 + 20 * share_seen), 0)
+    toxic = np.asarray(toxic, dtype=int)
+    among = [np.bincount(np.concatenate([documents[i][0] for i in np.flatnonzero(toxic == c)] or [np.zeros(0, int)]),
+                         minlength=BUCKETS) / max((toxic == c).sum(), 1) for c in (0, 1)]
+    telling = np.log((among[1] + SMOOTH) / (among[0] + SMOOTH)) ** 2
+    weights = np.where(share_seen >= MIN_SHARE, telling, 0)
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, dims))
     layer, bias = rng.normal(0, 0.5, (dims, 2)), np.zeros(2)
     table_steps, layer_steps, bias_steps = np.full(BUCKETS, 1e-6), np.full((dims, 2), 1e-6), np.full(2, 1e-6)
-    answers = np.eye(2)[np.asarray(toxic, dtype=int)]
+    answers = np.eye(2)[toxic]
     for _ in range(epochs if len(texts) else 0):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
             chosen = order[at:at + batch]
             bucket = np.concatenate([documents[i][0] for i in chosen])
-            share = np.concatenate([documents[i][1] * rarity[documents[i][0]] / max((documents[i][1] * rarity[documents[i][0]]).sum(), 1e-9)
+            share = np.concatenate([documents[i][1] * weights[documents[i][0]] / max((documents[i][1] * weights[documents[i][0]]).sum(), 1e-9)
                                     for i in chosen]) * scale
             row = np.repeat(np.arange(len(chosen)), [len(documents[i][0]) for i in chosen])
             rows = table[bucket]
@@ -125,7 +131,7 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, ba
             layer -= rate * layer_slope / np.sqrt(layer_steps)
             bias -= rate * bias_slope / np.sqrt(bias_steps)
     table[seen == 0] = 0  # rows nobody trained say nothing
-    return ToxicityModel((scale * table @ (layer[:, 1] - layer[:, 0])).astype(np.float32), rarity.astype(np.float32),
+    return ToxicityModel((scale * table @ (layer[:, 1] - layer[:, 0])).astype(np.float32), weights.astype(np.float32),
                          float(bias[1] - bias[0]))
 
 
@@ -140,7 +146,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         F.col("label").isin(0, 1) & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
     sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).toPandas()
     for_bias = np.arange(len(sample)) % 5 == 4
-    model = fit(sample["text"][~for_bias].tolist(), sample["label"].to_numpy()[~for_bias], epochs=6)
+    model = fit(sample["text"][~for_bias].tolist(), sample["label"].to_numpy()[~for_bias], epochs=4)
     return calibrated(model, sample["text"][for_bias], sample["label"].to_numpy()[for_bias])
 
 
