@@ -8,9 +8,10 @@ Jaccard similarity. A shingle stops once its next arrival is later than all regi
 first ones, so long documents cost little more than one arrival per shingle.
 
 Signatures are cut into bands. In every band, members of a bucket are compared with
-its smallest member, which settles groups of any size in one comparison per member.
-Where that leaves a bucket in several groups, members of different groups are compared
-too, so no link between different texts is lost. Comparisons are exact: the Jaccard
+its most central one, the text that shares buckets with the most others; this settles
+groups of any size in one comparison per member. Where it leaves a bucket in several
+groups, their members are compared block by block inside the tasks, so no link between
+different texts is lost and pairs never become rows. Comparisons are exact: the Jaccard
 similarity of the two sets of shingles.
 """
 
@@ -33,6 +34,8 @@ SHINGLE = 5
 BANDS = 25
 ROWS = 5
 MIN_SIMILARITY = 0.8
+#: Most shingles, each member counting as 500 more, that a block of a bucket holds.
+BLOCK = 1 << 19
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +82,7 @@ def signatures(row: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows:
 
 
 def _band_rows(texts: DataFrame) -> DataFrame:
-    """(key, bands): a text's bucket in every band; texts without words have no row."""
+    """(key, size, bands): a text's distinct shingles and its bucket in every band; texts without words have no row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -88,13 +91,14 @@ def _band_rows(texts: DataFrame) -> DataFrame:
             bands = np.zeros((part.num_rows, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(ROWS):
                 bands = mix(bands + signed[:, i::ROWS])
-            some = np.unique(row)
+            some, sizes = np.unique(row, return_counts=True)
             values = pa.array(bands[some].view(np.int64).ravel())
             yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(some)),
-                 pa.ListArray.from_arrays(np.arange(0, len(values) + 1, BANDS, dtype=np.int32), values)], ["key", "bands"])
+                [part.column("key").take(pa.array(some)), pa.array(sizes),
+                 pa.ListArray.from_arrays(np.arange(0, len(values) + 1, BANDS, dtype=np.int32), values)],
+                ["key", "size", "bands"])
 
-    return texts.mapInArrow(sign, "key bigint, bands array<bigint>")
+    return texts.mapInArrow(sign, "key bigint, size bigint, bands array<bigint>")
 
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
@@ -119,6 +123,83 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
             .where(F.col("shared") >= min_similarity * (F.size("in_a") + F.size("in_b") - F.col("shared"))).select("a", "b"))
 
 
+def _crowded(buckets: DataFrame) -> DataFrame:
+    """(band, key, size, pivot): buckets of several texts, each with its most central member."""
+    crowds = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = buckets.join(crowds, "band")
+    # Ties go by the key's last bits, so that a group has the same pivot in all bands.
+    centrality = F.shiftleft(F.sum("members"), 20).bitwiseOR(F.col("key").bitwiseAND((1 << 20) - 1))
+    ranked = crowded.join(crowded.groupBy("key").agg(centrality.alias("centrality")), "key")
+    pivots = ranked.groupBy("band").agg(F.max_by("key", "centrality").alias("pivot"))
+    return ranked.join(pivots, "band").select("band", "key", "size", "pivot")
+
+
+def _block_links(keys: np.ndarray, groups: np.ndarray, sets: pa.ListArray, min_similarity: float) -> np.ndarray:
+    """One pair of similar texts for each two groups that have any."""
+    sizes = np.diff(sets.offsets.to_numpy())
+    _, shingle, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    member = np.repeat(np.arange(len(keys)), sizes)
+    common = holders > 1
+    member, shingle = member[common[shingle]], (np.cumsum(common) - 1)[shingle[common[shingle]]]
+    order = np.argsort(shingle, kind="stable")
+    member, shingle = member[order], shingle[order]
+    shared = np.zeros((len(keys), len(keys)), dtype=np.float32)
+    width = 4096
+    for first in range(0, int(common.sum()), width):
+        a, b = np.searchsorted(shingle, (first, first + width))
+        held = np.zeros((len(keys), min(width, int(common.sum()) - first)), dtype=np.float32)
+        held[member[a:b], shingle[a:b] - first] = 1
+        shared += held @ held.T
+    alike = (shared >= min_similarity * (sizes[:, None] + sizes - shared)) & (groups[:, None] < groups)
+    x, y = np.nonzero(alike)
+    _, one = np.unique(np.stack([groups[x], groups[y]]), axis=1, return_index=True)
+    return np.stack([keys[x[one]], keys[y[one]]])
+
+
+def _links_across(placed: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) between groups that meet in a bucket; ``placed`` is (band, key, size, component).
+
+    Large buckets are cut into blocks, and every two blocks meet in a cell of their own.
+    """
+    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                       F.ceil(F.sum(F.col("size") + 500) / BLOCK).alias("blocks")).where("x < y")
+    block, other = F.pmod(F.xxhash64("key"), F.col("blocks")), F.col("other")
+    cells = (placed.join(mixed.select("band", "blocks"), "band").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .where("blocks = 1 or block <> other")
+             .select("key", "component", F.xxhash64("band", F.least("block", other), F.greatest("block", other)).alias("cell")))
+    sets = _shingle_sets(texts.join(cells.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            keys, groups, cell = (table.column(c).to_numpy() for c in ("key", "component", "cell"))
+            edges = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
+            shingle_sets = table.column("shingles").combine_chunks()
+            found = [_block_links(keys[a:b], groups[a:b], shingle_sets.take(pa.array(np.arange(a, b))), min_similarity)
+                     for a, b in zip(edges, edges[1:]) if groups[a:b].min() < groups[a:b].max()]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(found, axis=1)], ["a", "b"])
+
+    return (cells.join(sets, "key").repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(compare, "a bigint, b bigint").distinct())
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, sorted by cell, in tables that end where a cell ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cell = batch.column("cell").to_numpy()
+        last = int(np.searchsorted(cell, cell[-1]))
+        if last or held and held[-1].column("cell")[-1].as_py() != cell[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(key, component) of every text that has a near duplicate.
@@ -128,20 +209,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), "text")
-    buckets = _band_rows(texts).select("key", F.explode("bands").alias("band")).distinct().checkpoint()
-    least = buckets.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
-    crowded = buckets.join(least, "band").select("band", "key", "least").checkpoint()
-    tried = crowded.where("key > least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct().checkpoint()
-    links = _verified(tried, texts, min_similarity).checkpoint()
+    buckets = _band_rows(texts).select("key", "size", F.explode("bands").alias("band")).distinct().checkpoint()
+    crowded = _crowded(buckets).checkpoint()
+    tried = crowded.where("key <> pivot").select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b"))
+    links = _verified(tried.distinct(), texts, min_similarity).checkpoint()
     groups = components(links)
-    # Buckets whose members are still in several groups: compare members of different groups.
     placed = crowded.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-        "band", "key", F.coalesce("component", "key").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(mixed.select("band"), "band")
-    one, other = (placed.select("band", F.col("key").alias(k), F.col("component").alias(f"in_{k}")) for k in "ab")
-    across = one.join(other, "band").where("a < b and in_a <> in_b").select("a", "b").distinct()
-    more = _verified(across.join(tried, ["a", "b"], "left_anti"), texts, min_similarity).checkpoint()
+        "band", "key", "size", F.coalesce("component", "key").alias("component"))
+    more = _links_across(placed, texts, min_similarity).checkpoint()
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     return groups.withColumnRenamed("node", "key")

@@ -154,3 +154,23 @@ def test_language_model_scores(spark):
         assert math.isclose(got[i]["base_score"], sum(math.log10((counts.get(w, 0) + 0.5) / whole) for w in ws))
         assert got[i]["score"] < 0
     assert len(got) == len(texts) and got[0]["train_tokens"] == len(training)
+
+
+def test_links_across_groups_match_brute_force(spark, monkeypatch):
+    # Copies with up to 20 changed words each: many pairs lie just above or just below the least similarity.
+    monkeypatch.setattr(weighted_minhash, "BLOCK", 20_000)
+    rng, words = random.Random(4), prose(200, 1).split()
+    texts = [" ".join(f"new{i}x{k}" if k in changed else w for k, w in enumerate(words))
+             for i in range(120) for changed in [set(rng.sample(range(200), rng.randint(1, 20)))]]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    near = np.array([[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets])
+    group = np.arange(len(texts))
+    for _ in texts:
+        group = np.where(near, group, len(texts)).min(axis=1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["group_id"] for r in weighted_minhash.duplicate_groups(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == group.tolist() and 1 < len(set(group)) < len(texts)
+    keyed = docs.select(weighted_minhash.text_key().alias("key"), "text")
+    apart = keyed.selectExpr("1L as band", "key", "196L as size", "key as component")
+    links = weighted_minhash._links_across(apart, keyed, 0.8).count()
+    assert links == np.triu(near, 1).sum()
