@@ -4,7 +4,8 @@ Items are grouped by length, and documents are read in windows of a size to matc
 7, 15 or 31 words, each window starting half a window after the last. A window's
 SimHash takes, for each of 64 bits, the majority among its words' hashes. Since the
 sizes are one less than a power of two, the majority is the top digit of a binary
-count, and one pass of bitwise additions counts all 64 bits at once.
+count, and bitwise additions count all 64 bits at once. The additions are plain columns,
+so Spark compiles them; the same in functions over arrays is many times slower.
 
 Items are fingerprinted at every offset, so a passage meets an equal window however
 it lies in the document. Fingerprints are cut into four 16-bit blocks; two that differ
@@ -18,12 +19,13 @@ each against all documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.session import ensure_checkpoint_dir
+
 #: Window size in words -> fewest words of the items it serves.
 WINDOWS = {3: 5, 7: 11, 15: 23, 31: 47}
 SHINGLE = 5
@@ -35,47 +37,42 @@ INDEX_BYTES = 64 << 20
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters, marks and digits; no words for a null text."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.filter(F.split(spaced, " "), lambda w: w != "")
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often an inner function reads it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _fingerprint(hashes: Column, size: int) -> Column:
-    """For each bit, the value that most of the ``size`` hashes have.
-
-    Digit d of the 64 counts is one number; adding a hash carries from digit to digit.
-    """
-    digits = size.bit_length()
-
-    def add(counts: Column, h: Column) -> Column:
-        carries = [reduce(Column.bitwiseAND, (counts[f"d{i}"] for i in range(d)), h) for d in range(digits)]
-        return F.struct(*(counts[f"d{d}"].bitwiseXOR(carries[d]).alias(f"d{d}") for d in range(digits)))
-
-    zero = F.struct(*(F.lit(0).cast("bigint").alias(f"d{d}") for d in range(digits)))
-    return F.aggregate(hashes, zero, add, lambda counts: counts[f"d{digits - 1}"])
-
-
-def _prints(words: Column, size: int, step: int) -> Column:
-    """The windows of a word list, each with its size, place and fingerprint."""
-    def windows(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(hashes) - size, F.lit(step)), lambda at: F.struct(
-            F.lit(size).alias("window"), at.alias("at"),
-            _fingerprint(F.transform(F.sequence(at, at + (size - 1)), lambda i: F.get(hashes, i)), size).alias("print")))
-
-    nothing = F.array().cast("array<struct<window: int, at: int, print: bigint>>")
-    return F.when(F.size(words) >= size, _once(F.transform(words, lambda w: F.xxhash64(w)), windows)).otherwise(nothing)
-
-
-def _by_block(rows: DataFrame, prints: Column) -> DataFrame:
+    """Lower-case runs of letters, marks and digits; one empty word for a text without any."""
+    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
+
+
+def _windows(rows: DataFrame, size: int, step: int) -> DataFrame:
+    """The windows of each row's ``words``: place (at) and fingerprint (print), with the other columns."""
+    others = [c for c in rows.columns if c != "words"] + ["at"]
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size, F.lit(step)))
+    # The outer form keeps the planner from splitting the text twice, once to see whether there are windows.
+    windows = rows.select("*", F.explode_outer(starts).alias("at")).where("at is not null")
+    windows = windows.select(*others, *(F.xxhash64(F.get("words", F.col("at") + i)).alias(f"h{i}") for i in range(size)))
+    digits = [[f"h{i}" for i in range(size)]] + [[] for _ in range(size.bit_length() - 1)]
+    step_no = 0
+    while any(len(names) > 1 for names in digits):  # three numbers of one digit become a sum and a carry
+        step_no += 1
+        columns, following = [], [[] for _ in digits]
+        for d, names in enumerate(digits):
+            whole = len(names) // 3 * 3
+            for i in range(0, whole, 3):
+                x, y, z = (F.col(n) for n in names[i:i + 3])
+                either = x.bitwiseXOR(y)
+                total, carry = f"s{step_no}_{d}_{i}", f"c{step_no}_{d}_{i}"
+                columns.append(either.bitwiseXOR(z).alias(total))
+                columns.append(x.bitwiseAND(y).bitwiseOR(z.bitwiseAND(either)).alias(carry))
+                following[d].append(total)
+                following[d + 1].append(carry)
+            columns += names[whole:]
+            following[d] += names[whole:]
+        windows, digits = windows.select(*others, *columns), following
+    return windows.select(F.lit(size).alias("window"), *others, F.col(digits[-1][0]).alias("print"))
+
+
+def _by_block(windows: list[DataFrame]) -> DataFrame:
     """A row per window and block of its fingerprint."""
-    # The outer form keeps the planner from computing all prints twice, once to see whether there are any.
-    windows = rows.withColumn("prints", prints).drop("words").select("*", F.inline_outer("prints")).drop("prints")
-    return windows.select("*", F.posexplode(F.array(*(_block("print", i) for i in range(BLOCKS)))).alias("block", "value"))
+    blocks = F.posexplode(F.array(*(_block("print", i) for i in range(BLOCKS)))).alias("block", "value")
+    return reduce(DataFrame.unionByName, windows).select("*", blocks)
 
 
 def _block(fingerprint: str, i: int) -> Column:
@@ -105,6 +102,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Documents without a match have no row. Rows sharing an id count as one document.
     Null and empty texts match nothing, nor do items of fewer than five words.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), words_of(F.col(item_text_col)).alias("words"))
     items = items.where(F.size("words") >= SHINGLE)
@@ -128,21 +126,21 @@ def _serving(n_words: int) -> int:
 
 def _matches(texts: DataFrame, items: DataFrame, sizes: list[int], min_similarity: float) -> DataFrame:
     """Verified matches of items few enough to send to every executor."""
-    fitting = reduce(lambda found, s: F.when(F.size("words") >= WINDOWS[s], _prints(F.col("words"), s, 1)).otherwise(found),
-                     sizes[1:], _prints(F.col("words"), sizes[0], 1))
-    index = _by_block(items.select("item_id", "words"), fitting).select(
+    serving = reduce(lambda found, size: F.when(F.size("words") >= WINDOWS[size], size).otherwise(found), sizes[1:], F.lit(sizes[0]))
+    index = _by_block([_windows(items.where(serving == size).select("item_id", "words"), size, 1) for size in sizes]).select(
         "window", "block", "value", "item_id", F.col("at").alias("item_at"), F.col("print").alias("item_print"))
     words = words_of(F.col("text"))
-    windows = _by_block(texts.select("key", words.alias("words")),
-                        F.concat(*(_prints(F.col("words"), s, (s + 1) // 2) for s in sizes)))
+    split = texts.select("key", words.alias("words"))
+    windows = _by_block([_windows(split, size, (size + 1) // 2) for size in sizes])
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     places = (windows.join(F.broadcast(index), ["window", "block", "value"]).where(near)
               .select("key", "item_id", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start_word"))
-              .distinct())
+              .distinct().checkpoint())
+    # Split before the join, each text once: above it, the planner would repeat the splitting for every use of the words.
+    holding = texts.join(places.select("key").distinct(), "key", "left_semi").select("doc_id", "key", words.alias("words"))
     there = F.slice("words", F.col("start_word") + 1, F.size("item_words"))
     shared = _weight(F.array_intersect("a", "b"))
-    return (texts.join(places, "key").join(F.broadcast(items.select("item_id", F.col("words").alias("item_words"))), "item_id")
-            .withColumn("words", words)
+    return (holding.join(places, "key").join(F.broadcast(items.select("item_id", F.col("words").alias("item_words"))), "item_id")
             .select("doc_id", "item_id", "start_word", there.alias("there"), "item_words")
             .where(F.size("there") >= SHINGLE)
             .select("doc_id", "item_id", "start_word", _shingles(F.col("there")).alias("a"),
