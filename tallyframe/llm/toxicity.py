@@ -92,15 +92,15 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, ba
     ``scale`` multiplies averages before the softmax: a handful of telling words
     in hundreds moves an average little.
     """
-    documents = []
-    for text in texts:
-        bucket = features(pa.array([text]))[1]
-        documents.append(np.unique(bucket, return_counts=True))
-    seen = np.bincount(np.concatenate([b for b, _ in documents] or [np.zeros(0, int)]), minlength=BUCKETS)
-    share_seen = seen / max(len(texts), 1)
     toxic = np.asarray(toxic, dtype=int)
-    among = [np.bincount(np.concatenate([documents[i][0] for i in np.flatnonzero(toxic == c)] or [np.zeros(0, int)]),
-                         minlength=BUCKETS) / max((toxic == c).sum(), 1) for c in (0, 1)]
+    documents, holding = [], np.zeros((2, BUCKETS))  # per class, how many documents hold a row
+    for text, label in zip(texts, toxic):
+        bucket, counts = np.unique(features(pa.array([text]))[1], return_counts=True)
+        documents.append((bucket.astype(np.int32), counts.astype(np.int32)))
+        holding[label, bucket] += 1
+    seen = holding.sum(0)
+    share_seen = seen / max(len(texts), 1)
+    among = [holding[c] / max((toxic == c).sum(), 1) for c in (0, 1)]
     telling = np.log((among[1] + SMOOTH) / (among[0] + SMOOTH)) ** 2
     weights = np.where(share_seen >= MIN_SHARE, telling, 0)
     rng = np.random.default_rng(seed)
@@ -144,10 +144,12 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).toPandas()
-    for_bias = np.arange(len(sample)) % 5 == 4
-    model = fit(sample["text"][~for_bias].tolist(), sample["label"].to_numpy()[~for_bias], epochs=4)
-    return calibrated(model, sample["text"][for_bias], sample["label"].to_numpy()[for_bias])
+    sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).toArrow()
+    texts, toxic = sample.column("text").to_pylist(), sample.column("label").to_numpy()
+    del sample
+    for_bias = np.arange(len(texts)) % 5 == 4
+    model = fit([t for t, held in zip(texts, for_bias) if not held], toxic[~for_bias], epochs=4)
+    return calibrated(model, pd.Series([t for t, held in zip(texts, for_bias) if held], dtype=object), toxic[for_bias])
 
 
 def calibrated(model: ToxicityModel, texts: pd.Series, toxic: np.ndarray) -> ToxicityModel:
