@@ -174,3 +174,13 @@ def test_links_across_groups_match_brute_force(spark, monkeypatch):
     apart = keyed.selectExpr("1L as band", "key", "196L as size", "key as component")
     links = weighted_minhash._links_across(apart, keyed, 0.8).count()
     assert links == np.triu(near, 1).sum()
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    rows = [(1, "a b c d e f g h i j k l m n", 5, 5), (None, None, 1, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, at int, size int")
+    items = docs.selectExpr("doc_id as item_id", "text")
+    leaks = [decontamination.find_contamination(d, i).count() for d, i in
+             ((docs, items.where("false")), (docs.where("false"), items), (docs, items))]
+    assert leaks == [0, 0, 1]
+    assert [weighted_minhash.duplicate_groups(d).count() for d in (docs.where("false"), docs)] == [0, 2]
