@@ -1,17 +1,13 @@
-"""Finding benchmark items inside documents, by fingerprints of item-sized windows.
+"""Finding benchmark items inside documents, by the five-word shingles they share.
 
-Items are grouped by length, and documents are read in windows of a size to match:
-7, 15 or 31 words, each window starting half a window after the last. A window's
-SimHash takes, for each of 64 bits, the majority among its words' hashes. Since the
-sizes are one less than a power of two, the majority is the top digit of a binary
-count, and bitwise additions count all 64 bits at once. The additions are plain columns,
-so Spark compiles them; the same in functions over arrays is many times slower.
+A passage can only resemble an item if at least one run of five words is the same in
+both. So every run of five words in a document is looked up among those of the items:
+no copy is missed, wherever its words were changed. Each run found says where the item
+would start in the document. That place is then verified: the document's words there are
+compared with the item by their shingles, each weighing its letters.
 
-Items are fingerprinted at every offset, so a passage meets an equal window however
-it lies in the document. Fingerprints are cut into four 16-bit blocks; two that differ
-in at most three bits agree in a block, so joining on blocks finds every pair within
-that radius. Each candidate is then verified: the document's words at the item's place
-are compared with the item by their five-word shingles, each weighing its letters.
+The runs are hashed in plain columns, so Spark compiles them; the same in functions
+over arrays is many times slower.
 
 Only the benchmark is sent to the executors. One too large for that is taken in parts,
 each against all documents.
@@ -26,11 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import ensure_checkpoint_dir
 
-#: Window size in words -> fewest words of the items it serves.
-WINDOWS = {3: 5, 7: 11, 15: 23, 31: 47}
 SHINGLE = 5
-RADIUS = 3
-BLOCKS = 4
 MIN_SIMILARITY = 0.8
 #: Most bytes of index that one pass over the documents sends to the executors.
 INDEX_BYTES = 64 << 20
@@ -41,48 +33,18 @@ def words_of(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
 
 
-def _windows(rows: DataFrame, size: int, step: int) -> DataFrame:
-    """The windows of each row's ``words``: place (at) and fingerprint (print), with the other columns."""
+def _runs(rows: DataFrame) -> DataFrame:
+    """Every run of five of each row's ``words``: place (at) and hash (run), with the other columns."""
     others = [c for c in rows.columns if c != "words"] + ["at"]
-    starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size, F.lit(step)))
-    # The outer form keeps the planner from splitting the text twice, once to see whether there are windows.
-    windows = rows.select("*", F.explode_outer(starts).alias("at")).where("at is not null")
-    windows = windows.select(*others, *(F.xxhash64(F.get("words", F.col("at") + i)).alias(f"h{i}") for i in range(size)))
-    digits = [[f"h{i}" for i in range(size)]] + [[] for _ in range(size.bit_length() - 1)]
-    step_no = 0
-    while any(len(names) > 1 for names in digits):  # three numbers of one digit become a sum and a carry
-        step_no += 1
-        columns, following = [], [[] for _ in digits]
-        for d, names in enumerate(digits):
-            whole = len(names) // 3 * 3
-            for i in range(0, whole, 3):
-                x, y, z = (F.col(n) for n in names[i:i + 3])
-                either = x.bitwiseXOR(y)
-                total, carry = f"s{step_no}_{d}_{i}", f"c{step_no}_{d}_{i}"
-                columns.append(either.bitwiseXOR(z).alias(total))
-                columns.append(x.bitwiseAND(y).bitwiseOR(z.bitwiseAND(either)).alias(carry))
-                following[d].append(total)
-                following[d + 1].append(carry)
-            columns += names[whole:]
-            following[d] += names[whole:]
-        windows, digits = windows.select(*others, *columns), following
-    return windows.select(F.lit(size).alias("window"), *others, F.col(digits[-1][0]).alias("print"))
-
-
-def _by_block(windows: list[DataFrame]) -> DataFrame:
-    """A row per window and block of its fingerprint."""
-    blocks = F.posexplode(F.array(*(_block("print", i) for i in range(BLOCKS)))).alias("block", "value")
-    return reduce(DataFrame.unionByName, windows).select("*", blocks)
-
-
-def _block(fingerprint: str, i: int) -> Column:
-    return F.shiftright(F.col(fingerprint), 16 * i).bitwiseAND(0xFFFF)
+    starts = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE))
+    # The outer form keeps the planner from splitting the text twice, once to see whether there are runs.
+    places = rows.select("*", F.explode_outer(starts).alias("at")).where("at is not null")
+    return places.select(*others, F.xxhash64(*(F.get("words", F.col("at") + i) for i in range(SHINGLE))).alias("run"))
 
 
 def _index_bytes() -> Column:
-    """An upper bound on an item's share of the index: its words once per offset and block."""
-    letters = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, w: total + F.octet_length(w) + 16)
-    return (letters + 64) * F.size("words") * BLOCKS
+    """An upper bound on an item's share of what is sent: its words, and a row of the index for each."""
+    return F.aggregate("words", F.lit(0).cast("bigint"), lambda total, w: total + F.octet_length(w) + 128)
 
 
 def _shingles(words: Column) -> Column:
@@ -106,34 +68,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), words_of(F.col(item_text_col)).alias("words"))
     items = items.where(F.size("words") >= SHINGLE)
-    in_use = items.agg(F.sum(_index_bytes()).alias("bytes"), F.max(F.size("words")).alias("longest"),
-                       F.min(F.size("words")).alias("shortest")).first()
-    sizes = [s for s, least in WINDOWS.items()
-             if least <= (in_use["longest"] or 0) and _serving(in_use["shortest"]) <= s] or [min(WINDOWS)]
-    parts = -(-(in_use["bytes"] or 1) // INDEX_BYTES)
-    found = [_matches(texts, items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part), sizes,
-                      min_similarity) for part in range(parts)]
+    parts = -(-(items.agg(F.sum(_index_bytes())).first()[0] or 1) // INDEX_BYTES)
+    found = [_matches(texts, items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part), min_similarity)
+             for part in range(parts)]
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("place")))
     return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", F.col("best.similarity").alias("similarity"),
                     (-F.col("best.place")).alias("start_word")))
 
 
-def _serving(n_words: int) -> int:
-    """The window size for items of so many words."""
-    return max(s for s, least in WINDOWS.items() if least <= n_words)
-
-
-def _matches(texts: DataFrame, items: DataFrame, sizes: list[int], min_similarity: float) -> DataFrame:
+def _matches(texts: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
     """Verified matches of items few enough to send to every executor."""
-    serving = reduce(lambda found, size: F.when(F.size("words") >= WINDOWS[size], size).otherwise(found), sizes[1:], F.lit(sizes[0]))
-    index = _by_block([_windows(items.where(serving == size).select("item_id", "words"), size, 1) for size in sizes]).select(
-        "window", "block", "value", "item_id", F.col("at").alias("item_at"), F.col("print").alias("item_print"))
+    index = _runs(items.select("item_id", "words")).select("run", "item_id", F.col("at").alias("item_at"))
     words = words_of(F.col("text"))
-    split = texts.select("key", words.alias("words"))
-    windows = _by_block([_windows(split, size, (size + 1) // 2) for size in sizes])
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    places = (windows.join(F.broadcast(index), ["window", "block", "value"]).where(near)
+    places = (_runs(texts.select("key", words.alias("words"))).join(F.broadcast(index), "run")
               .select("key", "item_id", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start_word"))
               .distinct().checkpoint())
     # Split before the join, each text once: above it, the planner would repeat the splitting for every use of the words.

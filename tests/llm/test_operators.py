@@ -111,6 +111,22 @@ def test_contamination_is_found_wherever_it_lies(spark):
     assert found == {(10 * i + k, i, k) for i in range(4) for k in range(1, 9)}
 
 
+def test_contamination_survives_changed_words_at_every_place(spark):
+    items = {n: prose(n, 70 + n).split() for n in (11, 24, 31, 47, 61)}
+    rows, want = [], set()
+    for n, words in items.items():
+        spots = [(i,) for i in range(n)] + [(i, j) for i in range(0, n, 3) for j in range(i + 1, n, 4)]
+        for changed in spots:
+            copy = ["changed" if i in changed else w for i, w in enumerate(words)]
+            a, b = ({" ".join(x[i:i + 5]) for i in range(n - 4)} for x in (words, copy))
+            if 2 * sum(map(len, a & b)) >= 0.8 * (sum(map(len, a)) + sum(map(len, b))):
+                want.add((len(rows), n))
+            rows.append((len(rows), f"{prose(len(rows) % 9 + 1, 7)} {' '.join(copy)} {prose(20, 8)}"))
+    got = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(n, " ".join(words)) for n, words in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want and len(want) > 150
+
+
 def test_personal_data_spans():
     # All invented for the test.
     text = "ann.b@mail.example.com 10.0.0.256 10.1.2.3 card 4539 1488 0343 6467 +1 (202) 555-0143 account: ZX-449-12 https://ex.org/a?b."
