@@ -1,14 +1,16 @@
 """Scoring text with an n-gram model whose orders are mixed by deleted interpolation.
 
-The model mixes three maximum-likelihood estimates: a class bigram, a unigram, and the
-mass of words never seen. Frequent words are classes of their own and all others share
-one, which bounds the table of pairs however large the corpus. A tenth of the training
-texts is set aside; expectation-maximisation finds the weights that make it likeliest
-under counts of the rest, one weight for each bucket of context frequency. The final
-counts cover all training texts.
-
-Counts of frequent words go to every executor: at most a million words can each make up
-a millionth of the corpus. Tokens of all other words find their counts in a join.
+The model mixes three estimates: the share of a word among those that followed the word
+before it, its share of all words, and the mass of words never seen. A tenth of the
+training texts is set aside; expectation-maximisation finds the weights that make it
+likeliest under counts of the rest, one weight for each bucket of context frequency.
+The final counts cover all training texts.
+
+All pairs of words are counted, in tables that Spark deals out. The log probability of a
+text is a sum of one term for each word and one for each pair that training holds, so a
+text needs no more than to find its words and pairs in those tables. Frequent words and
+pairs go to every executor instead: at most a million can each make up a millionth of
+the corpus.
 """
 
 from __future__ import annotations
@@ -25,11 +27,13 @@ from pyspark.sql import functions as F
 from tallyframe.session import ensure_checkpoint_dir
 
 from .common import type_of
-from .textbytes import FOLDED_CODES, NOT_BLANK, column_bytes, span_hashes, text_slices, word_spans
+from .textbytes import FOLDED_CODES, NOT_BLANK, column_bytes, mix, span_hashes, text_slices, word_spans
 
 COMMON_SHARE = 2.0 ** -20
-CLASS_SHARE = 2.0 ** -9
+#: Steps to a doubling by which held-out pairs are sorted when the weights are learnt.
+RATIO_STEPS = 16
 END = np.uint64(0)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,48 +44,73 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds) + 1), words
 
 
-@dataclass
-class Common:
-    """Frequent words by ascending hash, with their counts and classes (0: no class of its own)."""
-    words: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count, 0 if it isn't frequent, and its class."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        hit = self.words[at] == words
-        return np.where(hit, self.counts[at], 0), np.where(hit, self.classes[at], 0)
-
-
-def context_classes(row: np.ndarray, classes: np.ndarray, end_class: int) -> np.ndarray:
-    """The class before each token; a text starts after an end."""
-    before = np.roll(classes, 1)
-    before[np.flatnonzero(np.diff(row, prepend=-1))] = end_class
+def words_before(row: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The word before each token; a text starts after an end."""
+    before = np.roll(words, 1)
+    before[np.flatnonzero(np.diff(row, prepend=-1))] = END
     return before
 
 
-def interpolate(kept: np.ndarray, aside: np.ndarray, unseen: float, rounds: int = 50) -> np.ndarray:
-    """The bigram's weight for each context, learnt on the pairs set aside.
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(before + _STEP) * _STEP + words)
+
 
-    ``kept`` and ``aside`` count pairs of classes; ``unseen`` is the share of tokens set
-    aside whose word the kept texts lack, all of them in class 0. Contexts of similar
-    frequency, by powers of two, share a weight.
+@dataclass
+class Lookup:
+    """Values of frequent words or pairs, by ascending key."""
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        """From rows of key and value."""
+        keys, values = (c.to_numpy() for c in table.toArrow().columns)
+        keys = keys.astype(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's value, 0 if it isn't frequent."""
+        if not len(self.keys):
+            return np.zeros(len(keys), self.values.dtype)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], 0)
+
+
+def interpolate(bucket: np.ndarray, ratio: np.ndarray, tokens_aside: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """The pairs' weight for each bucket of contexts, learnt on the tokens set aside.
+
+    ``ratio`` tells how many times likelier the word before makes a token. The best
+    weights depend on nothing else, so tokens of like ratio are counted together.
     """
-    contexts = kept.sum(1)
-    bigram = kept / np.maximum(contexts, 1)[:, None]
-    unigram = kept.sum(0) / max(kept.sum(), 1)
-    held = aside.astype(float)
-    held[:, 0] *= 1 - min(unseen * held.sum() / max(held[:, 0].sum(), 1), 1)
-    bucket = np.log2(contexts + 1).astype(int)
-    weight = np.full(bucket.max() + 1, 0.5)
+    weight = np.full(64, 0.5)
     for _ in range(rounds):
-        mine = weight[bucket][:, None] * bigram
-        share = mine / np.maximum(mine + (1 - weight[bucket])[:, None] * unigram, 1e-300)
-        weight = (np.bincount(bucket, (held * share).sum(1), len(weight)) + 0.5) / (np.bincount(bucket, held.sum(1), len(weight)) + 1)
-    return weight[bucket]
+        mine = weight[bucket] * ratio
+        share = mine / (mine + 1 - weight[bucket])
+        weight = (np.bincount(bucket, tokens_aside * share, 64) + 0.5) / (np.bincount(bucket, tokens_aside, 64) + 1)
+    return weight
+
+
+def _with_word_counts(pairs: DataFrame, counts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Pairs with both words' counts (before_n, before_kept, word_n, word_kept)."""
+    def named(table: DataFrame, side: str) -> DataFrame:
+        return table.select(F.col("word").alias(f"{side}_key"), F.col("n").alias(f"{side}_n"), F.col("kept").alias(f"{side}_kept"))
+
+    found = pairs
+    for side in ("before", "word"):
+        found = found.join(F.broadcast(named(frequent, side)), F.col(side) == F.col(f"{side}_key"), "left").drop(f"{side}_key")
+    rest = found.where("before_n is null or word_n is null")
+    for side in ("before", "word"):
+        # Pairs whose word is known already are spread by their own key, which no word has.
+        rest = rest.withColumn("key", F.when(F.col(f"{side}_n").isNull(), F.col(side)).otherwise(F.col("pair")))
+        rest = rest.join(named(counts, "c"), F.col("key") == F.col("c_key"), "left").withColumns(
+            {f"{side}_{c}": F.coalesce(f"{side}_{c}", f"c_{c}") for c in ("n", "kept")}).drop("key", "c_key", "c_n", "c_kept")
+    return found.where("before_n is not null and word_n is not null").unionByName(rest)
+
+
+def _bucket(count: Column) -> Column:
+    """Contexts of similar frequency, by powers of two."""
+    return F.floor(F.log2(count + F.lit(1))).cast("int")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,80 +139,86 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words"),
                        F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"),
                        F.coalesce(F.sum(F.when(F.col("kept") == 0, F.col("n"))), F.lit(0)).alias("unseen")).first()
-    n, aside_tokens = total["n"], total["n"] - total["kept"]
-    frequent = counts.where(F.col("n") >= n * COMMON_SHARE).select("word", "n").toPandas()
-    words, numbers = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    order = np.argsort(words)
-    own = numbers[order] >= n * CLASS_SHARE
-    own |= words[order] == END
-    common = Common(words[order], numbers[order], np.where(own, np.cumsum(own), 0))
-    size = int(own.sum()) + 1
-    end_class = int(common.find(np.array([END]))[1][0])
-    known = docs.sparkSession.sparkContext.broadcast(common)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, size * size), dtype=np.int64)
-        for part in text_slices(batches):
-            row, found = tokens(part.column("text"))
-            classes = known.value.find(found)[1]
-            pair = context_classes(row, classes, end_class) * size + classes
+    n, kept, aside_tokens = total["n"], total["kept"], total["n"] - total["kept"]
+    frequent = counts.where(F.col("n") >= n * COMMON_SHARE)
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, 16 << 20):
+            row, words = tokens(part.column("text"))
+            before = words_before(row, words)
+            found, first, where = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
             aside = part.column("aside").to_numpy(zero_copy_only=False)[row]
-            for i, chosen in enumerate((~aside, aside)):
-                table[i] += np.bincount(pair[chosen], minlength=size * size)
-        some = np.flatnonzero(table.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(table[0][some]), pa.array(table[1][some])], ["pair", "kept", "aside"])
-
-    seen = (training.mapInArrow(pairs, "pair bigint, kept bigint, aside bigint").groupBy("pair")
-            .agg(F.sum("kept").alias("kept"), F.sum("aside").alias("aside")).toPandas())
-    kept, aside = np.zeros(size * size), np.zeros(size * size)
-    kept[seen["pair"].to_numpy(np.int64)], aside[seen["pair"].to_numpy(np.int64)] = seen["kept"], seen["aside"]
-    kept, aside = kept.reshape(size, size), aside.reshape(size, size)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x.view(np.int64)) for x in (found, before[first], words[first])), pa.array(np.bincount(where, minlength=len(found))),
+                 pa.array(np.bincount(where, ~aside, len(found)).astype(np.int64))], ["pair", "before", "word", "n", "kept"])
+
+    pairs = (training.mapInArrow(count_pairs, "pair bigint, before bigint, word bigint, n bigint, kept bigint").groupBy("pair")
+             .agg(F.max("before").alias("before"), F.max("word").alias("word"), F.sum("n").alias("n"), F.sum("kept").alias("kept"))
+             .checkpoint())
     new = (total["unseen"] + 0.5) / (aside_tokens + 1)
-    weight = interpolate(kept, aside, total["unseen"] / max(aside_tokens, 1))
-    both = kept + aside
-    # A known word's probability is its count times a factor that the two classes fix.
-    in_class = np.maximum(both.sum(0), 1)
-    factor = weight[:, None] * both / np.maximum(both.sum(1), 1)[:, None] / in_class + (1 - weight)[:, None] / max(n, 1)
-    unused = both.sum(1) == 0
-    factor[unused] = 1 / max(n, 1)
-    factors = docs.sparkSession.sparkContext.broadcast(np.log10((1 - new) * factor))
-    log_new, whole = float(np.log10(new)), n + 0.5 * (total["words"] + 1)
+    by_word = F.when(F.col("word_kept") > 0, F.col("word_kept") * ((1 - new) / max(kept, 1))).otherwise(new)
+    ratio = F.col("kept") / F.col("before_kept") / by_word
+    aside = (_with_word_counts(pairs.where("n > kept"), counts, frequent).where("before_kept > 0")
+             .groupBy(_bucket(F.col("before_kept")).alias("bucket"),
+                      F.when(F.col("kept") > 0, F.round(F.log2(ratio) * RATIO_STEPS)).alias("step"))
+             .agg(F.sum(F.col("n") - F.col("kept")).alias("n")).toPandas())
+    weight = interpolate(aside["bucket"].to_numpy(np.int64), np.exp2(aside["step"].to_numpy(float) / RATIO_STEPS, where=aside["step"].notna().to_numpy(),
+                                                                    out=np.zeros(len(aside))), aside["n"].to_numpy(float))
+    weights = F.array(*(F.lit(float(w)) for w in weight))
+    # What a pair adds to the terms of its words.
+    mine = F.get(weights, _bucket(F.col("before_n")))
+    gain = F.log10(1 + mine / (1 - mine) * F.col("n") / F.col("before_n") / F.col("word_n") * (n / (1 - new)))
+
+    def gains(of: DataFrame) -> DataFrame:
+        return _with_word_counts(of, counts, frequent).select(F.col("pair").alias("key"), gain.alias("gain"))
+
+    often = F.col("n") >= n * COMMON_SHARE
+    context = docs.sparkSession.sparkContext
+    known = context.broadcast(Lookup.of(frequent.select("word", "n")))
+    known_pairs = context.broadcast(Lookup.of(gains(pairs.where(often))))
+    log_new, log_known, whole = float(np.log10(new)), float(np.log10((1 - new) / max(n, 1))), n + 0.5 * (total["words"] + 1)
+    log_rest = np.log10(1 - weight)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
         for part in text_slices(batches):
             row, found = tokens(part.column("text"))
-            number, classes = known.value.find(found)
-            fixed = factors.value[context_classes(row, classes, end_class), classes]
+            number = known.value.find(found)
             hit = number > 0
+            pair = pair_keys(words_before(row, found), found)
+            added = known_pairs.value.find(pair)
             ids = part.column("doc_id")
-
-            def out(of: np.ndarray, word: pa.Array, n_tokens: np.ndarray, model: np.ndarray, base: np.ndarray) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(first + of), ids.take(pa.array(of)), word, pa.array(n_tokens), pa.array(model), pa.array(base)],
-                    ["row", "doc_id", "word", "n", "model", "base"])
-
-            every = np.arange(part.num_rows)
-            yield out(every, pa.nulls(part.num_rows, pa.int64()), np.bincount(row[hit], minlength=part.num_rows),
-                      np.bincount(row[hit], fixed[hit] + np.log10(number[hit]), part.num_rows),
-                      np.bincount(row[hit], np.log10((number[hit] + 0.5) / whole), part.num_rows))
-            rare = np.flatnonzero(~hit)
-            rare = rare[np.lexsort((found[rare], row[rare]))]
-            new_one = np.ones(len(rare), dtype=bool)
-            new_one[1:] = (np.diff(row[rare]) != 0) | (found[rare][1:] != found[rare][:-1])
-            at = np.flatnonzero(new_one)
-            yield out(row[rare][at], pa.array(found[rare][at].view(np.int64)), np.diff(np.append(at, len(rare))),
-                      np.add.reduceat(fixed[rare], at) if len(at) else np.zeros(0), np.zeros(len(at)))
+            # A text has as many ends as starts, so each word's term as a context can stand with the word itself.
+            own = np.log10(number[hit]) + log_known + log_rest[np.log2(number[hit] + 1).astype(int)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(first + np.arange(part.num_rows)), ids, pa.nulls(part.num_rows, pa.int64()), pa.array(np.bincount(row[hit], minlength=part.num_rows)),
+                 pa.array((np.bincount(row[hit], own, part.num_rows) + np.bincount(row, added, part.num_rows)).astype(float)),
+                 pa.array(np.bincount(row[hit], np.log10((number[hit] + 0.5) / whole), part.num_rows).astype(float))], names)
+            for keys, rare in ((found, ~hit), (pair, added == 0)):
+                rare = np.flatnonzero(rare)
+                rare = rare[np.lexsort((keys[rare], row[rare]))]
+                new_one = np.ones(len(rare), dtype=bool)
+                new_one[1:] = (np.diff(row[rare]) != 0) | (keys[rare][1:] != keys[rare][:-1])
+                at = np.flatnonzero(new_one)
+                times = np.diff(np.append(at, len(rare)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first + row[rare][at]), pa.nulls(len(at), ids.type), pa.array(keys[rare][at].view(np.int64)),
+                     pa.array(times if keys is found else -times), pa.nulls(len(at), pa.float64()), pa.nulls(len(at), pa.float64())], names)
             first += part.num_rows
 
+    # Of rare words and pairs a part holds the key and how often the text has it, for pairs as a negative number.
+    names = ["row", "doc_id", "key", "n", "model", "base"]
     kind = type_of(rows, "doc_id")
-    parts = rows.mapInArrow(score, f"row bigint, doc_id {kind}, word bigint, n bigint, model double, base double")
-    joined = parts.join(counts.select("word", F.col("n").alias("c")), "word", "left")
+    parts = rows.mapInArrow(score, f"row bigint, doc_id {kind}, key bigint, n bigint, model double, base double")
+    table = (counts.where(F.col("n") < n * COMMON_SHARE).select(F.col("word").alias("key"), F.col("n").alias("c"), F.lit(None).cast("double").alias("gain"))
+             .unionByName(gains(pairs.where(~often)).withColumn("c", F.lit(None).cast("bigint"))))
     c = F.coalesce("c", F.lit(0))
-    return joined.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("word").isNull() | (c > 0), F.col("n")).otherwise(0)).alias("n_known"),
+    whole_text, word = F.col("key").isNull(), F.col("n") > 0
+    own = F.when(c > 0, F.log10(F.greatest(c, F.lit(1))) + log_known + F.log10(1 - F.get(weights, _bucket(c)))).otherwise(log_new)
+    return parts.join(table, "key", "left").groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum(F.when(whole_text | word, F.col("n")).otherwise(0)).alias("n_tokens"),
+        F.sum(F.when(whole_text | (word & (c > 0)), F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
-        F.sum(F.when(F.col("word").isNull(), F.col("base")).otherwise(F.col("n") * F.log10((c + 0.5) / whole))).alias("base_score"),
-        F.sum(F.when(F.col("word").isNull(), F.col("model")).when(c > 0, F.col("n") * F.log10(F.greatest(c, F.lit(1))) + F.col("model"))
-              .otherwise(F.col("n") * log_new)).alias("score")).drop("row")
+        F.sum(F.when(whole_text, F.col("base")).when(word, F.col("n") * F.log10((c + 0.5) / whole)).otherwise(0)).alias("base_score"),
+        F.sum(F.when(whole_text, F.col("model")).when(word, F.col("n") * own)
+              .otherwise(-F.col("n") * F.coalesce("gain", F.lit(0)))).alias("score")).drop("row")

@@ -172,6 +172,19 @@ def test_language_model_scores(spark):
     assert len(got) == len(texts) and got[0]["train_tokens"] == len(training)
 
 
+@pytest.mark.parametrize("common_share", [0, 0.01, 2])
+def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch, common_share):
+    # Every word is rarer than one in 512, and each is always followed by the same one. Counts come from joins, too.
+    monkeypatch.setattr(language_model, "COMMON_SHARE", common_share)
+    rng, words = random.Random(1), [f"w{i}" for i in range(1200)]
+    texts = [" ".join(words[(start + i) % 1200] for i in range(60)) for start in (rng.randrange(1200) for _ in range(400))]
+    shuffled = texts[0].split()
+    rng.shuffle(shuffled)
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(shuffled)])), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id").between(1, 399)).collect()}
+    assert got[0] / 61 > -0.5 and got[400] / 61 < -3
+
+
 def test_links_across_groups_match_brute_force(spark, monkeypatch):
     # Copies with up to 20 changed words each: many pairs lie just above or just below the least similarity.
     monkeypatch.setattr(weighted_minhash, "BLOCK", 20_000)
