@@ -7,6 +7,7 @@ n-grams with the insult, and so its vectors.
 
 Embeddings live in a fixed number of hashed rows. In the average, a row counts by how
 differently often the two classes hold it, so that everyday words don't drown the rest.
+No row is left out for being rare: an insult of a few toxic documents tells them apart.
 After training, a row's effect on the decision is one number; only those are sent to
 the executors.
 """
@@ -29,10 +30,8 @@ BUCKETS = 1 << 17
 #: Most labelled documents to learn from, and the longest text among them in bytes.
 SAMPLE_ROWS = 6000
 SAMPLE_TEXT_BYTES = 65_536
-#: Share of the sampled documents that must hold a feature for it to count.
-MIN_SHARE = 0.015
-#: Added to a feature's share of each class, so that rare ones don't look telling by chance.
-SMOOTH = 0.02
+#: Documents added to each feature, shared out like the classes, so that rare ones don't look telling by chance.
+SMOOTH = 30
 FALSE_ALARM = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,6 +84,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
+def telling(holding: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The weight of each feature: how differently often the classes hold it, less one standard error.
+
+    ``holding`` counts each class's documents with a feature, ``sizes`` all of them.
+    """
+    sizes = np.maximum(sizes, 1)
+    added = (SMOOTH * sizes / sizes.sum())[:, None]
+    held = holding + added
+    difference = np.abs(np.log(held[1] / added[1]) - np.log(held[0] / added[0]))
+    return np.maximum(difference - np.sqrt((1 / held).sum(0)), 0) ** 2
+
+
 def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, batch: int = 64, rate: float = 0.1,
         scale: float = 30.0, seed: int = 1) -> ToxicityModel:
     """Train embeddings and softmax jointly by mini-batches with AdaGrad steps.
@@ -99,10 +110,7 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, ba
         documents.append((bucket.astype(np.int32), counts.astype(np.int32)))
         holding[label, bucket] += 1
     seen = holding.sum(0)
-    share_seen = seen / max(len(texts), 1)
-    among = [holding[c] / max((toxic == c).sum(), 1) for c in (0, 1)]
-    telling = np.log((among[1] + SMOOTH) / (among[0] + SMOOTH)) ** 2
-    weights = np.where(share_seen >= MIN_SHARE, telling, 0)
+    weights = telling(holding, np.bincount(toxic, minlength=2))
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, dims))
     layer, bias = rng.normal(0, 0.5, (dims, 2)), np.zeros(2)

@@ -101,6 +101,18 @@ def test_toxicity_learns_and_knows_misspellings():
     assert scores[0] < 0.5 < scores[1] and all(0 <= s <= 1 for s in scores)
 
 
+@pytest.mark.parametrize("insults, each, clean", [(1, 12, 1188), (12, 8, 900)])
+def test_toxicity_learns_from_few_toxic_documents(insults, each, clean):
+    # One text in a hundred is toxic, or each insult is in fewer than one in a hundred. The insults are made up.
+    rng = random.Random(2)
+    words = ["".join(rng.choice("fghjkpqvwxyz") for _ in range(9)) for _ in range(insults)]
+    texts = [prose(60, s) for s in range(clean)] + [
+        f"{prose(30, 2000 + i)} {words[i % insults]} {prose(30, 4000 + i)}" for i in range(insults * each)]
+    model = toxicity.fit(texts, np.array([0] * clean + [1] * insults * each))
+    toxic = model.scores(pd.Series([f"{prose(30, 5000 + i)} {w}s {prose(30, 6000 + i)}" for i, w in enumerate(words)]))
+    assert toxic.min() > model.scores(pd.Series([prose(60, s) for s in range(7000, 7050)])).max() and toxic.min() > 0.5
+
+
 def test_contamination_is_found_wherever_it_lies(spark):
     items = [(i, prose(n, 50 + i)) for i, n in enumerate((6, 14, 30, 60))] + [(9, None), (10, "too short")]
     rows = [(10 * i + k, f"{prose(k, 7)} {t.upper()}. {prose(20, 8)}") for i, t in items[:4] for k in range(1, 9)]
