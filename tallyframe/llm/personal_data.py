@@ -35,6 +35,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"(?:https?|ftp)://[^\s<>\"'`]*[^\s<>\"'`.,;:!?)\]}]", re.IGNORECASE)
 _ACCOUNT = re.compile(r"""(?:\s?(?:number|no\.?|id))?\s{0,3}[:=#]\s{0,3}["']?(?P<value>[A-Za-z0-9][A-Za-z0-9._/+-]{4,}[A-Za-z0-9])""",
                       re.IGNORECASE)
+#: What may stand between a cue and an identifier that is checked by itself.
+_LEAD = re.compile(r"""\.?(?:\s?(?:number|no\.?|id))?(?:\s{0,3}[:=#]\s{0,3}|\s{1,3})["']?""", re.IGNORECASE)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_GROUPS = re.compile(r"[0-9]{2,6}(?: [0-9]{2,6})+(?![A-Za-z0-9])")
+_NUMBER = re.compile(r"[A-Za-z]{0,3}[0-9]{6,20}(?![A-Za-z0-9])")
 _LOOK_BACK = 256
 
 Span = tuple[int, int]
@@ -72,6 +77,36 @@ def _valid_phone(found: str) -> bool:
     return 9 <= sum(c.isdigit() for c in found) <= 15
 
 
+def _valid_iban(found: str) -> bool:
+    solid = found.replace(" ", "")
+    return len(solid) >= 15 and int("".join(str(int(c, 36)) for c in solid[4:] + solid[:4])) % 97 == 1
+
+
+def _account(text: str, at: int) -> Span | None:
+    """The identifier after a cue that ends at ``at``.
+
+    After a colon or the like any solid value will do. Values in groups, and those after
+    a plain blank, must have the checksum of a bank account or the length of a number.
+    """
+    lead = _LEAD.match(text, at)
+    if lead:
+        start = lead.end()
+        found = _IBAN.match(text, start)
+        value = found.group() if found else ""
+        while value:  # capitals after the account may have been taken for a part of it
+            if _valid_iban(value):
+                return start, start + len(value)
+            value = value.rpartition(" ")[0]
+        found = _GROUPS.match(text, start)
+        if found and 8 <= sum(c.isdigit() for c in found.group()) <= 20:
+            return found.span()
+    found = _ACCOUNT.match(text, at)
+    if found:
+        return found.span("value")
+    found = _NUMBER.match(text, lead.end()) if lead else None
+    return found.span() if found else None
+
+
 @functools.lru_cache(maxsize=1)
 def _anchors():
     import ahocorasick
@@ -129,9 +164,7 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
         elif anchor == "scheme" and at >= free["url"]:
             take("url", match(_URL, at))
         elif anchor == "cue" and at >= free["account"] and not (at and text[at - 1].isalnum()):
-            found = _ACCOUNT.match(text, end + 1)
-            if found:
-                take("account", found.span("value"), lambda value: any(c.isdigit() for c in value))
+            take("account", _account(text, end + 1), lambda value: any(c.isdigit() for c in value))
     order = {kind: i for i, kind in enumerate(KINDS)}
     return sorted(spans, key=lambda s: (s[0], order[s[1]]))
 

@@ -148,6 +148,15 @@ def test_personal_data_spans():
     assert personal_data.mask_text("to a@b.cd now") == "to <EMAIL> now" and personal_data.find_spans("") == []
 
 
+@pytest.mark.parametrize("text, account", [
+    # All invented for the test, or the usual example of a bank account.
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC X", "DE89 3704 0044 0532 0130 00"), ("iban DE89370400440532013000.", "DE89370400440532013000"),
+    ("my account number 12345678, thanks", "12345678"), ("Account no. 1234 5678 90", "1234 5678 90"), ("passport AB1234567", "AB1234567"),
+    ("account: ZX-449-12", "ZX-449-12"), ("on account of 12345678 people", None), ("account 12 days", None), ("the token economy", None)])
+def test_accounts_in_groups_and_after_a_blank(text, account):
+    assert [text[start:end] for start, kind, end in personal_data.find_spans(text) if kind == "account"] == [account] * (account is not None)
+
+
 def test_appending_a_shard_moves_rows_into_it_only(docs):
     rows = sharding.shard_documents(docs, 4).collect()
     assert len(rows) == docs.count() and all(r["grown_shard"] in (r["shard"], 4) for r in rows)
