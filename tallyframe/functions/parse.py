@@ -48,6 +48,11 @@ def strict_date(c: Column) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def utc_timestamp(digits: Column) -> Column:
+    """A valid UTC time written ``yyyyMMddHHmmss``, whatever the session's time zone, else NULL."""
+    return F.when(digits.rlike(r"^[0-9]{14}\z"), F.try_to_timestamp(F.concat(digits, F.lit("+0000")), F.lit("yyyyMMddHHmmssxx")))
+
+
 def empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 

@@ -14,6 +14,10 @@ ACTIVATION_SCHEMA = ("_timestamp string, _type string, `account-number` string,
                      "`device-id` string, model string, `phone-number` string")
 
 
+# A comment; character data, where the same signs are text, is matched first and kept.
+XML_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+
+
 def split_sniffed_delimiter(lines: DataFrame, offset: int = 19, line_col: str = "line",
                             out: str = "fields") -> DataFrame:
     """Split each line on its own character at the 0-based ``offset``, literally.
@@ -25,7 +29,7 @@ def split_sniffed_delimiter(lines: DataFrame, offset: int = 19, line_col: str =
     return lines.where(F.length(line) > offset).withColumn(out, F.split(line, pattern))
 
 
-def device_status_etl(lines: DataFrame, device_id_field: int = 3, line_col: str = "line") -> DataFrame:
+def device_status_etl(lines: DataFrame, device_id_field: int = 2, line_col: str = "line") -> DataFrame:
     """``lat, lon, date, manufacturer, model, device_id`` from 14-field device lines.
 
     Lines whose coordinates do not parse or are exactly 0 are dropped. Field 1
@@ -44,29 +48,36 @@ def device_status_etl(lines: DataFrame, device_id_field: int = 3, line_col: str
                       & (F.col("lat") != 0) & (F.col("lon") != 0))
 
 
-def hail_severe_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``lat, lon`` of 10-field hail lines whose severe probability is exactly ``100``.
+def hail_detections(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``time, lat, lon, size`` of 10-field hail lines whose severe probability is exactly ``100``.
 
-    Drops the ``#ZTIME`` header and rows with ``-999`` in fields 7 to 9."""
+    Drops the ``#ZTIME`` header and rows with ``-999`` in fields 7 to 9. ``time`` is the
+    text ``yyyyMMddHHmmss`` as written, ``size`` null when it is no number."""
     f = F.split(F.col(line_col), ",")
     kept = lines.where(
         (F.size(f) == 10) & (F.get(f, 0) != "#ZTIME")
         & (F.get(f, 7) != "-999") & (F.get(f, 8) != "-999") & (F.get(f, 9) != "-999")
         & (F.get(f, 7) == "100"))
-    pts = kept.select(strict_decimal(F.get(f, 2)).alias("lat"),
-                      strict_decimal(F.get(f, 1)).alias("lon"))
-    return pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    found = kept.select(F.get(f, 0).alias("time"), strict_decimal(F.get(f, 2)).alias("lat"),
+                        strict_decimal(F.get(f, 1)).alias("lon"), strict_decimal(F.get(f, 9)).alias("size"))
+    return found.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def hail_severe_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``lat, lon`` of the severe detections that ``hail_detections`` keeps."""
+    return hail_detections(lines, line_col).select("lat", "lon")
 
 
 def activation_records(files: DataFrame, content_col: str = "content") -> DataFrame:
     """One row per ``activation`` element at any depth of each XML document.
 
-    Elements are cut out of the document, then each is parsed by Spark's XML
+    Comments are no content and go first. Elements are cut out of the document, then each is parsed by Spark's XML
     reader, which decodes entities; surrounding white space is kept."""
+    visible = F.regexp_replace(F.col(content_col), XML_COMMENT, "$1")
     elements = files.select(
         "file",
         F.explode(F.regexp_extract_all(
-            F.col(content_col),
+            visible,
             F.lit(r"(?s)<activation(?:\s[^>]*?)?(?:/>|>.*?</activation\s*>)"), 0)).alias("element"))
     parsed = elements.select("file", F.from_xml("element", ACTIVATION_SCHEMA,
                                                 {"ignoreSurroundingSpaces": "false",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geo
+from ..functions.parse import strict_decimal
 from ..session import ensure_checkpoint_dir
 
 MAX_CENTROIDS = 10_000
@@ -35,14 +36,6 @@ def nearest_of(arr: Column, lat: Column, lon: Column, measure: str) -> Column:
         c["cluster_id"].alias("cluster_id"))))
 
 
-def collect_centroids(centroids: DataFrame) -> list[tuple[int, float, float]]:
-    """A centroid table ``cluster_id, lat, lon`` as a driver-side list, size-checked."""
-    rows = centroids.select("cluster_id", "lat", "lon").limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
-    return [(r[0], r[1], r[2]) for r in rows]
-
-
 def nearest_centroid(points: DataFrame, centroids: list[tuple[int, float, float]],
                      measure: str = "great_circle") -> DataFrame:
     """Adds ``cluster_id`` and ``distance`` of each point's nearest centroid."""
@@ -66,7 +59,7 @@ def parse_points(lines: DataFrame, layout: str = "comma", line_col: str = "line"
     sep, n = POINT_LAYOUTS[layout]
     f = F.split(F.col(line_col), "\\Q" + sep + "\\E")
     rows = lines if n is None else lines.where(F.size(f) == n)
-    pts = rows.select(F.get(f, 0).try_cast("double").alias("lat"), F.get(f, 1).try_cast("double").alias("lon"))
+    pts = rows.select(strict_decimal(F.get(f, 0)).alias("lat"), strict_decimal(F.get(f, 1)).alias("lon"))
     return pts.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 

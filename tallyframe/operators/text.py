@@ -3,15 +3,15 @@
 Keyed lines are ``(file, line_key, text)``: a work's lines split at their first
 tab. Every count aggregates partially before its shuffle, so a word that makes
 up a large share of the corpus is combined map-side and never piles up rows in
-one task. Lexicons are small side tables joined by broadcast after a size check.
+one task. Lexicons are small side tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parse import base_name
+from ..functions.parse import base_name, strict_decimal
 from ..functions.text import line_key, line_text, pair_pieces, shifted_pairs, tokens, window_pairs, with_previous
 
 POSITIVE, NEGATIVE, NEUTRAL = 0, 1, 2
@@ -56,15 +56,13 @@ def parse_lexicon(lexicon_lines: DataFrame, file_name: str) -> DataFrame:
 
 
 def parse_modifiers(lexicon_lines: DataFrame, file_name: str = "modifiers.txt") -> DataFrame:
-    """``word, weight`` from ``word<TAB>weight`` lines; a repeated word keeps its last line."""
-    rows = (lexicon_lines.where(base_name(F.col("file")) == file_name)
-                         .withColumn("__order", F.monotonically_increasing_id())
-                         .where(~F.col("line").startswith(";"))
-                         .select(F.get(F.split("line", "\t", 2), 0).alias("word"),
-                                 F.get(F.split("line", "\t", 2), 1).try_cast("double").alias("weight"),
-                                 "__order")
+    """``word, weight`` from ``word<TAB>weight`` lines with a finite decimal weight; a repeated
+    word keeps its greatest, so the order of the lines does not matter."""
+    fields = F.split("line", "\t", 2)
+    rows = (lexicon_lines.where((base_name(F.col("file")) == file_name) & ~F.col("line").startswith(";"))
+                         .select(F.get(fields, 0).alias("word"), strict_decimal(F.get(fields, 1)).alias("weight"))
                          .where(F.col("weight").isNotNull()))
-    return rows.groupBy("word").agg(F.max_by("weight", "__order").alias("weight"))
+    return rows.groupBy("word").agg(F.max("weight").alias("weight"))
 
 
 def word_classes(positive: DataFrame, negative: DataFrame) -> DataFrame:
@@ -81,8 +79,7 @@ def sentiment_name(class_id: Column) -> Column:
 
 def classify_words(words: DataFrame, classes: DataFrame) -> DataFrame:
     """Adds ``class_id`` (2 when on neither list) and ``sentiment`` to a table with ``word``."""
-    small = classes
-    joined = words.join(small, "word", "left")
+    joined = words.join(classes, "word", "left")
     class_id = F.coalesce(F.col("class_id"), F.lit(NEUTRAL))
     return (joined.withColumn("class_id", class_id.cast("int"))
                   .withColumn("sentiment", sentiment_name(F.col("class_id"))))
@@ -159,14 +156,51 @@ def sentiment_with_modifiers(keyed: DataFrame, classes: DataFrame, modifiers: Da
         "file", F.coalesce(F.col("score"), F.lit(0.0)).cast("double").alias("score"))
 
 
-def word_pair_counts(keyed: DataFrame) -> DataFrame:
-    """``word1, word2, n``: ordered adjacent pieces within a line (leading empty piece kept)."""
-    pieces = keyed.select(pair_pieces(F.col("text")).alias("pieces"))
-    pairs = pieces.select(F.explode(shifted_pairs(F.col("pieces"), 1)).alias("p"))
+def word_pair_counts(keyed: DataFrame, keep_leading_empty: bool = True) -> DataFrame:
+    """``word1, word2, n``: ordered adjacent pieces within a line.
+
+    A text that begins with a separator begins with an empty piece, which pairs with
+    the first word; ``keep_leading_empty=False`` counts pairs of words only."""
+    pieces = pair_pieces(F.col("text")) if keep_leading_empty else tokens(F.col("text"))
+    pairs = keyed.select(pieces.alias("pieces")).select(F.explode(shifted_pairs(F.col("pieces"), 1)).alias("p"))
     return pairs.groupBy(F.col("p.word1").alias("word1"), F.col("p.word2").alias("word2")) \
                 .agg(F.count(F.lit(1)).alias("n"))
 
 
+def next_words(pairs: DataFrame) -> DataFrame:
+    """``word1, word2, n, probability, lift`` of counted word pairs.
+
+    ``probability`` is the share of ``word2`` among the words that follow ``word1``; ``lift``
+    says how many times above the share of ``word2`` among all following words that is.
+    The totals of either word are small sums over the counted pairs, not over the text."""
+    first = pairs.groupBy("word1").agg(F.sum("n").alias("n1"))
+    second = pairs.groupBy("word2").agg(F.sum("n").alias("n2"))
+    total = pairs.agg(F.sum("n")).scalar()
+    known = pairs.join(first, "word1").join(second, "word2")
+    probability = F.col("n") / F.col("n1")
+    return known.select("word1", "word2", "n", probability.alias("probability"),
+                        (probability / (F.col("n2") / total)).alias("lift"))
+
+
+def work_keywords(keyed: DataFrame, n: int = 10) -> DataFrame:
+    """``file, rank, word, n, weight``: the words that tell each work from the others.
+
+    A word weighs its occurrences in the work times the logarithm of works per work that
+    holds it, rounded to six decimals; equal weights rank bytewise. The ranking keeps ``n``
+    rows per work and partition before its shuffle."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    counts = (keyed.select("file", F.explode(tokens(F.col("text"))).alias("word"))
+                   .groupBy("file", "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    works = counts.agg(F.count_distinct("file")).scalar()
+    weight = F.round(F.col("n") * F.log(works / F.col("holding")), 6)
+    weighed = counts.join(spread, "word").select("file", "word", "n", weight.alias("weight"))
+    best = Window.partitionBy("file").orderBy(F.col("weight").desc(), "word")
+    return (weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+                   .select("file", F.col("rank").cast("int").alias("rank"), "word", "n", "weight"))
+
+
 def word_window_counts(keyed: DataFrame, distance: int = 3) -> DataFrame:
     """``word1, word2, n``: ordered token pairs at most ``distance`` positions apart in a line."""
     if distance < 1:

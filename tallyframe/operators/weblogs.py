@@ -17,13 +17,14 @@ from ..functions.parse import first_ipv4, space_field, strict_int
 HLL_LG_K = 14
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``ip, host, user_id, ts, path, status, size``; one row per input line."""
+def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``ip, host, user_id, ts, path, status, size``; one row per input line, after the columns in ``keep``."""
     line = F.col(line_col)
     fields = F.split(line, " ", 8)
     stamp = F.regexp_extract(line, r"\[([^\]]*)\]", 1)
     after_request = r'^[^"]*"[^"]*"\s*(\S+)(?:\s+(\S+))?'
     return lines.select(
+        *keep,
         first_ipv4(line).alias("ip"),
         F.get(fields, 0).alias("host"),
         F.get(fields, 2).alias("user_id"),
@@ -131,3 +132,16 @@ def late_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "file", "line", "request_day", "file_day",
         F.datediff("file_day", "request_day").alias("days_late"))
     return out.where(F.col("days_late") > 0)
+
+
+def server_traffic(lines: DataFrame) -> DataFrame:
+    """``server, hour, n_requests, n_errors, bytes`` of ``(file, line)`` rows.
+
+    The server is the folder that holds the log file, the hour the UTC hour of the request,
+    null for lines without a readable time; errors are answers with status 400 or above."""
+    log = parse_access_log(lines, keep=("file",))
+    folder = F.regexp_extract("file", r"([^/]+)/[^/]*$", 1)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    return log.groupBy(F.when(folder != "", folder).alias("server"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.coalesce(F.col("status") >= 400, F.lit(False))).alias("n_errors"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import etl
+from ..functions.parse import utc_timestamp
+from ..operators import etl, storms, visits
 from ..session import fresh_path
 from ..sources import sinks
 from .common import table, write_lines
@@ -57,3 +58,16 @@ def account_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """``account-number:model`` per activation, written as text lines."""
     lines = etl.account_models(parse_activations(spark, base_dir))
     return write_lines(spark, lines, "account_models", "account_model")
+
+
+def hail_storms_job(spark: SparkSession, base_dir: str, max_km: float = 50.0, max_minutes: int = 60) -> DataFrame:
+    """Severe hail detections joined into storms, with duration, centre and largest hail size."""
+    found = etl.hail_detections(table(spark, base_dir, "hail_lines"))
+    return storms.storms(found.select(utc_timestamp(F.col("time")).alias("ts"), "lat", "lon", "size"), max_km, max_minutes)
+
+
+def device_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each device was seen, how often it reported and how far it moved."""
+    written = F.col("date")
+    digits = F.when(written.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.regexp_replace(written, "[-:]", ""))
+    return visits.tracks(device_status_etl(spark, base_dir).select("device_id", utc_timestamp(digits).alias("ts"), "lat", "lon"))

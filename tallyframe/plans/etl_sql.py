@@ -6,7 +6,7 @@ WITH s AS (
   SELECT string_split(line, substr(line, 20, 1)) AS f FROM device_lines WHERE length(line) >= 20),
 t AS (
   SELECT TRY_CAST(f[13] AS DOUBLE) AS lat, TRY_CAST(f[14] AS DOUBLE) AS lon, f[1] AS date,
-         string_split(f[2], ' ') AS name, f[4] AS device_id
+         string_split(f[2], ' ') AS name, f[3] AS device_id
   FROM s WHERE len(f) = 14)
 SELECT lat, lon, date, name[1] AS manufacturer, coalesce(name[2], '') AS model, device_id
 FROM t WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0
@@ -91,7 +91,7 @@ def _child(name: str) -> str:
 
 ACTIVATIONS_CTE = rf"""
 elements AS (
-  SELECT file, unnest(regexp_extract_all(content,
+  SELECT file, unnest(regexp_extract_all(regexp_replace(content, '(?s)<!--.*?-->', '', 'g'),
            '(?s)<activation(?:\s[^>]*)?(?:/>|>.*?</activation\s*>)')) AS e
   FROM activation_xml),
 records AS (
@@ -118,3 +118,16 @@ WITH {ACTIVATIONS_CTE}
 SELECT account_number || ':' || model AS account_model FROM records
 WHERE account_number IS NOT NULL AND model IS NOT NULL
 """
+
+DEVICE_TRACKS = f"""
+WITH cleaned AS ({DEVICE_STATUS}),
+reports AS (
+  SELECT DISTINCT device_id, try_strptime(date, '%Y-%m-%d:%H:%M:%S') AS ts, lat, lon FROM cleaned
+  WHERE try_strptime(date, '%Y-%m-%d:%H:%M:%S') IS NOT NULL),
+steps AS (
+  SELECT *, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0 FROM reports
+  WINDOW w AS (PARTITION BY device_id ORDER BY ts, lat, lon))
+SELECT device_id, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS n_reports,
+       coalesce(sum({haversine_km('lat0', 'lon0', 'lat', 'lon')}), 0.0) AS distance_km
+FROM steps GROUP BY device_id
+"""

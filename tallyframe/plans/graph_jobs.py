@@ -49,3 +49,8 @@ def pagerank_top_pages(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
 def stochastic_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Teleporting power iteration, beta 0.8, every page's rank after each of ten rounds."""
     return graph.pagerank_stochastic(edges(spark, base_dir), 0.8, 10)
+
+
+def click_depth_job(spark: SparkSession, base_dir: str, start: str = "/wiki/Main_Page") -> DataFrame:
+    """Fewest clicks from the main page to every page, to find pages that are buried or out of reach."""
+    return graph.click_depths(edges(spark, base_dir), start)

@@ -191,7 +191,34 @@ def qualifying_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
                    .orderBy("file", "line_no"))
 
 
-
 def title_totals_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rating totals and rated titles per release year."""
     return rt.totals_by_year(flat_ratings(spark, base_dir).valid, titles(spark, base_dir))
+
+
+def recommend_titles_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For every user the ``n`` best items not yet rated, found through items like those the user liked."""
+    ensure_checkpoint_dir(spark)
+    ratings = sim.one_rating_per_pair(_ratings(spark, base_dir)).checkpoint()
+    best = sim.recommend(ratings, sim.cosine_similarity(ratings, "item"), n)
+    return best.join(titles(spark, base_dir).select("item_id", "title"), "item_id", "left").select(
+        "user_id", "rank", "item_id", "title", "score")
+
+
+def rating_load_audit_job(spark: SparkSession, base_dir: str, on_error: str = "drop") -> DataFrame:
+    """How many lines of every rating, title and probe file load, and how many are lost and why.
+
+    Every rejected line is kept with its source and file in a fresh folder under the shared
+    folder. ``on_error='fail'`` raises an error that shows an unreadable line."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    checked = {"rating_lines": rt.check_flat_ratings, "title_lines": rt.check_titles,
+               "rating_blocks": rt.check_rating_blocks, "probe_lines": rt.check_probe_targets}
+    path = fresh_path(spark, "rating_load_audit")
+    rt.load_audit({name: check(table(spark, base_dir, name)) for name, check in checked.items()}).write.parquet(path)
+    audit = spark.read.parquet(path)
+    if on_error == "fail":
+        unread = audit.where(F.col("reason").isin(rt.BAD_FIELD, rt.NO_HEADER)).first()
+        if unread is not None:
+            raise ValueError(f"unreadable line in {unread['file']} ({unread['reason']}): {unread['line']}")
+    return rt.audit_counts(audit)

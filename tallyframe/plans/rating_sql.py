@@ -136,7 +136,7 @@ training AS (
   SELECT item_id, TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS INTEGER) AS rating,
          TRY_CAST(f[3] AS DATE) AS rated_on
   FROM records
-  WHERE len(f) = 3 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')
+  WHERE len(f) = 3 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[0-9]+')
     AND TRY_CAST(f[2] AS INTEGER) BETWEEN 1 AND 5
     AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(f[3] AS DATE) IS NOT NULL)
 """
@@ -156,11 +156,11 @@ pblocks AS (
 targets AS (
   SELECT kind, item_id, TRY_CAST(line AS BIGINT) AS user_id, CAST(NULL AS DATE) AS rated_on
   FROM pblocks WHERE kind = 'probe' AND header IS NULL AND item_id IS NOT NULL
-    AND regexp_full_match(line, '[0-9]+')
+    AND regexp_full_match(line, '[+-]?[0-9]+')
   UNION ALL
   SELECT kind, item_id, TRY_CAST(split_part(line, ',', 1) AS BIGINT), TRY_CAST(split_part(line, ',', 2) AS DATE)
   FROM pblocks WHERE kind = 'qualifying' AND header IS NULL AND item_id IS NOT NULL
-    AND len(string_split(line, ',')) = 2 AND regexp_full_match(split_part(line, ',', 1), '[0-9]+')
+    AND len(string_split(line, ',')) = 2 AND regexp_full_match(split_part(line, ',', 1), '[+-]?[0-9]+')
     AND regexp_full_match(split_part(line, ',', 2), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
     AND TRY_CAST(split_part(line, ',', 2) AS DATE) IS NOT NULL)
 """
@@ -195,3 +195,65 @@ WITH {VALID_RATINGS}, {VALID_TITLES}
 SELECT t.year, count(DISTINCT t.title) AS n_titles, CAST(sum(r.rating) AS BIGINT) AS total
 FROM ratings r JOIN titles t ON r.item_id = t.item_id GROUP BY t.year
 """
+
+RECOMMEND_TITLES = f"""
+WITH sims AS ({ITEM_COSINE_SIMILARITY}), {VALID_RATINGS}, {VALID_TITLES}, {ONE_PER_PAIR},
+both_ways AS (
+  SELECT item_a AS item_id, item_b AS candidate, round(similarity, 6) AS s FROM sims WHERE similarity IS NOT NULL
+  UNION ALL
+  SELECT item_b, item_a, round(similarity, 6) FROM sims WHERE similarity IS NOT NULL),
+near AS (
+  SELECT * FROM both_ways
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY s DESC, candidate) <= 10),
+scores AS (
+  SELECT p.user_id, n.candidate AS item_id, round(sum(n.s * p.rating), 6) AS score
+  FROM pairs p JOIN near n ON n.item_id = p.item_id
+  WHERE p.rating >= 3
+    AND NOT EXISTS (SELECT 1 FROM pairs q WHERE q.user_id = p.user_id AND q.item_id = n.candidate)
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM scores)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, r.item_id, t.title, score
+FROM ranked r LEFT JOIN titles t ON t.item_id = r.item_id WHERE rank <= 10
+"""
+
+# Whether a value is an integer, and the three outcomes of a line that is no header.
+INTEGER = "regexp_full_match({0}, '[+-]?[0-9]+')"
+RATING_LOAD_AUDIT = rf"""
+WITH flat AS (
+  SELECT file, string_split(regexp_replace(regexp_replace(line, '^\s+', ''), '[\s,]+$', ''), ',') AS f FROM rating_lines),
+catalog AS (SELECT file, string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ',') AS f FROM title_lines),
+numbered AS (
+  SELECT 'rating_blocks' AS source, file, line_no, line, 3 AS wanted FROM rating_blocks
+  UNION ALL
+  SELECT 'probe_lines', file, line_no, line, CASE WHEN regexp_matches(file, '(^|/)qualifying/') THEN 2 ELSE 1 END
+  FROM probe_lines),
+headed AS (
+  SELECT *, string_split(line, ',') AS f, regexp_full_match(line, '\s*[0-9]+:\s*') AS is_header,
+         count(*) FILTER (WHERE regexp_full_match(line, '\s*[0-9]+:\s*')) OVER (
+           PARTITION BY source, file ORDER BY line_no) > 0 AS has_item
+  FROM numbered),
+outcomes AS (
+  SELECT 'rating_lines' AS source, file, CASE
+    WHEN len(f) <> 3 THEN 'misshaped'
+    WHEN {INTEGER.format("f[1]")} AND {INTEGER.format("f[2]")}
+      AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'accepted' ELSE 'unreadable' END AS outcome
+  FROM flat
+  UNION ALL
+  SELECT 'title_lines', file, CASE WHEN len(f) <> 3 THEN 'misshaped'
+    WHEN {INTEGER.format("f[1]")} THEN 'accepted' ELSE 'unreadable' END
+  FROM catalog
+  UNION ALL
+  SELECT source, file, CASE WHEN is_header THEN 'header'
+    WHEN trim(line) = '' OR len(f) <> wanted THEN 'misshaped'
+    WHEN NOT has_item OR NOT {INTEGER.format("f[1]")} THEN 'unreadable'
+    WHEN wanted = 1 THEN 'accepted'
+    WHEN TRY_CAST(f[wanted] AS DATE) IS NULL OR NOT regexp_full_match(f[wanted], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'unreadable'
+    WHEN wanted = 3 AND NOT regexp_full_match(f[2], '0*[1-5]') THEN 'unreadable' ELSE 'accepted' END
+  FROM headed)
+SELECT source, file, count(*) AS n_lines, count(*) FILTER (WHERE outcome = 'header') AS n_headers,
+       count(*) FILTER (WHERE outcome = 'accepted') AS n_accepted,
+       count(*) FILTER (WHERE outcome = 'misshaped') AS n_misshaped,
+       count(*) FILTER (WHERE outcome = 'unreadable') AS n_unreadable
+FROM outcomes GROUP BY source, file
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import text
 from ..operators.relational import top_n
-from ..session import fresh_path
+from ..session import ensure_checkpoint_dir, fresh_path
 from ..sources import sinks
 from .common import table, write_key_value
 
@@ -121,3 +121,15 @@ def word_count_without_stop_words(spark: SparkSession, base_dir: str) -> DataFra
     """Word counts without the stop list's words."""
     stop = text.parse_lexicon(table(spark, base_dir, "lexicon_lines"), STOP_FILE)
     return text.remove_stop_words(word_count(spark, base_dir), stop)
+
+
+def next_word_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each word follows another, and how far above chance, to find phrases and suggest the next word."""
+    ensure_checkpoint_dir(spark)
+    pairs = text.word_pair_counts(corpus(spark, base_dir), keep_leading_empty=False)
+    return text.next_words(pairs.checkpoint())
+
+
+def work_keywords_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that best tell each work from the others."""
+    return text.work_keywords(corpus(spark, base_dir), n)

@@ -91,10 +91,11 @@ FROM every
 SENTIMENT_WITH_MODIFIERS = f"""
 WITH {KEYED}, {LEXICON},
 mods AS (
-  SELECT split_part(line, chr(9), 1) AS word, max(TRY_CAST(split_part(line, chr(9), 2) AS DOUBLE)) AS weight
+  SELECT split_part(line, chr(9), 1) AS word, max(CAST(substr(line, strpos(line, chr(9)) + 1) AS DOUBLE)) AS weight
   FROM lexicon_lines
   WHERE regexp_extract(file, '[^/]*$') = 'modifiers.txt' AND NOT starts_with(line, ';')
-    AND strpos(line, chr(9)) > 0 AND TRY_CAST(split_part(line, chr(9), 2) AS DOUBLE) IS NOT NULL
+    AND regexp_full_match(substr(line, strpos(line, chr(9)) + 1), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+    AND strpos(line, chr(9)) > 0
   GROUP BY 1),
 lt AS (SELECT file, list_transform(t, lambda x: lower(x)) AS t FROM toks),
 occ AS (SELECT file, t[i] AS word, CASE WHEN i > 1 THEN t[i - 1] END AS prev
@@ -147,3 +148,24 @@ stop AS (SELECT DISTINCT line AS word FROM lexicon_lines
          WHERE regexp_extract(file, '[^/]*$') = 'stop-words.txt' AND NOT starts_with(line, ';'))
 SELECT word, count(*) AS n FROM words WHERE word NOT IN (SELECT word FROM stop) GROUP BY word
 """
+
+NEXT_WORD_MODEL = f"""
+WITH {KEYED},
+lt AS (SELECT list_transform(t, lambda x: lower(x)) AS t FROM toks),
+pairs AS (
+  SELECT t[i] AS word1, t[i + 1] AS word2 FROM (SELECT t, unnest(range(1, len(t))) AS i FROM lt)),
+counts AS (SELECT word1, word2, count(*) AS n FROM pairs GROUP BY word1, word2)
+SELECT word1, word2, n, n / sum(n) OVER (PARTITION BY word1) AS probability,
+       n / sum(n) OVER (PARTITION BY word1) / (sum(n) OVER (PARTITION BY word2) / sum(n) OVER ()) AS lift
+FROM counts
+"""
+
+WORK_KEYWORDS = f"""
+WITH {KEYED},
+counts AS (SELECT file, word, count(*) AS n FROM words GROUP BY file, word),
+weighed AS (
+  SELECT file, word, n, round(n * ln((SELECT count(DISTINCT file) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS weight
+  FROM counts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY weight DESC, word) AS rank FROM weighed)
+SELECT file, CAST(rank AS INTEGER) AS rank, word, n, weight FROM ranked WHERE rank <= 10
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import weblogs
+from ..operators import visits, weblogs
 from ..operators.relational import sample_fraction, top_n
 from ..session import fresh_path
 from ..sources import sinks
@@ -85,3 +85,10 @@ def duplicate_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that arrived in a later day's file than their own request day."""
     return weblogs.late_lines(logs(spark, base_dir))
+
+
+def weblog_sessions_job(spark: SparkSession, base_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Each visitor's requests grouped into visits that idle time separates."""
+    log = parse_access_log(spark, base_dir)
+    visitor = F.concat("host", F.lit("/"), "user_id")
+    return visits.sessions(log.select(visitor.alias("visitor"), "ts", "path", "size"), idle_minutes)

@@ -44,20 +44,44 @@ WITH {LOG_IPS}
 SELECT count(*) AS n_lines, count(ip) AS n_hits, count(DISTINCT ip) AS n_ips FROM logs
 """
 
-PARSE_ACCESS_LOG = f"""
+REQUESTS = f"""
 WITH {LOG_IPS},
 parts AS (
-  SELECT ip, f,
+  SELECT file, ip, f,
          timezone('UTC', try_strptime(regexp_extract(line, '\\[([^\\]]*)\\]', 1), '%d/%b/%Y:%H:%M:%S %z')) AS ts,
          regexp_extract(line, '^[^"]*"[^"]*"\\s*(\\S+)', 1) AS status_text,
          regexp_extract(line, '^[^"]*"[^"]*"\\s*\\S+\\s+(\\S+)', 1) AS size_text
   FROM logs)
-SELECT ip, f[1] AS host, f[3] AS user_id, ts, f[7] AS path,
+SELECT file, ip, f[1] AS host, f[3] AS user_id, ts, f[7] AS path,
        CASE WHEN regexp_full_match(status_text, '[+-]?[0-9]+') THEN TRY_CAST(status_text AS INTEGER) END AS status,
        CASE WHEN regexp_full_match(size_text, '[+-]?[0-9]+') THEN TRY_CAST(size_text AS BIGINT) END AS size
 FROM parts
 """
 
+PARSE_ACCESS_LOG = f"SELECT * EXCLUDE (file) FROM ({REQUESTS})"
+
+WEBLOG_SESSIONS = f"""
+WITH req AS (
+  SELECT host || '/' || user_id AS visitor, ts, path, size FROM ({REQUESTS})
+  WHERE host IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL),
+gaps AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY visitor ORDER BY ts) > INTERVAL 30 MINUTE, true) AS begins FROM req),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY visitor ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM gaps)
+SELECT visitor, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_requests, count(DISTINCT path) AS n_paths,
+       CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+       first(path ORDER BY ts, path) FILTER (WHERE path IS NOT NULL) AS entry_path,
+       first(path ORDER BY ts DESC, path) FILTER (WHERE path IS NOT NULL) AS exit_path
+FROM numbered GROUP BY visitor, visit
+"""
+
+SERVER_TRAFFIC = f"""
+SELECT nullif(regexp_extract(file, '([^/]+)/[^/]*$', 1), '') AS server, date_trunc('hour', ts) AS hour,
+       count(*) AS n_requests, count(*) FILTER (WHERE status >= 400) AS n_errors,
+       CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+FROM ({REQUESTS}) GROUP BY 1, 2
+"""
+
 HITS_PER_IP_BY_DAY = f"""
 WITH req AS ({PARSE_ACCESS_LOG})
 SELECT ip, CAST(ts AS DATE) AS day, count(*) AS hits FROM req WHERE ip IS NOT NULL GROUP BY 1, 2

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import first_ipv4, space_field
 from ..operators import ratings as rt
+from ..operators import weblogs
 from . import upserts
+from .sums import SumTable
 
 LINE_SCHEMA = "file string, line string"
 
@@ -73,3 +75,18 @@ def rating_totals_stream(spark: SparkSession, paths: StreamPaths, titles: DataFr
 
 def unmatched_from_stream(spark: SparkSession, unmatched: StreamPaths) -> DataFrame:
     return upserts.read_current(spark, unmatched.table, ["item_id"], "item_id bigint, n_lines bigint")
+
+
+TRAFFIC_SCHEMA = "server string, hour timestamp, n_requests bigint, n_errors bigint, bytes bigint"
+
+
+def server_traffic_stream(spark: SparkSession, paths: StreamPaths, merge_every: int = 8, files_per_batch: int = 8) -> DataFrame:
+    """Bring requests, errors and bytes per server and hour up to date with the arrived files.
+
+    Each line counts in the hour of its request, however late it arrives. Returns the table."""
+    table = SumTable(paths.table, ("server", "hour"), TRAFFIC_SCHEMA, merge_every)
+    query = (line_stream(spark, paths.source, files_per_batch).writeStream
+             .foreachBatch(lambda batch, batch_id: table.add(weblogs.server_traffic(batch), batch_id))
+             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table.current(spark)

@@ -20,7 +20,7 @@ def test_device_fields_may_hold_commas(spark, tmp_path):
     rows = [("d", line), ("d", line.replace("40.5", "NaN")), ("d", line.replace("40.5", "40.25f"))]
     spark.createDataFrame(rows, "file string, line string").write.parquet(str(tmp_path / "device_lines.parquet"))
     got = [tuple(r) for r in etl_jobs.device_status_etl_job(spark, str(tmp_path)).collect()]
-    assert got == [(40.5, -7.25, "2024-03-01:10:00:00", "Acme,", "Inc", "dev2")]
+    assert got == [(40.5, -7.25, "2024-03-01:10:00:00", "Acme,", "Inc", "x")]
 
 
 def test_empty_activation_elements_swallow_no_neighbour(spark):

@@ -71,6 +71,12 @@ CASES = {
     "ad_click_through_rate": (ad_jobs.ad_click_through_rate, ad_sql.AD_CLICK_THROUGH_RATE, False),
     "duplicate_log_lines": (weblog_jobs.duplicate_log_lines, weblog_sql.DUPLICATE_LOG_LINES, False),
     "late_log_lines": (weblog_jobs.late_log_lines, weblog_sql.LATE_LOG_LINES, False),
+    "weblog_sessions_job": (weblog_jobs.weblog_sessions_job, weblog_sql.WEBLOG_SESSIONS, False),
+    "device_tracks_job": (etl_jobs.device_tracks_job, etl_sql.DEVICE_TRACKS, False),
+    "next_word_model_job": (text_jobs.next_word_model_job, text_sql.NEXT_WORD_MODEL, False),
+    "work_keywords_job": (text_jobs.work_keywords_job, text_sql.WORK_KEYWORDS, False),
+    "recommend_titles_job": (rating_jobs.recommend_titles_job, rating_sql.RECOMMEND_TITLES, False),
+    "rating_load_audit_job": (rating_jobs.rating_load_audit_job, rating_sql.RATING_LOAD_AUDIT, False),
     "title_totals_by_year": (rating_jobs.title_totals_by_year, rating_sql.TITLE_TOTALS_BY_YEAR, False),
 }
 
