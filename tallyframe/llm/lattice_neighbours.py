@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyframe.session import ensure_checkpoint_dir
 
 from .common import type_of
-from .components import components
+from tallyframe.operators.components import components
 from .textbytes import mix
 
 TABLES = 8

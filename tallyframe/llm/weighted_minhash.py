@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyframe.session import ensure_checkpoint_dir
 
 from .common import id_and_text
-from .components import components
+from tallyframe.operators.components import components
 from .textbytes import ALNUM, FOLDED_CODES, column_bytes, mix, span_hashes, text_slices, word_spans
 
 SHINGLE = 5
