@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import fresh_path
 
-from . import (decontamination, language_model, lattice_neighbours, packing, personal_data, sharding,
+from . import (decontamination, fill_in_middle, importance, language_crf, language_model, lattice_neighbours, packing, personal_data, sharding,
                token_counts, token_files, toxicity, weighted_minhash)
 
 TOKEN_LIMIT = 1024
@@ -108,3 +108,25 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of up to 4096 tokens, related ones together."""
     pieces = packing.pack_documents(read(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, learnt from the documents that are not held out."""
+    docs = read(spark, base_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    found = language_crf.identify_languages(docs, language_crf.train(docs.where(~held_out).select("text", "lang")))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def fill_in_middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in the middle, and of the text restored from that."""
+    made = fill_in_middle.fill_in_middle(read(spark, base_dir, "documents"))
+    back = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn in favour of those that resemble the benchmark, with all weights."""
+    drawn = importance.importance_sample(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
