@@ -9,6 +9,8 @@ Three distance measures are supported:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,8 +64,6 @@ def distance(measure: str, lat1: Column, lon1: Column, lat2: Column, lon2: Colum
 
 def distance_py(measure: str, lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """The same measures on plain floats, for the k centroids kept on the driver."""
-    import math
-
     if measure == "planar":
         return math.hypot(lat1 - lat2, lon1 - lon2)
     p1, p2, l1, l2 = map(math.radians, (lat1, lat2, lon1, lon2))
@@ -76,3 +76,11 @@ def distance_py(measure: str, lat1: float, lon1: float, lat2: float, lon2: float
         v2 = (math.cos(p2) * math.cos(l2), math.cos(p2) * math.sin(l2), math.sin(p2))
         return math.sqrt(sum((a - b) ** 2 for a, b in zip(v1, v2)))
     raise ValueError(f"unknown distance measure {measure!r}; use one of {MEASURES}")
+
+
+def place_py(measure: str, lat: float, lon: float) -> tuple[float, float, float]:
+    """Coordinates of a point whose straight-line distances order as ``measure`` does."""
+    if measure == "planar":
+        return lat, lon, 0.0
+    phi, lam = math.radians(lat), math.radians(lon)
+    return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)

@@ -149,7 +149,9 @@ def kmeans_sweep(points: DataFrame, ks: list[int], measure: str = "great_circle"
     checkpointed to the shared folder, which also releases the cached points."""
     geo.distance(measure, F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(0.0))
     ensure_checkpoint_dir(points.sparkSession)
-    pts = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    place = [c.alias(name) for c, name in zip(_place(measure), "uvw")]
+    x, y, z = geo.unit_vector(F.col("lat"), F.col("lon"))
+    pts = points.select("lat", "lon", *place, x.alias("x"), y.alias("y"), z.alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if init is None:
             starts = initial_centroids(pts, max(ks), seed)
@@ -159,8 +161,7 @@ def kmeans_sweep(points: DataFrame, ks: list[int], measure: str = "great_circle"
         for _ in range(max_iter):
             if not active:
                 break
-            assigned = _assign(pts, [fits[k] for k in sorted(active)], measure)
-            sums = spherical_centroids(assigned, ("k", "cluster_id")).collect()
+            sums = _next_centroids(pts, [fits[k] for k in sorted(active)], measure).collect()
             moved: dict[int, dict[int, tuple[float, float]]] = {}
             for r in sums:
                 moved.setdefault(r["k"], {})[r["cluster_id"]] = (r["lat"], r["lon"])
@@ -190,6 +191,36 @@ def geo_kmeans(points: DataFrame, k: int, measure: str = "great_circle", tol: fl
     return report, fits[0]
 
 
+def _place(measure: str) -> tuple[Column, Column, Column]:
+    """Coordinates whose straight-line distance orders points as ``measure`` does."""
+    if measure == "planar":
+        return F.col("lat"), F.col("lon"), F.lit(0.0)
+    return geo.unit_vector(F.col("lat"), F.col("lon"))
+
+
+def _next_centroids(pts: DataFrame, fits: list[KMeansFit], measure: str) -> DataFrame:
+    """``k, cluster_id, lat, lon`` after one round.
+
+    A round needs only the order of distances, which the cached coordinates give by
+    subtraction and multiplication; the trigonometry is done once per point and run."""
+    if sum(len(f.centroids) for f in fits) > MAX_CENTROIDS:
+        raise ValueError(f"at most {MAX_CENTROIDS} centroids can be carried into tasks")
+    places = {f.k: [(i, *geo.place_py(measure, la, lo)) for i, la, lo in f.centroids] for f in fits}
+    model = F.create_map(*[v for k, rows in places.items() for v in (F.lit(k), F.array(*[
+        F.struct(F.lit(i).alias("id"), F.lit(u).alias("u"), F.lit(v).alias("v"), F.lit(w).alias("w")) for i, u, v, w in rows]))])
+    per_k = pts.select("u", "v", "w", "x", "y", "z", F.explode(F.array(*[F.lit(f.k) for f in fits])).alias("k"))
+
+    def apart(c: Column) -> Column:
+        gaps = [F.col(a) - c[a] for a in "uvw"]
+        return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
+
+    best = F.array_min(F.transform(F.element_at(model, F.col("k")), lambda c: F.struct(apart(c).alias("d"), c["id"].alias("id"))))
+    sums = (per_k.select("k", best["id"].alias("cluster_id"), "x", "y", "z").groupBy("k", "cluster_id")
+                 .agg(F.sum("x").alias("x"), F.sum("y").alias("y"), F.sum("z").alias("z")))
+    return sums.select("k", "cluster_id", geo.lat_from_vector(F.col("x"), F.col("y"), F.col("z")).alias("lat"),
+                       geo.lon_from_vector(F.col("x"), F.col("y")).alias("lon"))
+
+
 def _assign(pts: DataFrame, fits: list[KMeansFit], measure: str) -> DataFrame:
     """Points paired with every fit's centroids, with ``cluster_id`` and ``distance``.
 
@@ -213,3 +244,23 @@ def _cluster_report(pts: DataFrame, fits: list[KMeansFit], measure: str) -> Data
     cents = pts.sparkSession.createDataFrame(
         rows, "k int, kind string, cluster_id int, lat double, lon double, distance double")
     return cents.unionByName(maps)
+
+
+def cluster_counts(points: DataFrame, fits: list[KMeansFit]) -> DataFrame:
+    """``k, centroids, mean_distance, silhouette, chosen``: how well each clustering suits ``points``.
+
+    The silhouette of a point compares the distance to its own centroid with that to the nearest other one,
+    and the clustering with the greatest mean (the smallest k on a tie) is chosen; a single cluster has none and is
+    chosen only when it is alone. All clusterings are measured in one pass over the points."""
+    figures = []
+    for fit in fits:
+        apart = F.array_sort(F.array(*[geo.great_circle(F.col("lat"), F.col("lon"), F.lit(float(la)), F.lit(float(lo)))
+                                       for _, la, lo in fit.centroids]))
+        own, other = F.get(apart, 0), F.get(apart, 1)
+        figures += [F.avg(own).alias(f"mean_{fit.k}"), F.avg(F.when(other == 0, 0.0).otherwise((other - own) / other)).alias(f"fit_{fit.k}")]
+    found = points.agg(*figures).first() if fits else None
+    rated = {f.k: found[f"fit_{f.k}"] for f in fits if f.k > 1}
+    best = min(rated, key=lambda k: (-rated[k], k)) if rated else 1
+    rows = [(f.k, [(float(la), float(lo)) for _, la, lo in sorted(f.centroids)], found[f"mean_{f.k}"], rated.get(f.k), f.k == best) for f in fits]
+    return points.sparkSession.createDataFrame(
+        rows, "k int, centroids array<struct<lat:double,lon:double>>, mean_distance double, silhouette double, chosen boolean")

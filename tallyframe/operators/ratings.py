@@ -251,3 +251,20 @@ def totals_by_year(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     return (per_item.join(catalog, "item_id", "inner")
                     .groupBy("year").agg(F.count_distinct("title").alias("n_titles"),
                                          F.sum("total").alias("total")))
+
+
+def monthly_chart(ratings: DataFrame, titles: DataFrame, n: int = 10) -> DataFrame:
+    """``month, place, title, n_ratings, mean_rating, previous_place``: the ``n`` most rated titles of every month.
+
+    ``ratings`` holds ``item_id, rating, rated_on``. Ids that share a title merge, equal counts are placed by
+    title, and ``previous_place`` is the place among all titles of the month before. Ratings are summed per item and month
+    first, so the places are found on one small row per title and month."""
+    month = F.trunc("rated_on", "month")
+    per_item = ratings.groupBy("item_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("total"))
+    per_title = (per_item.join(titles.select("item_id", "title"), "item_id").groupBy("month", "title")
+                         .agg(F.sum("n").alias("n_ratings"), F.sum("total").alias("total")))
+    order = Window.partitionBy("month").orderBy(F.col("n_ratings").desc(), "title")
+    placed = per_title.withColumn("place", F.row_number().over(order))
+    before = placed.select(F.add_months("month", 1).alias("month"), "title", F.col("place").alias("previous_place"))
+    return placed.where(F.col("place") <= n).join(before, ["month", "title"], "left").select(
+        "month", "place", "title", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("mean_rating"), "previous_place")

@@ -33,11 +33,18 @@ def write_key_value(spark: SparkSession, df: DataFrame, job: str, key: str, valu
     return sinks.read_key_value_text(spark, path, key, value, value_type)
 
 
+def written_rows(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """The rows of ``df`` written to a fresh table and read from there, so that several outputs share one computation."""
+    path = fresh_path(spark, f"{job}_rows")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_lines(spark: SparkSession, df: DataFrame, job: str, column: str) -> DataFrame:
     """Write one string column as text lines and return the rows themselves.
 
     Values may hold line breaks (XML text keeps its white space), which a text
     file cannot round-trip, so the result is the rows, not the file re-split."""
-    path = fresh_path(spark, job)
-    sinks.sink_lines(df, path, column)
-    return df.select(column)
+    rows = written_rows(spark, df.select(column), job)
+    sinks.sink_lines(rows, fresh_path(spark, job), column)
+    return rows

@@ -9,10 +9,7 @@ from ..functions.parse import utc_timestamp
 from ..operators import etl, storms, visits
 from ..session import fresh_path
 from ..sources import sinks
-from .common import table, write_lines
-
-DEVICE_COLUMNS = "lat double, lon double, date string, manufacturer string, model string, device_id string"
-
+from .common import table, write_lines, written_rows
 
 def device_status_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     return etl.device_status_etl(table(spark, base_dir, "device_lines"))
@@ -40,8 +37,9 @@ def device_status_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The fields may hold commas, which unquoted text can't tell from separators, so
     the result is the rows themselves."""
-    write_device_status(spark, base_dir)
-    return device_status_etl(spark, base_dir)
+    rows = written_rows(spark, device_status_etl(spark, base_dir), "device_status")
+    sinks.sink_delimited_text(rows, fresh_path(spark, "device_status"), ",")
+    return rows
 
 
 def hail_severe_points(spark: SparkSession, base_dir: str) -> DataFrame:

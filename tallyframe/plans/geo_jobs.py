@@ -87,3 +87,11 @@ def device_kmeans_job(spark: SparkSession, base_dir: str, k: int = 5, tol: float
                               f"{path}/points")
     _write_status(spark, path, "planar", fits)
     return rows
+
+
+def hail_cluster_count_job(spark: SparkSession, base_dir: str, k_max: int = 5) -> DataFrame:
+    """How well each number of clusters, up to ``k_max``, suits the severe hail points, and which suits best."""
+    pts = hail_severe_points(spark, base_dir)
+    ks = list(range(1, pts.distinct().limit(k_max).count() + 1))
+    fits = geo.kmeans_sweep(pts, ks, "great_circle", seed=KMEANS_SEED)[1] if ks else []
+    return geo.cluster_counts(pts, fits)

@@ -222,3 +222,13 @@ def rating_load_audit_job(spark: SparkSession, base_dir: str, on_error: str = "d
         if unread is not None:
             raise ValueError(f"unreadable line in {unread['file']} ({unread['reason']}): {unread['line']}")
     return rt.audit_counts(audit)
+
+
+def monthly_title_chart_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most rated titles of every month, with their place in the month before; the number of ratings
+    whose item has no title is kept per item in a fresh folder under the shared folder."""
+    ensure_checkpoint_dir(spark)
+    rated = training_blocks(spark, base_dir).valid.checkpoint()
+    catalog = titles(spark, base_dir)
+    rt.unmatched_items(rated, catalog).write.mode("errorifexists").parquet(fresh_path(spark, "monthly_chart_unmatched"))
+    return rt.monthly_chart(rated, catalog, n)

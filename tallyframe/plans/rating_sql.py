@@ -257,3 +257,14 @@ SELECT source, file, count(*) AS n_lines, count(*) FILTER (WHERE outcome = 'head
        count(*) FILTER (WHERE outcome = 'unreadable') AS n_unreadable
 FROM outcomes GROUP BY source, file
 """
+
+MONTHLY_TITLE_CHART = f"""
+WITH {BLOCK_RATINGS}, {VALID_TITLES},
+counts AS (
+  SELECT CAST(date_trunc('month', r.rated_on) AS DATE) AS month, t.title, count(*) AS n_ratings, avg(r.rating) AS mean_rating
+  FROM training r JOIN titles t ON t.item_id = r.item_id GROUP BY 1, 2),
+placed AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n_ratings DESC, title) AS place FROM counts)
+SELECT p.month, CAST(p.place AS INTEGER) AS place, p.title, p.n_ratings, p.mean_rating, CAST(q.place AS INTEGER) AS previous_place
+FROM placed p LEFT JOIN placed q ON q.title = p.title AND q.month = p.month - INTERVAL 1 MONTH
+WHERE p.place <= 10
+"""

@@ -87,8 +87,27 @@ def late_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return weblogs.late_lines(logs(spark, base_dir))
 
 
+def visitor_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``visitor, ts, path, size`` of every line; a visitor is a host with a user name."""
+    visitor = F.concat("host", F.lit("/"), "user_id")
+    return parse_access_log(spark, base_dir).select(visitor.alias("visitor"), "ts", "path", "size")
+
+
 def weblog_sessions_job(spark: SparkSession, base_dir: str, idle_minutes: int = 30) -> DataFrame:
     """Each visitor's requests grouped into visits that idle time separates."""
-    log = parse_access_log(spark, base_dir)
-    visitor = F.concat("host", F.lit("/"), "user_id")
-    return visits.sessions(log.select(visitor.alias("visitor"), "ts", "path", "size"), idle_minutes)
+    return visits.sessions(visitor_requests(spark, base_dir), idle_minutes)
+
+
+def page_flow_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each page, which page visitors open next in the same visit and how often the visit ends there."""
+    return visits.page_flow(visitor_requests(spark, base_dir))
+
+
+def visitor_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For the visitors first seen in each week, how many come back in each later week."""
+    return visits.retention(visitor_requests(spark, base_dir))
+
+
+def request_bursts_job(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
+    """The most requests each address sent within any minute and when, to set rate limits."""
+    return visits.bursts(parse_access_log(spark, base_dir), "ip", seconds)

@@ -60,14 +60,19 @@ FROM parts
 
 PARSE_ACCESS_LOG = f"SELECT * EXCLUDE (file) FROM ({REQUESTS})"
 
-WEBLOG_SESSIONS = f"""
-WITH req AS (
+# Every request with a visitor and time, and the number of the visit it belongs to.
+VISITS = f"""
+req AS (
   SELECT host || '/' || user_id AS visitor, ts, path, size FROM ({REQUESTS})
   WHERE host IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL),
 gaps AS (
   SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY visitor ORDER BY ts) > INTERVAL 30 MINUTE, true) AS begins FROM req),
 numbered AS (
   SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY visitor ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM gaps)
+"""
+
+WEBLOG_SESSIONS = f"""
+WITH {VISITS}
 SELECT visitor, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_requests, count(DISTINCT path) AS n_paths,
        CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
        first(path ORDER BY ts, path) FILTER (WHERE path IS NOT NULL) AS entry_path,
@@ -75,6 +80,32 @@ SELECT visitor, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_reques
 FROM numbered GROUP BY visitor, visit
 """
 
+PAGE_FLOW = f"""
+WITH {VISITS},
+views AS (SELECT DISTINCT visitor, visit, ts, path FROM numbered WHERE contains(path, 'html')),
+steps AS (SELECT path AS page, lead(path) OVER (PARTITION BY visitor, visit ORDER BY ts, path) AS next_page FROM views)
+SELECT page, next_page, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM steps GROUP BY page, next_page
+"""
+
+VISITOR_RETENTION = f"""
+WITH {VISITS},
+weeks AS (SELECT DISTINCT visitor, CAST(date_trunc('week', ts) AS DATE) AS week FROM req),
+cohorts AS (SELECT visitor, min(week) AS cohort_week FROM weeks GROUP BY visitor),
+sizes AS (SELECT cohort_week, count(*) AS n_visitors FROM cohorts GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS weeks_later, any_value(s.n_visitors) AS n_visitors,
+       count(*) AS n_active, count(*) / any_value(s.n_visitors) AS retention
+FROM weeks w JOIN cohorts c ON c.visitor = w.visitor JOIN sizes s ON s.cohort_week = c.cohort_week GROUP BY 1, 2
+"""
+
+REQUEST_BURSTS = f"""
+WITH req AS (SELECT ip, ts FROM ({REQUESTS}) WHERE ip IS NOT NULL AND ts IS NOT NULL),
+counted AS (
+  SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY ts
+    RANGE BETWEEN CURRENT ROW AND INTERVAL 59999999 MICROSECOND FOLLOWING) AS peak FROM req)
+SELECT ip, count(*) AS n_requests, max(peak) AS peak, first(ts ORDER BY peak DESC, ts) AS peak_at FROM counted GROUP BY ip
+"""
+
 SERVER_TRAFFIC = f"""
 SELECT nullif(regexp_extract(file, '([^/]+)/[^/]*$', 1), '') AS server, date_trunc('hour', ts) AS hour,
        count(*) AS n_requests, count(*) FILTER (WHERE status >= 400) AS n_errors,

@@ -131,3 +131,24 @@ def test_hail_sizes_that_are_no_number(spark):
     line = "20240301000000,-95,40,R,C,1,2,100,90,{}"
     rows = etl.hail_detections(spark.createDataFrame([(line.format(v),) for v in ("1.5", "big", "-999")], "line string")).collect()
     assert [r["size"] for r in rows] == [1.5, None]
+
+
+def test_page_views_lead_on_within_a_visit(spark):
+    rows = [("a", at(0), "/1.html"), ("a", at(0), "/1.html"), ("a", at(1), "/x.css"), ("a", at(29), "/2.html"), ("a", at(55), "/y.css"),
+            ("a", at(80), "/1.html"), ("a", at(120), "/1.html"), ("b", at(5), "/1.html"), ("b", at(5), "/0.html"), ("b", None, "/0.html")]
+    got = {tuple(r)[:2]: (r["n"], r["share"]) for r in visits.page_flow(spark.createDataFrame(rows, "visitor string, ts timestamp, path string")).collect()}
+    assert got == {("/1.html", "/2.html"): (1, .25), ("/1.html", None): (3, .75), ("/2.html", "/1.html"): (1, 1.0), ("/0.html", "/1.html"): (1, 1.0)}
+
+
+def test_cohorts_begin_on_monday(spark):
+    monday = datetime.datetime(2024, 3, 4)
+    rows = [("a", monday), ("a", monday), ("a", monday + datetime.timedelta(days=20)), ("b", monday + datetime.timedelta(days=6)),
+            ("c", monday - datetime.timedelta(seconds=1)), (None, monday)]
+    got = sorted(tuple(r) for r in visits.retention(spark.createDataFrame(rows, "visitor string, ts timestamp")).collect())
+    assert got == [(datetime.date(2024, 2, 26), 0, 1, 1, 1.0), (monday.date(), 0, 2, 2, 1.0), (monday.date(), 2, 2, 1, .5)]
+
+
+def test_bursts_of_the_worked_case_and_across_hours(spark):
+    rows = [("a", at(s / 60)) for s in (0, 30, 59, 60, 89)] + [("b", at(s / 60)) for s in (5, 3570, 3590, 3600, 3629, 3630)] + [("c", None)]
+    got = {r["ip"]: tuple(r)[1:] for r in visits.bursts(spark.createDataFrame(rows, "ip string, ts timestamp")).collect()}
+    assert got == {"a": (5, 4, at(.5)), "b": (6, 4, at(3570 / 60))}

@@ -71,6 +71,10 @@ CASES = {
     "ad_click_through_rate": (ad_jobs.ad_click_through_rate, ad_sql.AD_CLICK_THROUGH_RATE, False),
     "duplicate_log_lines": (weblog_jobs.duplicate_log_lines, weblog_sql.DUPLICATE_LOG_LINES, False),
     "late_log_lines": (weblog_jobs.late_log_lines, weblog_sql.LATE_LOG_LINES, False),
+    "page_flow_job": (weblog_jobs.page_flow_job, weblog_sql.PAGE_FLOW, False),
+    "visitor_retention_job": (weblog_jobs.visitor_retention_job, weblog_sql.VISITOR_RETENTION, False),
+    "request_bursts_job": (weblog_jobs.request_bursts_job, weblog_sql.REQUEST_BURSTS, False),
+    "monthly_title_chart_job": (rating_jobs.monthly_title_chart_job, rating_sql.MONTHLY_TITLE_CHART, False),
     "weblog_sessions_job": (weblog_jobs.weblog_sessions_job, weblog_sql.WEBLOG_SESSIONS, False),
     "device_tracks_job": (etl_jobs.device_tracks_job, etl_sql.DEVICE_TRACKS, False),
     "next_word_model_job": (text_jobs.next_word_model_job, text_sql.NEXT_WORD_MODEL, False),

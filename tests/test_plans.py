@@ -3,6 +3,7 @@ distributed top-k, pruned scans, and no Python evaluation in any job."""
 
 import pytest
 
+from tallyframe.operators import graph
 from tallyframe.plans import ad_jobs, geo_jobs, rating_jobs, text_jobs, weblog_jobs
 
 
@@ -51,3 +52,19 @@ def test_scan_reads_only_needed_columns(spark, base):
 def test_no_python_evaluation(spark, base, job):
     plan = plan_of(job(spark, base))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_links_stay_in_place_when_pages_follow_them(spark, base):
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in off.items():
+        spark.conf.set(name, value)
+    try:
+        links = spark.createDataFrame([(f"p{i}", f"p{i * 7 % 50}") for i in range(200)], "src string, dst string")
+        placed = graph.place_links(links)
+        joined = placed.from_pages(graph.all_nodes(links))
+        joined.collect()
+        above_links = plan_of(joined).split("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_links and "Exchange" not in above_links
+    finally:
+        for name in off:
+            spark.conf.unset(name)
