@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import INTEGER_TEXT, strict_decimal
+from .relational import filter_field_count
 
 ACTIVATION_SCHEMA = ("_timestamp string, _type string, `account-number` string, "
                      "`device-id` string, model string, `phone-number` string")
@@ -53,9 +54,9 @@ def hail_detections(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Drops the ``#ZTIME`` header and rows with ``-999`` in fields 7 to 9. ``time`` is the
     text ``yyyyMMddHHmmss`` as written, ``size`` null when it is no number."""
-    f = F.split(F.col(line_col), ",")
-    kept = lines.where(
-        (F.size(f) == 10) & (F.get(f, 0) != "#ZTIME")
+    f = F.col("fields")
+    kept = filter_field_count(lines, line_col, ",", 10).where(
+        (F.get(f, 0) != "#ZTIME")
         & (F.get(f, 7) != "-999") & (F.get(f, 8) != "-999") & (F.get(f, 9) != "-999")
         & (F.get(f, 7) == "100"))
     found = kept.select(F.get(f, 0).alias("time"), strict_decimal(F.get(f, 2)).alias("lat"),

@@ -141,15 +141,28 @@ def _header_item(line_col: str = "line") -> Column:
     return strict_unsigned(F.regexp_extract(F.col(line_col), r"^\s*([0-9]+):\s*$", 1), "bigint")
 
 
-def _with_block_item(blocks: DataFrame) -> DataFrame:
+#: Lines of one file that one task follows in order.
+STRETCH_LINES = 1 << 20
+
+
+def _with_block_item(blocks: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
     """Adds ``header`` (the item a header line sets) and ``item_id`` (the item in force).
 
-    The window runs per file in ``line_no`` order; a file holds one item's
-    block, so this is a streamed running ``last`` over each file."""
-    w = (Window.partitionBy("file").orderBy("line_no")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_header = blocks.withColumn("header", _header_item())
-    return with_header.withColumn("item_id", F.last("header", ignorenulls=True).over(w))
+    Lines are followed in ``line_no`` order within each file. A longer file is cut into stretches
+    of ``stretch_lines`` lines that are followed side by side; a stretch begins with the last item
+    of those before it, which takes one small row per stretch to find."""
+    rows = blocks.withColumn("header", _header_item())
+    above = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if (blocks.agg(F.max("line_no")).first()[0] or 0) < stretch_lines:
+        return rows.withColumn("item_id", F.last("header", ignorenulls=True).over(above))
+    rows = rows.withColumn("__stretch", F.floor(F.col("line_no") / stretch_lines))
+    last = F.max(F.when(F.col("header").isNotNull(), F.struct("line_no", "header")))["header"]
+    before = Window.partitionBy("file").orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    begins = (rows.groupBy("file", "__stretch").agg(last.alias("__last"))
+                  .select("file", "__stretch", F.last("__last", ignorenulls=True).over(before).alias("__begin")))
+    within = Window.partitionBy("file", "__stretch").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    item = F.coalesce(F.last("header", ignorenulls=True).over(within), "__begin")
+    return rows.join(begins, ["file", "__stretch"]).withColumn("item_id", item).drop("__stretch", "__begin")
 
 
 def check_rating_blocks(blocks: DataFrame) -> DataFrame:

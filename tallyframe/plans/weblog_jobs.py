@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import visits, weblogs
-from ..operators.relational import sample_fraction, top_n
+from ..operators.relational import sample_fraction, sort_by_key, top_n
 from ..session import fresh_path
 from ..sources import sinks
 from .common import table, write_lines
@@ -29,7 +29,7 @@ def hits_per_ip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hits_per_ip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines per client address, written as ``ip<TAB>hits`` in bytewise ip order."""
-    hits = hits_per_ip(spark, base_dir).orderBy("ip")
+    hits = sort_by_key(hits_per_ip(spark, base_dir), "ip")
     path = fresh_path(spark, "hits_per_ip")
     sinks.sink_key_value_text(hits, path, "ip", "hits")
     return sinks.read_key_value_text(spark, path, "ip", "hits", "bigint")

@@ -1,24 +1,21 @@
 """Streaming jobs over folders of arriving line files.
 
-Each job reads a folder of ``(file, line)`` Parquet files as a stream, keeps a
-stateful per-key aggregate (the state store is checkpointed), and upserts the
-changed totals into a table folder. Running a job again over the same folders
-resumes after the last committed batch: no file is counted twice or lost.
-Late lines need no watermark because the totals are over all time, not over
-event-time windows.
+Each job reads a folder of ``(file, line)`` Parquet files as a stream, sums every
+micro-batch by itself and adds it to a table of running sums. Running a job again over
+the same folders resumes after the last committed batch: no file is counted twice or
+lost. Late lines need no watermark because no sum is ever closed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import first_ipv4, space_field
 from ..operators import ratings as rt
 from ..operators import weblogs
-from . import upserts
 from .sums import SumTable
 
 LINE_SCHEMA = "file string, line string"
@@ -39,42 +36,46 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 8)
                  .parquet(source_dir))
 
 
+def _add_arrived(lines: DataFrame, summed: Callable[[DataFrame], DataFrame], table: SumTable, checkpoint: str) -> DataFrame:
+    """Sum the files that arrived since the last run into ``table`` and return its rows."""
+    query = (lines.writeStream.foreachBatch(lambda batch, batch_id: table.add(summed(batch), batch_id))
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table.current(lines.sparkSession)
+
+
 def hits_per_ip_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Bring the per-ip totals up to date with the arrived files; returns the table."""
-    ips = line_stream(spark, paths.source).select(first_ipv4(F.col("line")).alias("ip"))
-    totals = ips.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
-    upserts.run_available(totals, paths.table, paths.checkpoint)
-    return upserts.read_current(spark, paths.table, ["ip"], "ip string, hits bigint")
+    table = SumTable(paths.table, ("ip",), "ip string, hits bigint")
+    return _add_arrived(line_stream(spark, paths.source), lambda lines: weblogs.hits_per_ip(weblogs.line_ips(lines)), table, paths.checkpoint)
 
 
 def jpg_count_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Bring the running count of ``jpg`` requests up to date; returns one row ``n``."""
-    lines = line_stream(spark, paths.source)
-    hits = lines.where(space_field(F.col("line"), 6).contains("jpg"))
-    totals = hits.groupBy(F.lit(0).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    upserts.run_available(totals, paths.table, paths.checkpoint)
-    current = upserts.read_current(spark, paths.table, ["slot"], "slot int, n bigint")
+    table = SumTable(paths.table, (), "n bigint")
+    current = _add_arrived(line_stream(spark, paths.source), lambda lines: weblogs.count_requests(weblogs.request_path(lines), "jpg"),
+                           table, paths.checkpoint)
     return current.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def rating_totals_stream(spark: SparkSession, paths: StreamPaths, titles: DataFrame,
                          unmatched: StreamPaths) -> DataFrame:
     """Bring per-title rating totals up to date; the title catalog is a static
-    lookup joined to the stream. Ratings of items without a title are counted
+    lookup joined to each batch. Ratings of items without a title are counted
     per item in the ``unmatched`` table. Returns the totals table."""
-    ratings = rt.parse_flat_ratings(line_stream(spark, paths.source)).valid
-    catalog = titles.select("item_id", "title")
-    totals = (ratings.join(catalog, "item_id", "inner")
-                     .groupBy("title").agg(F.sum(F.col("rating").cast("bigint")).alias("total")))
-    upserts.run_available(totals, paths.table, paths.checkpoint)
-    misses = (ratings.join(catalog.select("item_id"), "item_id", "left_anti")
-                     .groupBy("item_id").agg(F.count(F.lit(1)).alias("n_lines")))
-    upserts.run_available(misses, unmatched.table, unmatched.checkpoint)
-    return upserts.read_current(spark, paths.table, ["title"], "title string, total bigint")
+    _add_arrived(line_stream(spark, unmatched.source), lambda lines: rt.unmatched_items(rt.parse_flat_ratings(lines).valid, titles),
+                 _unmatched_table(unmatched), unmatched.checkpoint)
+    return _add_arrived(line_stream(spark, paths.source), lambda lines: rt.rating_totals(rt.parse_flat_ratings(lines).valid, titles),
+                        SumTable(paths.table, ("title",), "title string, total bigint"), paths.checkpoint)
+
+
+def _unmatched_table(paths: StreamPaths) -> SumTable:
+    return SumTable(paths.table, ("item_id",), "item_id bigint, n_lines bigint")
 
 
 def unmatched_from_stream(spark: SparkSession, unmatched: StreamPaths) -> DataFrame:
-    return upserts.read_current(spark, unmatched.table, ["item_id"], "item_id bigint, n_lines bigint")
+    """Rating lines of items without a title, as the last run left them."""
+    return _unmatched_table(unmatched).current(spark)
 
 
 TRAFFIC_SCHEMA = "server string, hour timestamp, n_requests bigint, n_errors bigint, bytes bigint"
@@ -85,8 +86,4 @@ def server_traffic_stream(spark: SparkSession, paths: StreamPaths, merge_every:
 
     Each line counts in the hour of its request, however late it arrives. Returns the table."""
     table = SumTable(paths.table, ("server", "hour"), TRAFFIC_SCHEMA, merge_every)
-    query = (line_stream(spark, paths.source, files_per_batch).writeStream
-             .foreachBatch(lambda batch, batch_id: table.add(weblogs.server_traffic(batch), batch_id))
-             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.current(spark)
+    return _add_arrived(line_stream(spark, paths.source, files_per_batch), weblogs.server_traffic, table, paths.checkpoint)

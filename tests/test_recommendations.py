@@ -71,3 +71,12 @@ def test_elements_in_comments_are_no_records(spark):
 def test_points_are_finite_decimals(spark):
     lines = [("1.5 2",), ("NaN 2",), ("40.25f 2",)]
     assert [tuple(r) for r in geo.parse_points(spark.createDataFrame(lines, "line string"), "space").collect()] == [(1.5, 2.0)]
+
+
+def test_headers_carry_over_the_stretches_of_a_long_file(spark):
+    lines = ["5", "1:", *"678", "2:", *"99999999", "3:", "4:", "1"]
+    rows = [(f"probe/{f}", i, line) for f in "ab" for i, line in enumerate(lines)]
+    blocks = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    whole, cut = (sorted(map(tuple, ratings._with_block_item(blocks, n).select("file", "line_no", "line", "header", "item_id").collect()),
+                         key=lambda r: r[:2]) for n in (1000, 3))
+    assert whole == cut and [r[4] for r in cut[:3]] == [None, 1, 1] and cut[13][4] == 2 and cut[-1][4] == 4

@@ -26,3 +26,10 @@ def test_traffic_of_lines_without_time_or_folder(spark):
     got = {(r["server"], r["hour"]): tuple(r)[2:] for r in weblogs.server_traffic(spark.createDataFrame(rows, "file string, line string")).collect()}
     hour = datetime.datetime(2024, 3, 1, 9)
     assert got == {("web1", hour.replace(hour=10)): (2, 1, 12), ("web1", hour): (1, 1, 0), (None, None): (2, 0, 0)}
+
+
+def test_a_count_without_keys_and_an_empty_source(spark, tmp_path):
+    table = SumTable(str(tmp_path / "t"), (), "n bigint", merge_every=2)
+    for batch_id, n in enumerate((3, 4, 5)):
+        table.add(spark.createDataFrame([(n,)], "n bigint"), batch_id)
+    assert [r["n"] for r in table.current(spark).collect()] == [12]
