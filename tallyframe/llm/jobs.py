@@ -86,8 +86,7 @@ def _remainder() -> Column:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labelled documents that are not held out."""
     docs = read(spark, base_dir, "documents")
-    labels = read(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(_remainder() != 0).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs.where(_remainder() != 0), read(spark, base_dir, "labels"))
     scored = docs.select("doc_id", (_remainder() == 0).alias("held_out"),
                          toxicity.toxicity(F.col("text"), model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

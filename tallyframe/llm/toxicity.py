@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.session import ensure_checkpoint_dir
+
 from .textbytes import ALNUM, FOLDED_CODES, column_bytes, mix, span_hashes, text_slices, word_spans
 
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
-#: Most labelled documents to learn from, and the longest text among them in bytes.
+#: Most labelled documents to learn from.
 SAMPLE_ROWS = 6000
-SAMPLE_TEXT_BYTES = 65_536
 #: Documents added to each feature, shared out like the classes, so that rare ones don't look telling by chance.
 SMOOTH = 30
 FALSE_ALARM = 5
@@ -64,6 +65,15 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([r for r, _ in found]), (np.concatenate([h for _, h in found]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
+#: A document as a model sees it: its embedding rows and how often each occurs.
+Counts = tuple[np.ndarray, np.ndarray]
+
+
+def feature_counts(text: str) -> Counts:
+    bucket, counts = np.unique(features(pa.array([text], pa.string()))[1], return_counts=True)
+    return bucket.astype(np.int32), counts.astype(np.int32)
+
+
 @dataclass
 class ToxicityModel:
     """``effects[b]`` is what embedding row b adds to the decision, ``weights[b]`` its share in the average."""
@@ -84,6 +94,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
+    def logits(self, documents: list[Counts]) -> np.ndarray:
+        """The decision on counted documents, before it becomes a probability."""
+        found = []
+        for bucket, counts in documents:
+            weight = self.weights[bucket] * counts
+            found.append((weight * self.effects[bucket]).sum() / max(weight.sum(), 1e-9))
+        return np.clip(np.array(found) + self.bias, -30, 30)
+
+
 def telling(holding: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The weight of each feature: how differently often the classes hold it, less one standard error.
 
@@ -96,7 +115,7 @@ def telling(holding: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.maximum(difference - np.sqrt((1 / held).sum(0)), 0) ** 2
 
 
-def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, batch: int = 64, rate: float = 0.1,
+def fit(documents: list[Counts], toxic: np.ndarray, dims: int = 8, epochs: int = 30, batch: int = 64, rate: float = 0.1,
         scale: float = 30.0, seed: int = 1) -> ToxicityModel:
     """Train embeddings and softmax jointly by mini-batches with AdaGrad steps.
 
@@ -104,10 +123,8 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, ba
     in hundreds moves an average little.
     """
     toxic = np.asarray(toxic, dtype=int)
-    documents, holding = [], np.zeros((2, BUCKETS))  # per class, how many documents hold a row
-    for text, label in zip(texts, toxic):
-        bucket, counts = np.unique(features(pa.array([text]))[1], return_counts=True)
-        documents.append((bucket.astype(np.int32), counts.astype(np.int32)))
+    holding = np.zeros((2, BUCKETS))  # per class, how many documents hold a row
+    for (bucket, _), label in zip(documents, toxic):
         holding[label, bucket] += 1
     seen = holding.sum(0)
     weights = telling(holding, np.bincount(toxic, minlength=2))
@@ -116,8 +133,8 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, ba
     layer, bias = rng.normal(0, 0.5, (dims, 2)), np.zeros(2)
     table_steps, layer_steps, bias_steps = np.full(BUCKETS, 1e-6), np.full((dims, 2), 1e-6), np.full(2, 1e-6)
     answers = np.eye(2)[toxic]
-    for _ in range(epochs if len(texts) else 0):
-        order = rng.permutation(len(texts))
+    for _ in range(epochs if documents else 0):
+        order = rng.permutation(len(documents))
         for at in range(0, len(order), batch):
             chosen = order[at:at + batch]
             bucket = np.concatenate([documents[i][0] for i in chosen])
@@ -143,33 +160,52 @@ def fit(texts: list[str], toxic: np.ndarray, dims: int = 8, epochs: int = 30, ba
                          float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from at most ``sample_rows`` labelled documents, drawn by a hash of their text.
+def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[list[Counts], np.ndarray]:
+    """Up to ``sample_rows`` labelled documents, counted in the tasks that read them, with their labels.
+
+    The choice is made on ids, hashes of texts and labels alone; whole texts are only read for what it chose."""
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw")).where("text is not null")
+    chosen = (texts.select("doc_id", "draw").join(known, "doc_id").distinct()
+                   .orderBy("draw", "label", "doc_id").limit(sample_rows).checkpoint())
+    wanted = texts.join(F.broadcast(chosen), ["doc_id", "draw"]).groupBy("doc_id", "draw", "label").agg(F.first("text").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            counted = [feature_counts(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("draw"), batch.column("label"), *(pa.array([c[i].tobytes() for c in counted], pa.binary()) for i in (0, 1))],
+                ["draw", "label", "bucket", "counts"])
+
+    found = wanted.mapInArrow(run, "draw bigint, label int, bucket binary, counts binary").toArrow().sort_by(
+        [("draw", "ascending"), ("label", "ascending")])
+    documents = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(c.as_buffer(), np.int32))
+                 for b, c in zip(found.column("bucket"), found.column("counts"))]
+    return documents, found.column("label").to_numpy()
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn from at most ``sample_rows`` documents (``doc_id, text``) with a label (``doc_id, toxic``), drawn by a hash of their text.
 
-    Rows without a label or text are left out, as are texts over ``SAMPLE_TEXT_BYTES``.
-    Without any labelled row all scores are one half.
+    Documents without a text, or with a label other than 0 and 1, are left out; repeated rows count once.
+    Without any labelled document all scores are one half.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        F.col("label").isin(0, 1) & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(sample_rows).toArrow()
-    texts, toxic = sample.column("text").to_pylist(), sample.column("label").to_numpy()
-    del sample
-    for_bias = np.arange(len(texts)) % 5 == 4
-    model = fit([t for t, held in zip(texts, for_bias) if not held], toxic[~for_bias], epochs=4)
-    return calibrated(model, pd.Series([t for t, held in zip(texts, for_bias) if held], dtype=object), toxic[for_bias])
+    ensure_checkpoint_dir(docs.sparkSession)
+    documents, toxic = _sample(docs, labels, sample_rows)
+    for_bias = np.arange(len(documents)) % 5 == 4
+    model = fit([d for d, held in zip(documents, for_bias) if not held], toxic[~for_bias], epochs=4)
+    return calibrated(model, [d for d, held in zip(documents, for_bias) if held], toxic[for_bias])
 
 
-def calibrated(model: ToxicityModel, texts: pd.Series, toxic: np.ndarray) -> ToxicityModel:
-    """Move the bias to where texts the model hasn't seen are told apart best.
+def calibrated(model: ToxicityModel, documents: list[Counts], toxic: np.ndarray) -> ToxicityModel:
+    """Move the bias to where documents the model hasn't seen are told apart best.
 
     A clean text taken for toxic counts as ``FALSE_ALARM`` missed ones, because
     rejected documents are lost.
     """
     if not toxic.any() or toxic.all():
         return model
-    scores = model.scores(texts)
-    logits = np.log(scores / (1 - scores))
+    logits = model.logits(documents)
     order = np.argsort(-logits)
     gain = np.cumsum(np.where(toxic[order] == 1, 1, -FALSE_ALARM))
     best = int(np.argmax(gain))

@@ -96,7 +96,7 @@ def test_vector_links_match_brute_force(spark):
 
 def test_toxicity_learns_and_knows_misspellings():
     clean, toxic = [prose(60, s) for s in range(300)], [f"{prose(30, s)} grumblewort {prose(30, s + 1)}" for s in range(300, 400)]
-    model = toxicity.fit(clean + toxic, np.array([0] * 300 + [1] * 100))
+    model = toxicity.fit([toxicity.feature_counts(t) for t in clean + toxic], np.array([0] * 300 + [1] * 100))
     scores = model.scores(pd.Series([prose(60, 999), prose(30, 998) + " grumblewortt " + prose(30, 997), "", None]))
     assert scores[0] < 0.5 < scores[1] and all(0 <= s <= 1 for s in scores)
 
@@ -108,11 +108,24 @@ def test_toxicity_learns_from_few_toxic_documents(insults, each, clean):
     words = ["".join(rng.choice("fghjkpqvwxyz") for _ in range(9)) for _ in range(insults)]
     texts = [prose(60, s) for s in range(clean)] + [
         f"{prose(30, 2000 + i)} {words[i % insults]} {prose(30, 4000 + i)}" for i in range(insults * each)]
-    model = toxicity.fit(texts, np.array([0] * clean + [1] * insults * each))
+    model = toxicity.fit([toxicity.feature_counts(t) for t in texts], np.array([0] * clean + [1] * insults * each))
     toxic = model.scores(pd.Series([f"{prose(30, 5000 + i)} {w}s {prose(30, 6000 + i)}" for i, w in enumerate(words)]))
     assert toxic.min() > model.scores(pd.Series([prose(60, s) for s in range(7000, 7050)])).max() and toxic.min() > 0.5
 
 
+def test_toxicity_sample_takes_long_and_repeated_texts_once(spark):
+    rows = [(i, prose(40, i) + " grumblewort" * (i % 3 == 0)) for i in range(60)] + [(60, prose(12_000, 60)), (61, None), (None, "x")]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0), 1) for i in range(70)] + [(5, None, 1), (6, 7, 1)], "doc_id long, toxic int, quality int")
+    documents, toxic = toxicity._sample(docs, labels, 1000)
+    want = sorted((toxicity.feature_counts(t)[1].sum(), int(i % 3 == 0)) for i, t in rows[:61])
+    assert sorted(zip((counts.sum() for _, counts in documents), toxic)) == want
+    assert len(toxicity._sample(docs, labels, 7)[0]) == 7
+    model = toxicity.train(docs, labels)
+    assert np.allclose(model.logits([toxicity.feature_counts(rows[0][1])]), np.log(1 / (1 / model.scores(pd.Series([rows[0][1]])) - 1)), atol=1e-3)
+    assert toxicity.train(docs, labels.where("false")).scores(pd.Series(["any"])) == pytest.approx(0.5)
+
+
 def test_contamination_is_found_wherever_it_lies(spark):
     items = [(i, prose(n, 50 + i)) for i, n in enumerate((6, 14, 30, 60))] + [(9, None), (10, "too short")]
     rows = [(10 * i + k, f"{prose(k, 7)} {t.upper()}. {prose(20, 8)}") for i, t in items[:4] for k in range(1, 9)]
