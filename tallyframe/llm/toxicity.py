@@ -14,6 +14,7 @@ the executors.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -71,7 +72,18 @@ Counts = tuple[np.ndarray, np.ndarray]
 
 def feature_counts(text: str) -> Counts:
     bucket, counts = np.unique(features(pa.array([text], pa.string()))[1], return_counts=True)
-    return bucket.astype(np.int32), counts.astype(np.int32)
+    return bucket.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _packed(counted: Counts) -> tuple[bytes, bytes]:
+    """Both arrays compressed, the sorted rows as steps from one to the next, for the way to the driver."""
+    bucket, counts = counted
+    return zlib.compress(np.diff(bucket, prepend=np.int32(0)).tobytes(), 1), zlib.compress(counts.astype(np.uint32).tobytes(), 1)
+
+
+def _unpacked(bucket: bytes, counts: bytes) -> Counts:
+    steps, numbers = np.frombuffer(zlib.decompress(bucket), np.int32), np.frombuffer(zlib.decompress(counts), np.uint32)
+    return np.cumsum(steps, dtype=np.int32), numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 @dataclass
@@ -172,15 +184,14 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> tuple[list[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            counted = [feature_counts(text) for text in batch.column("text").to_pylist()]
+            packed = [_packed(feature_counts(text)) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("draw"), batch.column("label"), *(pa.array([c[i].tobytes() for c in counted], pa.binary()) for i in (0, 1))],
+                [batch.column("draw"), batch.column("label"), *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))],
                 ["draw", "label", "bucket", "counts"])
 
     found = wanted.mapInArrow(run, "draw bigint, label int, bucket binary, counts binary").toArrow().sort_by(
         [("draw", "ascending"), ("label", "ascending")])
-    documents = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(c.as_buffer(), np.int32))
-                 for b, c in zip(found.column("bucket"), found.column("counts"))]
+    documents = [_unpacked(b.as_buffer(), c.as_buffer()) for b, c in zip(found.column("bucket"), found.column("counts"))]
     return documents, found.column("label").to_numpy()
 
 
