@@ -16,20 +16,24 @@ from tallyframe.session import fresh_path
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones finds toxic."""
-    labels = jobs.read(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, jobs.read(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity(F.col("text"), model, spark) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies; null and wordless texts all stay."""
-    key = weighted_minhash.text_key()
-    groups = weighted_minhash.near_duplicates(docs)
-    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"), F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False)).alias("has_words"))
-    alike = keyed.join(groups, "key", "left")
-    worded = alike.where("has_words").groupBy(F.coalesce("component", "key").alias("group")).agg(
-        F.min_by("doc", F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("key"))).alias("doc"))
-    return worded.select("doc.*").unionByName(keyed.where("not has_words").select("doc.*"))
+    """Keep one document of each group of exact or near copies; null and wordless texts all stay.
+
+    Survivors are chosen on keys and ids; whole documents are moved once, to meet the survivors,
+    where repeats of a surviving row also fall together."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    worded = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False))
+    keyed = docs.where(worded).select(weighted_minhash.text_key().alias("key"), doc_id.alias("id"), F.struct("*").alias("doc"))
+    rows = keyed.select("key", "id", F.col("doc.doc_id").alias("doc_id"))
+    alike = rows.join(weighted_minhash.near_duplicates(docs), "key", "left")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "id"))
+    kept = alike.groupBy(F.coalesce("component", "key").alias("group")).agg(first.alias("first")).select("first.key", "first.id")
+    once = keyed.join(kept, ["key", "id"], "left_semi").groupBy("key", "id").agg(F.first("doc").alias("doc"))
+    return once.select("doc.*").unionByName(docs.where(~worded))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
