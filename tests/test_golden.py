@@ -284,10 +284,10 @@ def test_kmeans_unknown_measure_raises(spark):
 
 def test_device_etl_drops_zero_coordinates_and_splits_model(spark):
     raw = lines(spark, [
-        "2024-03-01:00:00:01,Acme Note 3,x,dev1,4,5,6,7,8,9,10,11,0.0,5.0",
-        "2024-03-01:00:00:02|Acme Note 3|x|dev2|4|5|6|7|8|9|10|11|12.5|-5.25",
-        "2024-03-01:00:00:03/Solo/x/dev3/4/5/6/7/8/9/10/11/1.5/2.5",
-        "2024-03-01:00:00:04,A B,x,dev4,4,5,6,7,8,9,10,11,1.5,2.5,extra",
+        "2024-03-01:00:00:01,Acme Note 3,dev1,x,4,5,6,7,8,9,10,11,0.0,5.0",
+        "2024-03-01:00:00:02|Acme Note 3|dev2|x|4|5|6|7|8|9|10|11|12.5|-5.25",
+        "2024-03-01:00:00:03/Solo/dev3/x/4/5/6/7/8/9/10/11/1.5/2.5",
+        "2024-03-01:00:00:04,A B,dev4,x,4,5,6,7,8,9,10,11,1.5,2.5,extra",
         "short line"], "devices.txt")
     got = sorted(tuple(r) for r in etl.device_status_etl(raw).collect())
     assert got == [(1.5, 2.5, "2024-03-01:00:00:03", "Solo", "", "dev3"),
