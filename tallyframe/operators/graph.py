@@ -96,13 +96,18 @@ def place_links(edges: DataFrame, hub_links: int = HUB_LINKS) -> PlacedLinks:
     return PlacedLinks(weighted.repartition(tasks, "src", "part").persist(StorageLevel.MEMORY_AND_DISK), hubs)
 
 
-def rank_contributions(links: PlacedLinks, ranks: DataFrame) -> DataFrame:
-    """``src, dst, contribution``: each ranked source sends rank / out-degree to every destination."""
-    return links.from_pages(ranks).select("src", "dst", (F.col("rank") * F.col("w")).alias("contribution"))
+def rank_contributions(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, dst, contribution``: each ranked source sends rank / out-degree
+    to every destination (``links`` holds ``src, dst, w = 1 / out-degree``)."""
+    return _contributions(links.join(ranks.withColumnRenamed("node", "src"), "src"))
+
+
+def _contributions(ranked_links: DataFrame) -> DataFrame:
+    return ranked_links.select("src", "dst", (F.col("rank") * F.col("w")).alias("contribution"))
 
 
 def _received(links: PlacedLinks, ranks: DataFrame) -> DataFrame:
-    sent = rank_contributions(links, ranks)
+    sent = _contributions(links.from_pages(ranks))
     return sent.groupBy(F.col("dst").alias("node")).agg(F.sum("contribution").alias("got"))
 
 

@@ -123,7 +123,7 @@ def test_links_of_a_hub_in_parts_give_the_same_pages(spark):
     pages = spark.createDataFrame([("hub", 1.0), ("p2", 2.0), ("nowhere", 3.0)], "node string, rank double")
     whole, parts = (graph.place_links(links, n) for n in (100, 7))
     assert whole.hubs is None and parts.hubs.count() == 1
-    got = [sorted(tuple(r) for r in graph.rank_contributions(p, pages).collect()) for p in (whole, parts)]
+    got = [sorted(tuple(r) for r in p.from_pages(pages).select("src", "dst", "rank", "w").collect()) for p in (whole, parts)]
     assert got[0] == got[1] and len(got[0]) == 41
 
 
