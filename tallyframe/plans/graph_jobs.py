@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph
+from ..operators import graph, regions
 from ..operators.relational import top_n
 from .common import table
 
@@ -54,3 +54,8 @@ def stochastic_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
 def click_depth_job(spark: SparkSession, base_dir: str, start: str = "/wiki/Main_Page") -> DataFrame:
     """Fewest clicks from the main page to every page, to find pages that are buried or out of reach."""
     return graph.click_depths(edges(spark, base_dir), start)
+
+
+def link_regions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The core of pages that all reach each other, and how every other page is linked to it, to guide crawling."""
+    return regions.link_regions(edges(spark, base_dir))

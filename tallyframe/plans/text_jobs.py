@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import text
+from ..operators import mentions, text
+from ..operators.ratings import parse_titles
 from ..operators.relational import top_n
 from ..session import ensure_checkpoint_dir, fresh_path
 from ..sources import sinks
@@ -133,3 +134,9 @@ def next_word_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def work_keywords_job(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` words that best tell each work from the others."""
     return text.work_keywords(corpus(spark, base_dir), n)
+
+
+def title_opinions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often works mention each catalog title, and whether the words around the mentions are positive or negative."""
+    titles = parse_titles(table(spark, base_dir, "title_lines"))
+    return mentions.title_opinions(corpus(spark, base_dir), titles, lexicon_classes(spark, base_dir))

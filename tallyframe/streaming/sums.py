@@ -5,16 +5,18 @@ sum of all batches. No key is ever closed, so nothing is late, and no state is h
 batches. A log names the folder that counts for each batch: a batch that is replayed after a
 crash writes a second folder, of which the log counts only one. After ``merge_every`` batches
 the sums so far are written as one, so readers open a bounded number of folders.
-Nothing is overwritten or removed.
+Nothing is overwritten or removed. In place of sums, a table can keep another total that may
+be taken in parts, like the greatest value.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "batch_id bigint, merged boolean, folder string"
@@ -22,12 +24,13 @@ LOG_SCHEMA = "batch_id bigint, merged boolean, folder string"
 
 @dataclass(frozen=True)
 class SumTable:
-    """A table of sums under ``path``: the columns of ``schema`` that aren't ``keys`` are added up."""
+    """A table of sums under ``path``: the columns of ``schema`` that aren't ``keys`` are added up, or joined by ``total``."""
 
     path: str
     keys: tuple[str, ...]
     schema: str
     merge_every: int = 8
+    total: Callable[[str], Column] = F.sum
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in the sums of one micro-batch; doing so again for the same batch changes nothing."""
@@ -42,7 +45,7 @@ class SumTable:
             return spark.createDataFrame([], self.schema)
         rows = spark.read.schema(self.schema).parquet(*folders)
         sums = [c for c in rows.columns if c not in self.keys]
-        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in sums])
+        return rows.groupBy(*self.keys).agg(*[self.total(c).alias(c) for c in sums])
 
     def _write(self, rows: DataFrame, batch_id: int, merged: bool) -> None:
         folder = f"{self.path}/sums/{uuid.uuid4().hex}"
