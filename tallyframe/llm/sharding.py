@@ -47,25 +47,21 @@ def jump_shard(key: Column, n_shards: int) -> Column:
 def shard_documents(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All documents with ``shard``, ``slot`` and ``grown_shard``, the shard if one more is added.
 
-    Slots number each shard's documents from 0 without gaps. Rows without an id are
-    placed by their text, so they spread too; repeated rows share a shard and get
-    slots of their own. Columns named like the three results are replaced.
+    Slots number each shard's documents from 0 without gaps. The id alone decides the
+    shard, so rows without an id share one; repeated rows get slots of their own. Columns named
+    like the three results are replaced, all others kept whatever their names.
     """
     if n_shards < 1:
         raise ValueError("at least one shard is needed")
-    key = F.xxhash64(F.coalesce(F.xxhash64(F.col(id_col)), F.lit(0)),
-                     F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col))))
-    placed = docs.drop("shard", "slot", "grown_shard").select(
-        "*", F.struct(key.alias("key"), jump_shard(key, n_shards).alias("shard"),
-                      jump_shard(key, n_shards + 1).alias("grown")).alias("_place"))
-    block = F.pmod(F.xxhash64("_place.key", F.col(text_col)), F.lit(BLOCKS)).alias("_block")
-    placed = placed.select("*", block)
-    sizes = placed.groupBy(F.col("_place.shard").alias("_shard"), "_block").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_shard", "_block").orderBy("_place.key")
-    numbered = placed.withColumn("_shard", F.col("_place.shard")).withColumn("_row", F.row_number().over(within) - 1)
-    kept = [F.col(c) for c in docs.columns if c not in ("shard", "slot", "grown_shard")]
-    return (numbered.join(offsets, ["_shard", "_block"])
-            .select(*kept, F.col("_shard").alias("shard"), (F.col("_before") + F.col("_row")).alias("slot"),
-                    F.col("_place.grown").alias("grown_shard")))
+    key = F.xxhash64(F.col(id_col))
+    block = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(BLOCKS))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot", "grown_shard")]
+    placed = docs.select(F.struct(*kept).alias("doc"), jump_shard(key, n_shards).alias("shard"),
+                         jump_shard(key, n_shards + 1).alias("grown_shard"), block.alias("block"))
+    sizes = placed.groupBy("shard", "block").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("shard", "block").orderBy(F.col("doc").getField(id_col))
+    numbered = placed.withColumn("place", F.row_number().over(within) - 1)
+    return (numbered.join(offsets, ["shard", "block"])
+            .select("doc.*", "shard", (F.col("before") + F.col("place")).alias("slot"), "grown_shard"))

@@ -180,6 +180,17 @@ def test_appending_a_shard_moves_rows_into_it_only(docs):
     assert counts.min() > 3700 and counts.max() < 4300
 
 
+def test_the_id_alone_decides_the_shard(spark):
+    # Column names are those the operator itself might use.
+    rows = [(i % 50 or None, f"text {i}", i, i, i, i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _block int, block int, doc int, slot int")
+    got = sharding.shard_documents(docs.repartition(5), 7).toPandas()
+    assert sorted(got["block"]) == list(range(400)) and (got["block"] == got["doc"]).all()
+    assert (got.groupby("doc_id", dropna=False)[["shard", "grown_shard"]].nunique() == 1).all(axis=None)
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in got.groupby("shard")["slot"])
+    assert sharding.shard_documents(docs.where("false"), 7).count() == 0
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = [prose(120, s) for s in range(6)]
     edited = [t.replace(t.split()[60], "changed", 1) for t in base]
