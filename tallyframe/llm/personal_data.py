@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -27,7 +28,7 @@ CUES = ("account", "acct", "iban", "login", "passport", "password", "secret", "s
         "api_key", "api key", "customer no", "member no")
 SCHEMES = ("http://", "https://", "ftp://")
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
+_NAME = string.ascii_letters + string.digits + "._%+-"
 _MAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -56,7 +57,7 @@ def _email(text: str, at: int, free: int) -> Span | None:
     reach = _LOOK_BACK
     while True:  # widen the look back while it is all name characters
         low = max(free, at - reach)
-        start = _LOCAL.search(text, low, at).start()
+        start = low + len(text[low:at].rstrip(_NAME))
         if start > low or low == free:
             break
         reach *= 4

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -161,6 +162,15 @@ def test_personal_data_spans():
     assert personal_data.mask_text("to a@b.cd now") == "to <EMAIL> now" and personal_data.find_spans("") == []
 
 
+def test_base_spans_equal_the_patterns_on_odd_mixes():
+    # Random runs of the characters that addresses are made of, and one text whose long runs are slow to look back over.
+    address, rng = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), random.Random(8)
+    texts = ["".join(rng.choice("ab.@ -é") for _ in range(rng.randrange(60))) for _ in range(3000)]
+    for text in [*texts, "a" * 300_000 + " " + "b" * 200_000 + "@mail.example"]:
+        found = [(start, end) for start, kind, end in personal_data.find_spans(text) if kind == "email"]
+        assert found == [m.span() for m in address.finditer(text)]
+
+
 @pytest.mark.parametrize("text, account", [
     # All invented for the test, or the usual example of a bank account.
     ("IBAN: DE89 3704 0044 0532 0130 00 BIC X", "DE89 3704 0044 0532 0130 00"), ("iban DE89370400440532013000.", "DE89370400440532013000"),
