@@ -163,12 +163,13 @@ def test_personal_data_spans():
 
 
 def test_base_spans_equal_the_patterns_on_odd_mixes():
-    # Random runs of the characters that addresses are made of, and one text whose long runs are slow to look back over.
+    # Random runs of the characters that addresses are made of.
     address, rng = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), random.Random(8)
     texts = ["".join(rng.choice("ab.@ -é") for _ in range(rng.randrange(60))) for _ in range(3000)]
-    for text in [*texts, "a" * 300_000 + " " + "b" * 200_000 + "@mail.example"]:
+    for text in texts:
         found = [(start, end) for start, kind, end in personal_data.find_spans(text) if kind == "email"]
         assert found == [m.span() for m in address.finditer(text)]
+    assert personal_data.find_spans("a" * 300_000 + " " + "b" * 200_000 + "@mail.example") == [(300_001, "email", 500_014)]
 
 
 @pytest.mark.parametrize("text, account", [
