@@ -213,9 +213,11 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     table = (counts.where(F.col("n") < n * COMMON_SHARE).select(F.col("word").alias("key"), F.col("n").alias("c"), F.lit(None).cast("double").alias("gain"))
              .unionByName(gains(pairs.where(~often)).withColumn("c", F.lit(None).cast("bigint"))))
     c = F.coalesce("c", F.lit(0))
-    whole_text, word = F.col("key").isNull(), F.col("n") > 0
+    whole_text, word = F.col("whole_text"), F.col("n") > 0
     own = F.when(c > 0, F.log10(F.greatest(c, F.lit(1))) + log_known + F.log10(1 - F.get(weights, _bucket(c)))).otherwise(log_new)
-    return parts.join(table, "key", "left").groupBy("row").agg(
+    # Sums over a whole text have no key; they find nothing in the table and are spread by their row.
+    parts = parts.withColumns({"whole_text": F.col("key").isNull(), "key": F.coalesce("key", "row")})
+    return parts.join(table.withColumn("whole_text", F.lit(False)), ["key", "whole_text"], "left").groupBy("row").agg(
         F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum(F.when(whole_text | word, F.col("n")).otherwise(0)).alias("n_tokens"),
         F.sum(F.when(whole_text | (word & (c > 0)), F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
