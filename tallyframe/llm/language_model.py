@@ -6,11 +6,11 @@ training texts is set aside; expectation-maximisation finds the weights that mak
 likeliest under counts of the rest, one weight for each bucket of context frequency.
 The final counts cover all training texts.
 
-All pairs of words are counted, in tables that Spark deals out. The log probability of a
-text is a sum of one term for each word and one for each pair that training holds, so a
-text needs no more than to find its words and pairs in those tables. Frequent words and
-pairs go to every executor instead: at most a million can each make up a millionth of
-the corpus.
+All pairs of words are counted. Frequent words and pairs go to every executor: at most a
+million can each make up a millionth of the corpus. All other pairs meet in buckets, as
+sorted and compressed arrays that name the texts they stand in, so that one pass counts
+a pair and scores it everywhere. A rare word's pairs share a bucket, which thereby knows
+its count; only where the word before is rare is its count joined on afterwards.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,14 @@ COMMON_SHARE = 2.0 ** -20
 #: Steps to a doubling by which held-out pairs are sorted when the weights are learnt.
 RATIO_STEPS = 16
 END = np.uint64(0)
+#: Tokens for which a bucket of pairs is planned.
+BUCKET_TOKENS = 1 << 20
+#: Marks the code of a rare word, which is its hash; a frequent word's is its place among them.
+RARE = np.uint64(1 << 63)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_PAIRS = {"word": np.uint64, "before": np.uint64, "text": np.uint32, "n": np.uint32, "counted": np.uint32}
+_PAIR_SCHEMA = "bucket bigint, size bigint, first bigint, " + ", ".join(f"{name} binary" for name in _PAIRS)
+_PAIR_TYPES = {"bucket": pa.int64(), "size": pa.int64(), "first": pa.int64()} | dict.fromkeys(_PAIRS, pa.binary())
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,30 +59,85 @@ def words_before(row: np.ndarray, words: np.ndarray) -> np.ndarray:
     return before
 
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(mix(before + _STEP) * _STEP + words)
-
-
 @dataclass
-class Lookup:
-    """Values of frequent words or pairs, by ascending key."""
+class Words:
+    """Frequent words by ascending hash, with their counts; the last entry stands for no word."""
     keys: np.ndarray
-    values: np.ndarray
+    n: np.ndarray
+    kept: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
-        """From rows of key and value."""
-        keys, values = (c.to_numpy() for c in table.toArrow().columns)
-        keys = keys.astype(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
+    def of(cls, table: DataFrame) -> Words:
+        """From rows of word, n and kept."""
+        keys, n, kept = (c.to_numpy().astype(np.int64) for c in table.select("word", "n", "kept").toArrow().columns)
+        order = np.argsort(keys.view(np.uint64))
+        return cls(np.append(keys.view(np.uint64)[order], ~np.uint64(0)), np.append(n[order], 0), np.append(kept[order], 0))
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, words)
+        return np.where(self.keys[at] == words, at.astype(np.uint64), words | RARE)
+
+
+def look_up(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Counts of frequent words, 0 for rare ones."""
+    return table[np.where(codes < RARE, codes, np.uint64(len(table) - 1)).astype(np.int64)]
+
+
+def run_sums(same: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of ``values`` over the run of entries alike in all of ``same``."""
+    starts = run_starts(same)
+    return np.repeat(np.add.reduceat(values, starts), np.diff(starts, append=len(values))) if len(values) else values
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's value, 0 if it isn't frequent."""
-        if not len(self.keys):
-            return np.zeros(len(keys), self.values.dtype)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], 0)
+
+def run_starts(same: list[np.ndarray]) -> np.ndarray:
+    new = np.zeros(len(same[0]), dtype=bool)
+    new[:1] = True
+    for values in same:
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def filled(columns: dict, types: dict[str, pa.DataType]) -> pa.Table:
+    """A table with all columns of ``types``; those that aren't given are null."""
+    size = len(next(iter(columns.values())))
+    return pa.table({name: pa.array(columns[name]).cast(kind) if name in columns else pa.nulls(size, kind) for name, kind in types.items()})
+
+
+def deal_pairs(before: np.ndarray, word: np.ndarray, text: np.ndarray, counted: np.ndarray, buckets: int, first: int = 0) -> dict[str, list]:
+    """One row per bucket with its pairs of codes, how often each text has them, and how many of those count.
+
+    The pairs that end in one rare word share a bucket; other pairs are spread by both words.
+    """
+    bucket = np.where(word < RARE, mix(before * _STEP + word), word) % np.uint64(buckets)
+    order = np.lexsort((text, before, word, bucket))
+    bucket, word, before, text = (x[order] for x in (bucket, word, before, text))
+    rows = {name: [] for name in _PAIR_TYPES}
+    starts = run_starts([bucket, word, before, text])
+    if not len(starts):
+        return rows
+    n, counted = np.diff(starts, append=len(order)), np.add.reduceat(counted[order].astype(np.int64), starts)
+    bucket, word, before, text = (x[starts] for x in (bucket, word, before, text))
+    cuts = [*run_starts([bucket]), len(bucket)]
+    for a, z in zip(cuts, cuts[1:]):
+        # Sorted codes differ little from one to the next.
+        columns = {"word": np.diff(word[a:z], prepend=np.uint64(0)), "before": before[a:z], "text": text[a:z], "n": n[a:z], "counted": counted[a:z]}
+        packed = (pa.compress(columns[name].astype(kind).tobytes(), "zstd", asbytes=True) for name, kind in _PAIRS.items())
+        for values, value in zip(rows.values(), (int(bucket[a]), int(z - a), first, *packed)):
+            values.append(value)
+    return rows
+
+
+def gather_pairs(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """All pairs of one bucket by word and word before: word, before, text, n and counted."""
+    found = {name: [np.zeros(0, dtype=kind)] for name, kind in _PAIRS.items()}
+    found["text"] = [np.zeros(0, dtype=np.int64)]
+    for row in table.select(["size", "first", *_PAIRS]).to_pylist():
+        for name, kind in _PAIRS.items():
+            values = np.frombuffer(pa.decompress(row[name], row["size"] * np.dtype(kind).itemsize, "zstd"), dtype=kind)
+            found[name].append(np.cumsum(values, dtype=kind) if name == "word" else values + np.int64(row["first"]) if name == "text" else values)
+    word, before, text, n, counted = (np.concatenate(parts) for parts in found.values())
+    order = np.lexsort((before, word))
+    return word[order], before[order], text[order], n[order].astype(np.int64), counted[order].astype(np.int64)
 
 
 def interpolate(bucket: np.ndarray, ratio: np.ndarray, tokens_aside: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -91,25 +154,12 @@ def interpolate(bucket: np.ndarray, ratio: np.ndarray, tokens_aside: np.ndarray,
     return weight
 
 
-def _with_word_counts(pairs: DataFrame, counts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Pairs with both words' counts (before_n, before_kept, word_n, word_kept)."""
-    def named(table: DataFrame, side: str) -> DataFrame:
-        return table.select(F.col("word").alias(f"{side}_key"), F.col("n").alias(f"{side}_n"), F.col("kept").alias(f"{side}_kept"))
-
-    found = pairs
-    for side in ("before", "word"):
-        found = found.join(F.broadcast(named(frequent, side)), F.col(side) == F.col(f"{side}_key"), "left").drop(f"{side}_key")
-    rest = found.where("before_n is null or word_n is null")
-    for side in ("before", "word"):
-        # Pairs whose word is known already are spread by their own key, which no word has.
-        rest = rest.withColumn("key", F.when(F.col(f"{side}_n").isNull(), F.col(side)).otherwise(F.col("pair")))
-        rest = rest.join(named(counts, "c"), F.col("key") == F.col("c_key"), "left").withColumns(
-            {f"{side}_{c}": F.coalesce(f"{side}_{c}", f"c_{c}") for c in ("n", "kept")}).drop("key", "c_key", "c_n", "c_kept")
-    return found.where("before_n is not null and word_n is not null").unionByName(rest)
+def context_bucket(count: np.ndarray) -> np.ndarray:
+    """Contexts of similar frequency, by powers of two."""
+    return np.log2(count + 1).astype(int)
 
 
 def _bucket(count: Column) -> Column:
-    """Contexts of similar frequency, by powers of two."""
     return F.floor(F.log2(count + F.lit(1))).cast("int")
 
 
@@ -140,87 +190,114 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                        F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"),
                        F.coalesce(F.sum(F.when(F.col("kept") == 0, F.col("n"))), F.lit(0)).alias("unseen")).first()
     n, kept, aside_tokens = total["n"], total["kept"], total["n"] - total["kept"]
-    frequent = counts.where(F.col("n") >= n * COMMON_SHARE)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 16 << 20):
-            row, words = tokens(part.column("text"))
-            before = words_before(row, words)
-            found, first, where = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
-            aside = part.column("aside").to_numpy(zero_copy_only=False)[row]
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x.view(np.int64)) for x in (found, before[first], words[first])), pa.array(np.bincount(where, minlength=len(found))),
-                 pa.array(np.bincount(where, ~aside, len(found)).astype(np.int64))], ["pair", "before", "word", "n", "kept"])
-
-    pairs = (training.mapInArrow(count_pairs, "pair bigint, before bigint, word bigint, n bigint, kept bigint").groupBy("pair")
-             .agg(F.max("before").alias("before"), F.max("word").alias("word"), F.sum("n").alias("n"), F.sum("kept").alias("kept"))
-             .checkpoint())
     new = (total["unseen"] + 0.5) / (aside_tokens + 1)
-    by_word = F.when(F.col("word_kept") > 0, F.col("word_kept") * ((1 - new) / max(kept, 1))).otherwise(new)
-    ratio = F.col("kept") / F.col("before_kept") / by_word
-    aside = (_with_word_counts(pairs.where("n > kept"), counts, frequent).where("before_kept > 0")
-             .groupBy(_bucket(F.col("before_kept")).alias("bucket"),
-                      F.when(F.col("kept") > 0, F.round(F.log2(ratio) * RATIO_STEPS)).alias("step"))
-             .agg(F.sum(F.col("n") - F.col("kept")).alias("n")).toPandas())
-    weight = interpolate(aside["bucket"].to_numpy(np.int64), np.exp2(aside["step"].to_numpy(float) / RATIO_STEPS, where=aside["step"].notna().to_numpy(),
-                                                                    out=np.zeros(len(aside))), aside["n"].to_numpy(float))
-    weights = F.array(*(F.lit(float(w)) for w in weight))
-    # What a pair adds to the terms of its words.
-    mine = F.get(weights, _bucket(F.col("before_n")))
-    gain = F.log10(1 + mine / (1 - mine) * F.col("n") / F.col("before_n") / F.col("word_n") * (n / (1 - new)))
-
-    def gains(of: DataFrame) -> DataFrame:
-        return _with_word_counts(of, counts, frequent).select(F.col("pair").alias("key"), gain.alias("gain"))
-
-    often = F.col("n") >= n * COMMON_SHARE
+    buckets = n // BUCKET_TOKENS + 1
     context = docs.sparkSession.sparkContext
-    known = context.broadcast(Lookup.of(frequent.select("word", "n")))
-    known_pairs = context.broadcast(Lookup.of(gains(pairs.where(often))))
-    log_new, log_known, whole = float(np.log10(new)), float(np.log10((1 - new) / max(n, 1))), n + 0.5 * (total["words"] + 1)
-    log_rest = np.log10(1 - weight)
+    common = context.broadcast(Words.of(counts.where(F.col("n") >= n * COMMON_SHARE)))
+    rare = counts.where(F.col("n") < n * COMMON_SHARE).withColumn("key", F.col("word").bitwiseOR(F.lit(-2 ** 63)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, 16 << 20):
+            row, words = tokens(part.column("text"))
+            kept_row = ~part.column("aside").to_numpy(zero_copy_only=False)
+            word, before = common.value.codes(words), common.value.codes(words_before(row, words))
+            yield from filled(deal_pairs(before, word, np.zeros_like(row), kept_row[row], buckets), _PAIR_TYPES).to_batches()
+
+    def weigh(table: pa.Table) -> pa.Table:
+        """The bucket's frequent pairs with their counts, and all its pairs found in texts set aside."""
+        word, before, _, times, counted = gather_pairs(table)
+        word_kept = np.where(word < RARE, look_up(common.value.kept, word), run_sums([word], counted))
+        starts = run_starts([word, before])
+        times, counted = (run_sums([word, before], x)[starts] for x in (times, counted))
+        word, before, word_kept = word[starts], before[starts], word_kept[starts]
+        often, aside = np.flatnonzero(times >= n * COMMON_SHARE), np.flatnonzero(times > counted)
+        by_word = np.where(word_kept > 0, word_kept * ((1 - new) / max(kept, 1)), new)
+        context_kept = pa.array(look_up(common.value.kept, before)[aside], mask=before[aside] >= RARE)
+        return pa.table({
+            "often": pa.array(np.repeat([True, False], [len(often), len(aside)])),
+            "key": np.concatenate([before[often] << np.uint64(32) | word[often], before[aside]]).view(np.int64),
+            "n": np.concatenate([times[often], (times - counted)[aside]]),
+            "context_kept": pa.concat_arrays([pa.nulls(len(often), pa.int64()), context_kept]),
+            "likelier": np.concatenate([np.zeros(len(often)), (counted / by_word)[aside]])})
+
+    weighed = (training.mapInArrow(training_pairs, _PAIR_SCHEMA).groupBy("bucket")
+               .applyInArrow(weigh, "often boolean, key bigint, n bigint, context_kept bigint, likelier double").checkpoint())
+    aside = weighed.where("not often").drop("often")
+    aside = aside.where("context_kept is not null").unionByName(
+        aside.where("context_kept is null").drop("context_kept").join(rare.select("key", F.col("kept").alias("context_kept")), "key"))
+    ratio = F.col("likelier") / F.col("context_kept")
+    steps = (aside.where("context_kept > 0")
+             .groupBy(_bucket(F.col("context_kept")).alias("bucket"), F.when(ratio > 0, F.round(F.log2(ratio) * RATIO_STEPS)).alias("step"))
+             .agg(F.sum("n").alias("n")).toPandas())
+    ratios = np.exp2(steps["step"].to_numpy(float) / RATIO_STEPS)
+    weight = interpolate(steps["bucket"].to_numpy(np.int64), np.nan_to_num(ratios), steps["n"].to_numpy(float))
+    pair_keys, pair_counts = (c.to_numpy() for c in weighed.where("often").select("key", "n").toArrow().columns)
+    order = np.argsort(pair_keys)
+    common_pairs = context.broadcast((np.append(pair_keys[order], np.iinfo(np.int64).max), np.append(pair_counts[order], 0)))
+    whole = n + 0.5 * (total["words"] + 1)
+
+    def prior(word_n: np.ndarray) -> np.ndarray:
+        return np.where(word_n > 0, word_n * ((1 - new) / max(n, 1)), new)
+
+    def log_share(pair_n: np.ndarray, before_n: np.ndarray, by_word: np.ndarray) -> np.ndarray:
+        mine = weight[context_bucket(before_n)]
+        return np.log10(mine * pair_n / before_n + (1 - mine) * by_word)
+
+    def find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums over what frequent words and pairs tell of each text, and all its other pairs."""
         first = TaskContext.get().partitionId() << 40
-        for part in text_slices(batches):
-            row, found = tokens(part.column("text"))
-            number = known.value.find(found)
-            hit = number > 0
-            pair = pair_keys(words_before(row, found), found)
-            added = known_pairs.value.find(pair)
-            ids = part.column("doc_id")
-            # A text has as many ends as starts, so each word's term as a context can stand with the word itself.
-            own = np.log10(number[hit]) + log_known + log_rest[np.log2(number[hit] + 1).astype(int)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(first + np.arange(part.num_rows)), ids, pa.nulls(part.num_rows, pa.int64()), pa.array(np.bincount(row[hit], minlength=part.num_rows)),
-                 pa.array((np.bincount(row[hit], own, part.num_rows) + np.bincount(row, added, part.num_rows)).astype(float)),
-                 pa.array(np.bincount(row[hit], np.log10((number[hit] + 0.5) / whole), part.num_rows).astype(float))], names)
-            for keys, rare in ((found, ~hit), (pair, added == 0)):
-                rare = np.flatnonzero(rare)
-                rare = rare[np.lexsort((keys[rare], row[rare]))]
-                new_one = np.ones(len(rare), dtype=bool)
-                new_one[1:] = (np.diff(row[rare]) != 0) | (keys[rare][1:] != keys[rare][:-1])
-                at = np.flatnonzero(new_one)
-                times = np.diff(np.append(at, len(rare)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(first + row[rare][at]), pa.nulls(len(at), ids.type), pa.array(keys[rare][at].view(np.int64)),
-                     pa.array(times if keys is found else -times), pa.nulls(len(at), pa.float64()), pa.nulls(len(at), pa.float64())], names)
-            first += part.num_rows
-
-    # Of rare words and pairs a part holds the key and how often the text has it, for pairs as a negative number.
-    names = ["row", "doc_id", "key", "n", "model", "base"]
+        pair_keys, pair_counts = common_pairs.value
+        for part in text_slices(batches, 16 << 20):
+            size = part.num_rows
+            row, words = tokens(part.column("text"))
+            word, before = common.value.codes(words), common.value.codes(words_before(row, words))
+            word_n, before_n = look_up(common.value.n, word), look_up(common.value.n, before)
+            key = np.where((word < RARE) & (before < RARE), before << np.uint64(32) | word, RARE - np.uint64(1)).view(np.int64)
+            at = np.searchsorted(pair_keys, key)
+            pair_n = np.where(pair_keys[at] == key, pair_counts[at], 0)
+            hit, told = word < RARE, pair_n > 0
+            sums = {"n_tokens": np.bincount(row, minlength=size), "n_known": np.bincount(row[hit], minlength=size),
+                    "base": np.bincount(row[hit], np.log10((word_n[hit] + 0.5) / whole), size),
+                    "model": np.bincount(row[told], log_share(pair_n[told], before_n[told], prior(word_n[told])), size)}
+            ids, at = part.column("doc_id"), np.arange(size)
+            types = _PAIR_TYPES | {"doc_id": ids.type, "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "model": pa.float64()}
+            yield from filled({"bucket": at % buckets, "first": first + at, "doc_id": ids} | sums, types).to_batches()
+            learnt = part.column("learn").to_numpy(zero_copy_only=False)[row]
+            yield from filled(deal_pairs(before[~told], word[~told], row[~told], learnt[~told], buckets, first), types).to_batches()
+            first += size
+
+    def score(table: pa.Table) -> pa.Table:
+        """Sums over the bucket's pairs for each text; pairs after a rare word stay open, with its code as key."""
+        texts = table.filter(pc.is_null(table["size"]))
+        word, before, text, times, counted = gather_pairs(table.filter(pc.is_valid(table["size"])))
+        pair_n = run_sums([word, before], counted)
+        hidden = word >= RARE
+        word_n = np.where(hidden, run_sums([word], counted), look_up(common.value.n, word))
+        by_word, still_open = prior(word_n), before >= RARE
+        closed = ~still_open
+        found, at = np.unique(text, return_inverse=True)
+        log = log_share(pair_n[closed], look_up(common.value.n, before[closed]), by_word[closed])
+        texts = texts.select(["first", "doc_id", "n_tokens", "n_known", "base", "model"]).rename_columns({"first": "row"})
+        types = {"row": pa.int64(), "doc_id": texts.schema.field("doc_id").type, "key": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+                 "base": pa.float64(), "model": pa.float64(), "prior": pa.float64()}
+        sums = {"row": found, "n_known": np.bincount(at, times * (hidden & (word_n > 0)), len(found)).astype(np.int64),
+                "base": np.bincount(at, times * hidden * np.log10((word_n + 0.5) / whole), len(found)),
+                "model": np.bincount(at[closed], times[closed] * log, len(found))}
+        left = {"row": text[still_open], "key": before[still_open].view(np.int64), "n_tokens": times[still_open],
+                "model": pair_n[still_open], "prior": by_word[still_open]}
+        whole_texts = {name: texts[name].combine_chunks() for name in texts.column_names}
+        return pa.concat_tables([filled(part, types) for part in (whole_texts, sums, left)])
+
     kind = type_of(rows, "doc_id")
-    parts = rows.mapInArrow(score, f"row bigint, doc_id {kind}, key bigint, n bigint, model double, base double")
-    table = (counts.where(F.col("n") < n * COMMON_SHARE).select(F.col("word").alias("key"), F.col("n").alias("c"), F.lit(None).cast("double").alias("gain"))
-             .unionByName(gains(pairs.where(~often)).withColumn("c", F.lit(None).cast("bigint"))))
-    c = F.coalesce("c", F.lit(0))
-    whole_text, word = F.col("whole_text"), F.col("n") > 0
-    own = F.when(c > 0, F.log10(F.greatest(c, F.lit(1))) + log_known + F.log10(1 - F.get(weights, _bucket(c)))).otherwise(log_new)
-    # Sums over a whole text have no key; they find nothing in the table and are spread by their row.
-    parts = parts.withColumns({"whole_text": F.col("key").isNull(), "key": F.coalesce("key", "row")})
-    return parts.join(table.withColumn("whole_text", F.lit(False)), ["key", "whole_text"], "left").groupBy("row").agg(
-        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum(F.when(whole_text | word, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when(whole_text | (word & (c > 0)), F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(n).cast("bigint").alias("train_tokens"),
-        F.sum(F.when(whole_text, F.col("base")).when(word, F.col("n") * F.log10((c + 0.5) / whole)).otherwise(0)).alias("base_score"),
-        F.sum(F.when(whole_text, F.col("model")).when(word, F.col("n") * own)
-              .otherwise(-F.col("n") * F.coalesce("gain", F.lit(0)))).alias("score")).drop("row")
+    sums = f"doc_id {kind}, n_tokens bigint, n_known bigint, base double, model double"
+    parts = (rows.mapInArrow(find_pairs, f"{_PAIR_SCHEMA}, {sums}").groupBy("bucket")
+             .applyInArrow(score, f"row bigint, doc_id {kind}, key bigint, n_tokens bigint, n_known bigint, base double, model double, prior double"))
+    # Finished sums have no key; they find nothing among the rare words and are spread by their row.
+    parts = parts.withColumns({"open": F.col("key").isNotNull(), "key": F.coalesce("key", "row")})
+    joined = parts.join(rare.select("key", F.lit(True).alias("open"), F.col("n").alias("c")), ["key", "open"], "left")
+    mine = F.get(F.array(*(F.lit(float(w)) for w in weight)), _bucket(F.col("c")))
+    share = F.when(F.col("c") > 0, mine * F.col("model") / F.col("c") + (1 - mine) * F.col("prior")).otherwise(F.col("prior"))
+    return joined.groupBy("row").agg(
+        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.sum(F.when(~F.col("open"), F.col("n_tokens"))).alias("n_tokens"),
+        F.sum("n_known").alias("n_known"), F.lit(n).cast("bigint").alias("train_tokens"), F.sum("base").alias("base_score"),
+        F.sum(F.when(F.col("open"), F.col("n_tokens") * F.log10(share)).otherwise(F.col("model"))).alias("score")).drop("row")

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -226,6 +227,52 @@ def test_language_model_scores(spark):
         assert math.isclose(got[i]["base_score"], sum(math.log10((counts.get(w, 0) + 0.5) / whole) for w in ws))
         assert got[i]["score"] < 0
     assert len(got) == len(texts) and got[0]["train_tokens"] == len(training)
+    assert language_model.score_texts(docs.where("false"), learn).count() == 0
+
+
+def interpolated_scores(texts: dict[int, str], training: set[int], aside: set[int]) -> dict[int, float]:
+    """The same model in plain Python: shares of pairs and words, mixed by weights learnt on the texts set aside."""
+    def count(ids):
+        words, pairs = Counter(), Counter()
+        for i in ids:
+            tokens = [*texts[i].split(), ""]
+            words.update(tokens)
+            pairs.update(zip(["", *tokens], tokens))
+        return words, pairs
+
+    (words, pairs), (kept, kept_pairs), (rest, rest_pairs) = count(training), count(training - aside), count(aside)
+    new = (sum(n for w, n in rest.items() if not kept[w]) + 0.5) / (rest.total() + 1)
+    seen = [(int(math.log2(kept[b] + 1)), kept_pairs[b, w] / kept[b] / (kept[w] * (1 - new) / kept.total() if kept[w] else new), n)
+            for (b, w), n in rest_pairs.items() if kept[b]]
+    weight = [0.5] * 64
+    for _ in range(50):
+        mass, mine = [1.0] * 64, [0.5] * 64
+        for bucket, ratio, n in seen:
+            mass[bucket] += n
+            mine[bucket] += n * weight[bucket] * ratio / (weight[bucket] * ratio + 1 - weight[bucket])
+        weight = [a / b for a, b in zip(mine, mass)]
+
+    def term(b, w):
+        share = weight[int(math.log2(words[b] + 1))] if words[b] else 0
+        by_word = words[w] * (1 - new) / words.total() if words[w] else new
+        return math.log10((share * pairs[b, w] / words[b] if words[b] else 0) + (1 - share) * by_word)
+
+    return {i: sum(term(b, w) for b, w in zip(["", *t.split()], [*t.split(), ""])) for i, t in texts.items()}
+
+
+@pytest.mark.parametrize("common_share", [0, 0.002, 0.01, 2])
+def test_language_model_equals_plain_python(spark, monkeypatch, common_share):
+    # Whether words and pairs are sent to every executor, meet in buckets or are joined must not matter.
+    monkeypatch.setattr(language_model, "COMMON_SHARE", common_share)
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 1500)
+    monkeypatch.setattr(language_model, "RATIO_STEPS", 1 << 20)
+    rng = random.Random(5)
+    texts = {i: " ".join(VOCABULARY[int(900 * rng.random() ** 3)] for _ in range(rng.randrange(80))) + f" only{i} {'only' * (i % 3)}" for i in range(150)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    aside = {r[0] for r in docs.where("doc_id % 5 > 0 and pmod(xxhash64(text), 10) = 0").select("doc_id").collect()}
+    want = interpolated_scores(texts, {i for i in texts if i % 5}, aside)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") % 5 > 0).collect()}
+    assert aside and got == pytest.approx(want, rel=1e-5)
 
 
 @pytest.mark.parametrize("common_share", [0, 0.01, 2])
