@@ -118,7 +118,7 @@ def user_cosine_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_similar_items(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Each item's ``n`` most cosine-similar items."""
-    return sim.top_neighbours(item_cosine_similarity(spark, base_dir), n)
+    return sim.top_neighbours(sim.cosine_similarity(_ratings(spark, base_dir), "item", nearest=n), n)
 
 
 def training_blocks(spark: SparkSession, base_dir: str) -> rt.Parsed:
