@@ -200,7 +200,8 @@ def recommend_titles_job(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
     """For every user the ``n`` best items not yet rated, found through items like those the user liked."""
     ensure_checkpoint_dir(spark)
     ratings = sim.one_rating_per_pair(_ratings(spark, base_dir)).checkpoint()
-    best = sim.recommend(ratings, sim.cosine_similarity(ratings, "item"), n)
+    similar = sim.cosine_similarity(ratings, "item", nearest=sim.NEIGHBOURS, decimals=6)
+    best = sim.recommend(ratings, similar, n)
     return best.join(titles(spark, base_dir).select("item_id", "title"), "item_id", "left").select(
         "user_id", "rank", "item_id", "title", "score")
 
