@@ -35,6 +35,8 @@ SAMPLE_ROWS = 6000
 #: Documents added to each feature, shared out like the classes, so that rare ones don't look telling by chance.
 SMOOTH = 30
 FALSE_ALARM = 5
+#: Text scored at a time; its n-grams take about a hundred times as much memory.
+SCORED_BYTES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,7 +99,7 @@ class ToxicityModel:
         """The probability of the toxic class per text; an empty text gets that of a neutral average."""
         out = []
         batch = pa.RecordBatch.from_arrays([pa.array(texts.fillna(""), pa.string())], ["text"])
-        for part in text_slices(iter([batch]), 1 << 20):
+        for part in text_slices(iter([batch]), SCORED_BYTES):
             row, bucket = features(part.column("text"))
             weight = self.weights[bucket]
             total = np.bincount(row, weight, part.num_rows)
