@@ -103,6 +103,23 @@ def filled(columns: dict, types: dict[str, pa.DataType]) -> pa.Table:
     return pa.table({name: pa.array(columns[name]).cast(kind) if name in columns else pa.nulls(size, kind) for name, kind in types.items()})
 
 
+_ZSTD = pa.Codec("zstd", compression_level=3)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Compressed; of 32-bit numbers all first bytes come first, then all second ones, as their high bytes are alike."""
+    if values.itemsize == 4:
+        values = values.view(np.uint8).reshape(-1, 4).T
+    return _ZSTD.compress(values.tobytes(), asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    values = _ZSTD.decompress(data, size * np.dtype(kind).itemsize, asbytes=True)
+    if np.dtype(kind).itemsize == 4:
+        values = np.frombuffer(values, np.uint8).reshape(4, size).T.tobytes()
+    return np.frombuffer(values, kind)
+
+
 def deal_pairs(before: np.ndarray, word: np.ndarray, text: np.ndarray, counted: np.ndarray, buckets: int, first: int = 0) -> dict[str, list]:
     """One row per bucket with its pairs of codes, how often each text has them, and how many of those count.
 
@@ -121,8 +138,8 @@ def deal_pairs(before: np.ndarray, word: np.ndarray, text: np.ndarray, counted:
     for a, z in zip(cuts, cuts[1:]):
         # Sorted codes differ little from one to the next.
         columns = {"word": np.diff(word[a:z], prepend=np.uint64(0)), "before": before[a:z], "text": text[a:z], "n": n[a:z], "counted": counted[a:z]}
-        packed = (pa.compress(columns[name].astype(kind).tobytes(), "zstd", asbytes=True) for name, kind in _PAIRS.items())
-        for values, value in zip(rows.values(), (int(bucket[a]), int(z - a), first, *packed)):
+        compressed = (packed(columns[name].astype(kind)) for name, kind in _PAIRS.items())
+        for values, value in zip(rows.values(), (int(bucket[a]), int(z - a), first, *compressed)):
             values.append(value)
     return rows
 
@@ -133,7 +150,7 @@ def gather_pairs(table: pa.Table) -> tuple[np.ndarray, ...]:
     found["text"] = [np.zeros(0, dtype=np.int64)]
     for row in table.select(["size", "first", *_PAIRS]).to_pylist():
         for name, kind in _PAIRS.items():
-            values = np.frombuffer(pa.decompress(row[name], row["size"] * np.dtype(kind).itemsize, "zstd"), dtype=kind)
+            values = unpacked(row[name], row["size"], kind)
             found[name].append(np.cumsum(values, dtype=kind) if name == "word" else values + np.int64(row["first"]) if name == "text" else values)
     word, before, text, n, counted = (np.concatenate(parts) for parts in found.values())
     order = np.lexsort((before, word))
@@ -196,12 +213,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     common = context.broadcast(Words.of(counts.where(F.col("n") >= n * COMMON_SHARE)))
     rare = counts.where(F.col("n") < n * COMMON_SHARE).withColumn("key", F.col("word").bitwiseOR(F.lit(-2 ** 63)))
 
+    # Per-token arrays of a slice are large; each function here lets go of its own before the pairs are sorted.
+    def coded_pairs(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Code of the word before, code of the word, and row of every token."""
+        row, words = tokens(part.column("text"))
+        before = common.value.codes(words_before(row, words))
+        return before, common.value.codes(words), row.astype(np.uint32)
+
+    def pairs_to_learn(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        before, word, row = coded_pairs(part)
+        return before, word, np.zeros(len(row), np.uint8), ~part.column("aside").to_numpy(zero_copy_only=False)[row]
+
     def training_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 16 << 20):
-            row, words = tokens(part.column("text"))
-            kept_row = ~part.column("aside").to_numpy(zero_copy_only=False)
-            word, before = common.value.codes(words), common.value.codes(words_before(row, words))
-            yield from filled(deal_pairs(before, word, np.zeros_like(row), kept_row[row], buckets), _PAIR_TYPES).to_batches()
+            yield from filled(deal_pairs(*pairs_to_learn(part), buckets), _PAIR_TYPES).to_batches()
 
     def weigh(table: pa.Table) -> pa.Table:
         """The bucket's frequent pairs with their counts, and all its pairs found in texts set aside."""
@@ -243,28 +268,33 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         mine = weight[context_bucket(before_n)]
         return np.log10(mine * pair_n / before_n + (1 - mine) * by_word)
 
-    def find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def told_by_frequent(part: pa.RecordBatch) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, ...]]:
         """Sums over what frequent words and pairs tell of each text, and all its other pairs."""
-        first = TaskContext.get().partitionId() << 40
+        size = part.num_rows
         pair_keys, pair_counts = common_pairs.value
+        before, word, row = coded_pairs(part)
+        hit = word < RARE
+        key = np.where(hit & (before < RARE), before << np.uint64(32) | word, RARE - np.uint64(1)).view(np.int64)
+        at = np.searchsorted(pair_keys, key)
+        told = (pair_keys[at] == key) & (pair_counts[at] > 0)
+        pair_n = pair_counts[at[told]]
+        del key, at
+        sums = {"n_tokens": np.bincount(row, minlength=size), "n_known": np.bincount(row[hit], minlength=size),
+                "base": np.bincount(row[hit], np.log10((look_up(common.value.n, word[hit]) + 0.5) / whole), size),
+                "model": np.bincount(row[told], log_share(pair_n, look_up(common.value.n, before[told]), prior(look_up(common.value.n, word[told]))), size)}
+        learnt = part.column("learn").to_numpy(zero_copy_only=False)[row]
+        return sums, tuple(x[~told] for x in (before, word, row, learnt))
+
+    def find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
         for part in text_slices(batches, 16 << 20):
-            size = part.num_rows
-            row, words = tokens(part.column("text"))
-            word, before = common.value.codes(words), common.value.codes(words_before(row, words))
-            word_n, before_n = look_up(common.value.n, word), look_up(common.value.n, before)
-            key = np.where((word < RARE) & (before < RARE), before << np.uint64(32) | word, RARE - np.uint64(1)).view(np.int64)
-            at = np.searchsorted(pair_keys, key)
-            pair_n = np.where(pair_keys[at] == key, pair_counts[at], 0)
-            hit, told = word < RARE, pair_n > 0
-            sums = {"n_tokens": np.bincount(row, minlength=size), "n_known": np.bincount(row[hit], minlength=size),
-                    "base": np.bincount(row[hit], np.log10((word_n[hit] + 0.5) / whole), size),
-                    "model": np.bincount(row[told], log_share(pair_n[told], before_n[told], prior(word_n[told])), size)}
-            ids, at = part.column("doc_id"), np.arange(size)
+            sums, pairs = told_by_frequent(part)
+            ids, at = part.column("doc_id"), np.arange(part.num_rows)
             types = _PAIR_TYPES | {"doc_id": ids.type, "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "model": pa.float64()}
             yield from filled({"bucket": at % buckets, "first": first + at, "doc_id": ids} | sums, types).to_batches()
-            learnt = part.column("learn").to_numpy(zero_copy_only=False)[row]
-            yield from filled(deal_pairs(before[~told], word[~told], row[~told], learnt[~told], buckets, first), types).to_batches()
-            first += size
+            yield from filled(deal_pairs(*pairs, buckets, first), types).to_batches()
+            del sums, pairs
+            first += part.num_rows
 
     def score(table: pa.Table) -> pa.Table:
         """Sums over the bucket's pairs for each text; pairs after a rare word stay open, with its code as key."""

@@ -5,13 +5,16 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tallyframe.llm import fill_in_middle, importance, language_crf
+from tallyframe.llm import fill_in_middle, importance, language_crf, language_model, toxicity
 
 ODD_TEXTS = [None, "", " ", "7 . 8", "one", "<P> stays", "é1ü日本 \n\n x\x00y", "ab" * 3000, "A a  a\tÀ a"]
 
@@ -123,3 +126,21 @@ def test_without_labels_every_text_is_undetermined(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert language_crf.train(docs) is None
     assert [tuple(r)[:3] for r in language_crf.identify_languages(docs, None).collect()] == [(1, "und", 0.0)]
+
+
+def test_scoring_many_texts_takes_little_memory():
+    model = toxicity.ToxicityModel(np.ones(toxicity.BUCKETS, np.float32), np.ones(toxicity.BUCKETS, np.float32), 0.0)
+    texts = pd.Series([f"made up words number {i} " * 40 for i in range(1000)])
+    tracemalloc.start()
+    scores = model.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 1000 and peak < 64 << 20
+
+
+def test_packed_numbers_come_back_in_fewer_bytes():
+    rows = np.random.default_rng(1).integers(0, 9000, 50_000).astype(np.uint32)
+    codes = np.array([0, 5, 1 << 63 | 77], np.uint64)
+    for values in (rows, codes, rows[:0]):
+        assert (language_model.unpacked(language_model.packed(values), len(values), values.dtype.type) == values).all()
+    assert len(language_model.packed(rows)) < len(pa.compress(rows.tobytes(), "zstd", asbytes=True))
