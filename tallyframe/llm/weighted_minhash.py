@@ -21,12 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.session import ensure_checkpoint_dir
 
-from .common import id_and_text
+from .common import fits_broadcast, id_and_text
 from tallyframe.operators.components import components
 from .textbytes import ALNUM, FOLDED_CODES, column_bytes, mix, span_hashes, text_slices, word_spans
 
@@ -36,6 +36,8 @@ ROWS = 5
 MIN_SIMILARITY = 0.8
 #: Most shingles, each member counting as 500 more, that a block of a bucket holds.
 BLOCK = 1 << 19
+#: Text whose shingles are taken at a time; they take about forty times as much memory.
+SHINGLED_BYTES = 1 << 20
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +87,7 @@ def _band_rows(texts: DataFrame) -> DataFrame:
     """(key, size, bands): a text's distinct shingles and its bucket in every band; texts without words have no row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, SHINGLED_BYTES):
             row, hashes, counts = shingles(part.column("text"))
             signed = signatures(row, hashes, 1 + np.log(counts), part.num_rows, BANDS * ROWS)
             bands = np.zeros((part.num_rows, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -101,21 +103,28 @@ def _band_rows(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, "key bigint, size bigint, bands array<bigint>")
 
 
-def _shingle_sets(texts: DataFrame) -> DataFrame:
+def _shingle_sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, shingles) of the texts with one of ``keys``, each once.
+
+    Keys are sent to the texts unless there are too many, so that only the texts asked for move."""
+    keys = keys.distinct()
+    if fits_broadcast(keys.count(), 16):
+        keys = F.broadcast(keys)
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, SHINGLED_BYTES):
             row, hashes, _ = shingles(part.column("text"))
             offsets = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.ListArray.from_arrays(offsets, hashes.view(np.int64))],
                                              ["key", "shingles"])
 
-    return texts.mapInArrow(listed, "key bigint, shingles array<bigint>")
+    wanted = texts.join(keys, "key", "left_semi").dropDuplicates(["key"])
+    return wanted.mapInArrow(listed, "key bigint, shingles array<bigint>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs (a, b) of texts whose shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = _shingle_sets(texts.join(needed, "key", "left_semi").dropDuplicates(["key"]))
+    sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")))
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("in_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("in_b")), "b"))
     shared = F.size(F.array_intersect("in_a", "in_b"))
@@ -123,10 +132,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
             .where(F.col("shared") >= min_similarity * (F.size("in_a") + F.size("in_b") - F.col("shared"))).select("a", "b"))
 
 
-def _crowded(buckets: DataFrame) -> DataFrame:
-    """(band, key, size, pivot): buckets of several texts, each with its most central member."""
-    crowds = buckets.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    crowded = buckets.join(crowds, "band")
+def _crowded(signed: DataFrame) -> DataFrame:
+    """(band, key, size, pivot): buckets of several texts, each with its most central member.
+
+    Most texts are alone in their buckets and are left out before anything is written."""
+    buckets = signed.distinct().select("key", "size", F.explode("bands").alias("band"))
+    members = F.count("*").over(Window.partitionBy("band"))
+    crowded = buckets.withColumn("members", members).where("members > 1").checkpoint()
     # Ties go by the key's last bits, so that a group has the same pivot in all bands.
     centrality = F.shiftleft(F.sum("members"), 20).bitwiseOR(F.col("key").bitwiseAND((1 << 20) - 1))
     ranked = crowded.join(crowded.groupBy("key").agg(centrality.alias("centrality")), "key")
@@ -168,7 +180,7 @@ def _links_across(placed: DataFrame, texts: DataFrame, min_similarity: float) ->
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .where("blocks = 1 or block <> other")
              .select("key", "component", F.xxhash64("band", F.least("block", other), F.greatest("block", other)).alias("cell")))
-    sets = _shingle_sets(texts.join(cells.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]))
+    sets = _shingle_sets(texts, cells.select("key"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_cells(batches):
@@ -209,10 +221,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), "text")
-    buckets = _band_rows(texts).select("key", "size", F.explode("bands").alias("band")).distinct().checkpoint()
-    crowded = _crowded(buckets).checkpoint()
+    crowded = _crowded(_band_rows(texts)).checkpoint()
     tried = crowded.where("key <> pivot").select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b"))
-    links = _verified(tried.distinct(), texts, min_similarity).checkpoint()
+    links = _verified(tried.distinct().checkpoint(), texts, min_similarity).checkpoint()
     groups = components(links)
     placed = crowded.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "band", "key", "size", F.coalesce("component", "key").alias("component"))

@@ -316,3 +316,25 @@ def test_empty_tables_and_clashing_columns(spark):
              ((docs, items.where("false")), (docs.where("false"), items), (docs, items))]
     assert leaks == [0, 0, 1]
     assert [weighted_minhash.duplicate_groups(d).count() for d in (docs.where("false"), docs)] == [0, 2]
+
+
+def test_words_are_kept_once_whatever_their_case_and_the_mark_behind_them():
+    encoder = encoding.ColumnEncoder(WORDS)
+    texts = ["a word, Word. WORD! word", "H̱ J̌ É İ <|ENDOFTEXT|> A<|endoftext|>B. C's IT'S Öl \nAb.\n\nC", ".,A.B,c!D?e;f:G 9.A (Ab)"]
+    encoder.encode(pa.array(texts[:1]))
+    assert set(encoder.ids) == {b"a", b" word", b",", b".", b"!"}
+    for path in (BYTES, WORDS):
+        ids, bounds = encoding.ColumnEncoder(path).encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(path, t) for t in texts]
+
+
+def test_texts_without_a_near_copy_are_not_written(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, prose(30, 1000 + i)) for i in range(60)] + [(60, prose(30, 1000))], "doc_id long, text string")
+    written, checkpoint = [], type(docs).checkpoint
+
+    def counted(df, *args, **kwargs):
+        kept = checkpoint(df, *args, **kwargs)
+        written.append(kept.count())
+        return kept
+    monkeypatch.setattr(type(docs), "checkpoint", counted)
+    assert weighted_minhash.near_duplicates(docs).count() == 0 and sum(written) < 60
