@@ -34,24 +34,31 @@ class Index:
         lengths = np.array([len(d) for d in documents])
         pair = np.repeat(np.arange(len(documents)), lengths) + np.concatenate(documents).astype(np.int64) * len(documents)
         pair, counts = np.unique(pair, return_counts=True)
-        terms, self.documents = pair // len(documents), pair % len(documents)
-        self.terms, self.starts, holding = np.unique(terms, return_index=True, return_counts=True)
-        self.ends = self.starts + holding
-        rarity = np.log1p((len(documents) - holding + 0.5) / (holding + 0.5))
+        terms, self.documents = np.divmod(pair, len(documents))
+        self.holding = np.bincount(terms)  # documents with each term
+        self.starts = np.cumsum(self.holding) - self.holding
+        rarity = np.log1p((len(documents) - self.holding + 0.5) / (self.holding + 0.5))
         norm = K1 * (1 - B + B * lengths / lengths.mean())
-        self.weights = np.repeat(rarity, holding) * counts * (K1 + 1) / (counts + norm[self.documents])
+        self.weights = rarity[terms] * counts * (K1 + 1) / (counts + norm[self.documents])
         self.size = len(documents)
 
     def ranked(self, query: np.ndarray) -> np.ndarray:
         """All documents, the most related to the query's terms first."""
-        terms = np.unique(query)
-        at = np.searchsorted(self.terms, terms)
-        at = at[at < len(self.terms)]
-        at = at[np.isin(self.terms[at], terms)]
-        places = ragged(self.starts[at], self.ends[at] - self.starts[at])
+        asked = np.zeros(len(self.holding), dtype=bool)
+        asked[query[query < len(asked)]] = True
+        terms = np.flatnonzero(asked & (self.holding > 0))
+        places = ragged(self.starts[terms], self.holding[terms])
         scores = np.bincount(self.documents[places], self.weights[places], self.size)
         return np.argsort(-scores, kind="stable")
 
+    def without(self, used: np.ndarray) -> None:
+        """Leave out documents that are used up, so that ranking takes less time; their scores become 0."""
+        left = ~used[self.documents]
+        terms = np.repeat(np.arange(len(self.holding)), self.holding)[left]
+        self.documents, self.weights = self.documents[left], self.weights[left]
+        self.holding = np.bincount(terms, minlength=len(self.holding))
+        self.starts = np.cumsum(self.holding) - self.holding
+
 
 class Packer:
     """Fills one sequence after another; holds the pieces of the open one."""
@@ -88,8 +95,11 @@ class Packer:
         """Pack a stretch of documents, each sequence around the one that opens it."""
         index = Index(documents)
         unused = np.ones(len(documents), dtype=bool)
-        following = 0
-        while unused.any():
+        following, indexed = 0, len(documents)
+        while left := np.count_nonzero(unused):
+            if left < 0.7 * indexed:
+                index.without(~unused)
+                indexed = left
             if self.query is None:
                 while not unused[following]:
                     following += 1
