@@ -106,5 +106,5 @@ def test_device_split_matches_python(spark, records):
         if lat == 0 or lon == 0:
             return None
         name = f[1].split(" ")
-        return (lat, lon, f[0], name[0], name[1] if len(name) > 1 else "", f[3])
+        return (lat, lon, f[0], name[0], name[1] if len(name) > 1 else "", f[2])
     assert got == sorted(x for x in (rule(v) for _, v in lines) if x is not None)
