@@ -183,7 +183,7 @@ def qualifying_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     targets = (rt.parse_probe_targets(table(spark, base_dir, "probe_lines"))
                  .where(F.col("kind") == "qualifying").checkpoint(eager=True))
-    training = training_blocks(spark, base_dir).valid.checkpoint(eager=True)
+    training = written_rows(spark, training_blocks(spark, base_dir).valid.select("item_id", "user_id", "rating"), "qualifying_training")
     pred = sim.predict_ratings(training, targets.select("item_id", "user_id"))
     return (targets.join(pred, ["item_id", "user_id"], "left")
                    .select("file", "line_no", "item_id", "user_id", "rated_on", "prediction")

@@ -60,6 +60,15 @@ def test_qualifying_lines_keep_their_order_and_all_get_a_prediction(spark, table
     assert [r[5] for r in got] == pytest.approx([4.0, 4.0, 3.0])
 
 
+def test_training_is_kept_once_as_a_narrow_table(spark, tables, monkeypatch):
+    kept = []
+    monkeypatch.setattr(rating_jobs, "written_rows", lambda spark, df, job: kept.append(df.columns) or df)
+    base = tables(rating_blocks=numbered("training/a/item_1.txt", "1:", "7,4,2004-01-01", "8,2,2004-01-01"),
+                  probe_lines=numbered("qualifying/b.txt", "1:", "9,2005-01-01"))
+    assert rating_jobs.qualifying_predictions(spark, base).first()["prediction"] == 3.0
+    assert kept == [["item_id", "user_id", "rating"]]
+
+
 def test_totals_by_release_year(spark, tables):
     base = tables(rating_lines=flat("1,10,3", "2,10,4", "3,10,5", "4,10,1", "9,10,1"),
                   title_lines=flat("1,1999,A", "2,1999,A", "3,NULL,B", "4,2001,C, The"))
