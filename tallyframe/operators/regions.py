@@ -31,11 +31,15 @@ def _way_and_page(nodes: DataFrame) -> DataFrame:
 def _least_labels(edges: DataFrame, seed: int) -> DataFrame:
     """``node, before, after``: of the pages that reach a page, and of those it reaches, the one drawn first.
 
-    The order in which pages are drawn depends on ``seed``."""
+    The order in which pages are drawn depends on ``seed``. Pages without links in both directions lie on no
+    circle and are drawn last: drawn first, one that leads to a large component would hide it."""
     placed = place_links(_both_ways(edges))
-    page = F.expr("substring(node, 2)")
-    labels = all_nodes(placed.links).select("node", F.struct(F.xxhash64(page, F.lit(seed)).alias("draw"), page.alias("page")).alias("label"),
-                                            F.lit(True).alias("changed")).checkpoint()
+    ends = edges.select(F.explode(F.array(F.struct(F.col("src").alias("page"), F.lit(True).alias("out")),
+                                          F.struct(F.col("dst").alias("page"), F.lit(False).alias("out")))).alias("end")).select("end.*")
+    pages = ends.groupBy("page").agg((F.min("out") == F.max("out")).alias("one_way"))
+    labels = pages.select(F.explode(F.array(F.concat(F.lit(ONWARD), "page"), F.concat(F.lit(BACK), "page"))).alias("node"),
+                          F.struct("one_way", F.xxhash64("page", F.lit(seed)).alias("draw"), "page").alias("label"),
+                          F.lit(True).alias("changed")).checkpoint()
     while not labels.where("changed").isEmpty():
         sent = placed.from_pages(labels.where("changed").select("node", "label")).groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("got"))
         labels = labels.join(sent, "node", "left").select(

@@ -49,6 +49,15 @@ def test_link_regions_equal_a_search_of_all_paths(spark, name):
     assert {r["node"]: (r["component"], r["size"], r["region"]) for r in rows} == regions_by_closure(links) and len(rows) == len({n for p in links for n in p})
 
 
+def test_one_draw_finds_a_core_among_many_dead_ends(spark, monkeypatch):
+    draws, least_labels = [], regions._least_labels
+    monkeypatch.setattr(regions, "_least_labels", lambda edges, seed: draws.append(seed) or least_labels(edges, seed))
+    links = [("a", "b"), ("b", "a")] + [(f"in{i}", "a") for i in range(100)] + [("b", f"out{i}") for i in range(100)]
+    rows = regions.link_regions(spark.createDataFrame(links, "src string, dst string")).collect()
+    assert {r["node"]: (r["component"], r["size"], r["region"]) for r in rows} == regions_by_closure(links)
+    assert len(draws) == 1
+
+
 def test_no_links_no_regions(spark):
     assert regions.link_regions(spark.createDataFrame([], "src string, dst string")).count() == 0
 
